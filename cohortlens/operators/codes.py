@@ -59,6 +59,19 @@ def effective_code_list(codes: DataFrame) -> DataFrame:
     return c.join(dominated, ["concept", "source", "match", "code"], "left_anti")
 
 
+def local_frame(spark, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small frame of literal rows, built JVM-side (no Python worker involved)."""
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, schema.fields)])
+        for r in rows
+    ]
+    if not structs:
+        return spark.range(0).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 class CodeLookup:
     """The effective code list, checked for size once and reused by every match."""
 
@@ -78,7 +91,7 @@ class CodeLookup:
                 r for r in self._rows
                 if (sources is None or r[1] in sources) and (concepts is None or r[0] in concepts)
             ]
-            return self.spark.createDataFrame(rows, _CODE_SCHEMA)
+            return local_frame(self.spark, rows, _CODE_SCHEMA)
         df = self._frame
         if sources is not None:
             df = df.filter(F.col("source").isin(list(sources)))

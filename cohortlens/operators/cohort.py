@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import date_lit, gender_binary, year_difference
+from cohortlens.functions.columns import gender_binary, year_difference
 
 
 def person_code_profile(
@@ -58,64 +58,47 @@ def first_dates(
     )
 
 
+_DAY_OFFSET = 1 << 22  # shifts day numbers of any date in years -9000..9000 above zero
+_NO_DAY = 1 << 23
+_CODE_OFFSET = 1 << 31
+_NO_CODE = 1 << 32
+_CODE_BITS = 33
+
+
 def one_row_per_person(demog: DataFrame, id_col: str = "alf_pe") -> DataFrame:
     """One demographics row per person, gender recoded to 0/1.
 
     Chooses the earliest week of birth (NULL last), then the smallest gender
-    code (NULL last).  Done as a ``min`` over a struct, which is a hash
-    aggregate with map-side combining rather than a sort-based window.
+    code (NULL last).  Both choices are packed into one ordered 64-bit key --
+    day number in the high bits, gender code in the low 33 bits, each with a
+    slot above every real value for NULL -- so the pick is a plain ``min``
+    over a long: a hash aggregate with map-side combining, no sort and no
+    window, whatever the number of rows per person.
     """
-    pick = F.min(
-        F.struct(
-            F.col("wob").isNull().alias("wob_null"),
-            F.col("wob").alias("wob"),
-            F.col("gndr_cd").isNull().alias("g_null"),
-            F.col("gndr_cd").alias("gndr_cd"),
-        )
-    ).alias("_first")
-    return (
-        demog.groupBy(id_col)
-        .agg(pick)
-        .select(
-            id_col,
-            F.col("_first.wob").alias("wob"),
-            gender_binary(F.col("_first.gndr_cd")).alias("gender"),
-        )
+    day = F.unix_date(F.col("wob")).cast("long")
+    day_part = F.when(day.isNull(), F.lit(_NO_DAY)).otherwise(day + _DAY_OFFSET)
+    code = F.col("gndr_cd").cast("long")
+    code_part = F.when(code.isNull(), F.lit(_NO_CODE)).otherwise(code + _CODE_OFFSET)
+    key = F.shiftleft(day_part.cast("long"), _CODE_BITS) + code_part.cast("long")
+    first = demog.groupBy(id_col).agg(F.min(key).alias("_k"))
+    d = F.shiftright(F.col("_k"), _CODE_BITS)
+    c = F.col("_k").bitwiseAND(F.lit((1 << _CODE_BITS) - 1))
+    wob = F.when(d == _NO_DAY, F.lit(None).cast("date")).otherwise(
+        F.date_from_unix_date((d - _DAY_OFFSET).cast("int"))
     )
+    gndr = F.when(c == _NO_CODE, F.lit(None).cast("int")).otherwise((c - _CODE_OFFSET).cast("int"))
+    return first.select(id_col, wob.alias("wob"), gender_binary(gndr).alias("gender"))
+
 
+def with_demographics(people: DataFrame, demog_one: DataFrame, onset_col: str) -> DataFrame:
+    """Join one demographics row per person, add age at onset, apply the eligibility rules.
 
-def _with_demographics(people: DataFrame, demog_one: DataFrame, onset_col: str) -> DataFrame:
+    Drops persons without demographics, with unknown week of birth or gender,
+    and with a negative calendar-year age at onset.
+    """
     return (
         people.join(demog_one, "alf_pe", "inner")
         .filter(F.col("wob").isNotNull() & F.col("gender").isNotNull())
         .withColumn("age_at_diag", year_difference(onset_col, "wob"))
         .filter(F.col("age_at_diag") >= 0)
     )
-
-
-def study_cohort(
-    profile: DataFrame,
-    demog_one: DataFrame,
-    exposed_after: str = "2018-12-31",
-    index_col: str = "asthma_onset",
-    exposure_col: str = "covid_onset",
-) -> DataFrame:
-    """People with both an index and an exposure date, exposed strictly after a cut-off."""
-    people = profile.filter(F.col(index_col).isNotNull() & F.col(exposure_col).isNotNull())
-    people = people.filter(F.col(exposure_col) > date_lit(exposed_after))
-    return _with_demographics(
-        people.select("alf_pe", index_col, exposure_col), demog_one, index_col
-    ).select("alf_pe", index_col, exposure_col, "wob", "gender", "age_at_diag")
-
-
-def control_cohort(
-    profile: DataFrame,
-    demog_one: DataFrame,
-    index_col: str = "asthma_onset",
-    exposure_col: str = "covid_onset",
-) -> DataFrame:
-    """People with an index date and no exposure record at any date."""
-    people = profile.filter(F.col(index_col).isNotNull() & F.col(exposure_col).isNull())
-    return _with_demographics(people.select("alf_pe", index_col), demog_one, index_col).select(
-        "alf_pe", index_col, "wob", "gender", "age_at_diag"
-    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import date_lit
@@ -10,7 +10,7 @@ from cohortlens.functions.columns import date_lit
 
 def follow_up(
     df: DataFrame,
-    begin_col: str,
+    begin_col: str | Column,
     start: str = "2019-01-01",
     end: str = "2022-12-31",
     event_col: str = "outcome_var",
@@ -21,7 +21,7 @@ def follow_up(
 ) -> DataFrame:
     """Add ``begin``, ``end`` and ``time_to_event`` (days, may be negative).
 
-    begin: the ``begin_col`` date when the person has the event and that date
+    begin: the ``begin_col`` date (a column name or expression) when the person has the event and that date
     is after ``start``, else ``start``.  end: the event date when the event
     happened before ``end``, else ``end``; NULL when the event is recorded
     without a date.  With ``censor_at_other_death`` a death from another cause
@@ -29,7 +29,8 @@ def follow_up(
     """
     s, e = date_lit(start), date_lit(end)
     has_event = F.col(event_col) == 1
-    begin = F.when(has_event & (F.col(begin_col) > s), F.col(begin_col)).otherwise(s)
+    b = F.col(begin_col) if isinstance(begin_col, str) else begin_col
+    begin = F.when(has_event & (b > s), b).otherwise(s)
     ev_dt = F.col(event_date_col)
     end_expr = F.when(has_event & ev_dt.isNull(), F.lit(None).cast("date")).when(
         has_event & (ev_dt < e), ev_dt

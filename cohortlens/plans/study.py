@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import codes as codeops
 from cohortlens.operators import cohort as cohortops
 from cohortlens.operators import outcomes as outops
+from cohortlens.functions.columns import date_lit
 from cohortlens.operators.followup import follow_up
 from cohortlens.sources.tables import Extracts, load_extracts
 
@@ -41,6 +42,8 @@ DEATH_CAUSE_SOURCES = {"deathcause_diag_1_cd": "death_cause_1"} | {
     f"deathcause_diag_{i}_cd": "death_cause_2_6" for i in range(2, 7)
 }
 
+STUDY_COLUMNS = ["alf_pe", "asthma_onset", "covid_onset", "wob", "gender", "age_at_diag"]
+CONTROL_COLUMNS = ["alf_pe", "asthma_onset", "wob", "gender", "age_at_diag"]
 HYPOTHESIS_COLUMNS = [
     "alf_pe", "asthma_onset", "covid_onset", "wob", "gender", "age_at_diag",
     *PRIMARY_FLAGS, "saa_event", "outcome_var", "death_date", "dead",
@@ -128,13 +131,31 @@ class CohortStudy:
         return cohortops.one_row_per_person(self.extracts.demographics)
 
     # ---- cohorts -------------------------------------------------------
+    @cached_property
+    def eligible(self) -> DataFrame:
+        """Both cohorts in one frame, tagged ``cohort`` 1 (exposed) or 2 (control).
+
+        Index persons with an exposure strictly after the cut-off form the
+        study cohort; index persons with no exposure record at any date form
+        the control cohort (persons exposed before the cut-off are in
+        neither).  Demographics, age and the ten flags are attached once for
+        both.
+        """
+        p = self.profile.filter(F.col("asthma_onset").isNotNull())
+        cohort = (
+            F.when(F.col("covid_onset").isNull(), F.lit(2))
+            .when(F.col("covid_onset") > date_lit(self.design.exposed_after), F.lit(1))
+        )
+        p = p.withColumn("cohort", cohort).filter(F.col("cohort").isNotNull())
+        return cohortops.with_demographics(p, self.demographics, "asthma_onset")
+
     @cached_property
     def study(self) -> DataFrame:
-        return cohortops.study_cohort(self.profile, self.demographics, self.design.exposed_after)
+        return self.eligible.filter(F.col("cohort") == 1).select(*STUDY_COLUMNS)
 
     @cached_property
     def control(self) -> DataFrame:
-        return cohortops.control_cohort(self.profile, self.demographics)
+        return self.eligible.filter(F.col("cohort") == 2).select(*CONTROL_COLUMNS)
 
     # ---- outcomes --------------------------------------------------------
     @cached_property
@@ -147,40 +168,39 @@ class CohortStudy:
     def deaths(self) -> DataFrame:
         return outops.all_deaths(self.extracts.deaths)
 
-    def _hypothesis(self, cohort: DataFrame) -> DataFrame:
-        flags = self.profile.select("alf_pe", *PRIMARY_FLAGS)
-        with_flags = outops.attach_flags(cohort, flags, PRIMARY_FLAGS)
-        out = outops.attach_outcomes(
-            with_flags, self.resp_deaths, self.deaths,
-            self.design.outcome_after, self.design.min_age,
+    @cached_property
+    def hypothesis(self) -> DataFrame:
+        """Both cohorts with outcome and death rows attached and the period restriction applied."""
+        d = self.design
+        return outops.attach_outcomes(
+            self.eligible, self.resp_deaths, self.deaths, d.outcome_after, d.min_age
         )
-        return out.select(*HYPOTHESIS_COLUMNS)
 
     @cached_property
     def study_hypothesis(self) -> DataFrame:
-        return self._hypothesis(self.study)
+        return self.hypothesis.filter(F.col("cohort") == 1).select(*HYPOTHESIS_COLUMNS)
 
     @cached_property
     def control_hypothesis(self) -> DataFrame:
-        return self._hypothesis(
-            self.control.withColumn("covid_onset", F.lit(None).cast("date"))
-        )
+        return self.hypothesis.filter(F.col("cohort") == 2).select(*HYPOTHESIS_COLUMNS)
 
     # ---- analysis frames -------------------------------------------------
-    def _analysis(self, hyp: DataFrame, cohort_no: int, begin_col: str, censor: bool) -> DataFrame:
-        flags = self.profile.select("alf_pe", *SECONDARY_FLAGS)
-        df = outops.attach_flags(hyp, flags, SECONDARY_FLAGS).withColumn("cohort", F.lit(cohort_no))
+    def survival_frame(self, censor_at_other_death: bool = False) -> DataFrame:
+        """Both analysis frames: all flags, cohort, follow-up begin, end and days.
+
+        Follow-up begins at exposure for the study cohort and at the index
+        date for controls.
+        """
         d = self.design
-        df = follow_up(df, begin_col, d.follow_up_start, d.follow_up_end, censor_at_other_death=censor)
+        begin = F.when(F.col("cohort") == 1, F.col("covid_onset")).otherwise(F.col("asthma_onset"))
+        df = follow_up(
+            self.hypothesis, begin, d.follow_up_start, d.follow_up_end,
+            censor_at_other_death=censor_at_other_death,
+        )
         return df.select(*ANALYSIS_COLUMNS)
 
     def study_follow_up(self, censor_at_other_death: bool = False) -> DataFrame:
-        return self._analysis(self.study_hypothesis, 1, "covid_onset", censor_at_other_death)
+        return self.survival_frame(censor_at_other_death).filter(F.col("cohort") == 1)
 
     def control_follow_up(self, censor_at_other_death: bool = False) -> DataFrame:
-        return self._analysis(self.control_hypothesis, 2, "asthma_onset", censor_at_other_death)
-
-    def survival_frame(self, censor_at_other_death: bool = False) -> DataFrame:
-        return self.study_follow_up(censor_at_other_death).unionByName(
-            self.control_follow_up(censor_at_other_death)
-        )
+        return self.survival_frame(censor_at_other_death).filter(F.col("cohort") == 2)
