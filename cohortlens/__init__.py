@@ -12,3 +12,21 @@ covariate pattern or per tree node -- are finished on the Spark driver.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value into Python tasks.
+
+    Per-partition numpy code (model sums, curve smoothing) then runs on
+    executors that do not have the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

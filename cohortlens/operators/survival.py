@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
+from cohortlens.session import small_frame
 
 Z975 = 1.959964
 
@@ -155,7 +156,7 @@ def logrank(
     chisq = (o1 - exp1) ** 2 / v if v > 0 else None
     p = dist.chi2_sf(chisq, 1) if chisq is not None else None
     spark = df.sparkSession
-    return spark.createDataFrame(
+    return small_frame(spark, 
         [(first_group, n1_, o1, exp1, chisq, p), (second_group, n2_, o2, exp2, chisq, p)],
         "cohort int, n bigint, observed bigint, expected double, chisq double, p_value double",
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
 from cohortlens.functions.columns import label
+from cohortlens.session import small_frame
 
 Z975 = 1.959964
 
@@ -107,7 +108,7 @@ def association_tests(df: DataFrame, variables: list[str], by: str) -> DataFrame
         groups = sorted({k[1] for k in cells_v})
         table = [[cells_v.get((lv, g), 0) for g in groups] for lv in levels]
         out.append((v, *_test_table(table)))
-    return df.sparkSession.createDataFrame(
+    return small_frame(df.sparkSession, 
         out, "variable string, test string, statistic double, df int, p_value double"
     )
 
@@ -173,7 +174,7 @@ def rank_sum_tests(df: DataFrame, variables: list[str], by: str, first_group, se
             continue
         z = (z - math.copysign(0.5, z) if z != 0 else 0.0) / math.sqrt(var)
         out.append((v, w_stat, dist.normal_two_sided(z)))
-    return df.sparkSession.createDataFrame(out, "variable string, w double, p_value double")
+    return small_frame(df.sparkSession, out, "variable string, w double, p_value double")
 
 
 def wilson_interval(n: F.Column, total: F.Column, z: float = Z975):

@@ -10,6 +10,7 @@ from cohortlens.operators import describe as ds
 from cohortlens.operators import table_one as t1
 from cohortlens.plans.study import ALL_FLAGS, PRIMARY_FLAGS, CohortStudy
 from cohortlens.sources.sinks import write_csv
+from cohortlens.session import small_frame
 
 YES_NO = {1: "Yes", 0: "No"}
 DIED_ALIVE = {1: "Died", 0: "Alive"}
@@ -79,7 +80,7 @@ def t1_ci_from(frame: DataFrame) -> DataFrame:
             continue
         half = dist.t_quantile(0.975, r.n - 1) * r.sd / (r.n ** 0.5)
         rows.append((r.variable, None, r.cohort, r.mean, r.mean - half, r.mean + half))
-    means = frame.sparkSession.createDataFrame(
+    means = small_frame(frame.sparkSession, 
         rows, "variable string, level string, cohort string, estimate double, lower double, upper double"
     )
     return props.unionByName(means)
@@ -107,7 +108,7 @@ def table_one_report_to(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         "ci": t1_ci_from(frame),
     }
     rows = [(name, *write_csv(df, f"{out_dir.rstrip('/')}/{name}")) for name, df in parts.items()]
-    return spark.createDataFrame(rows, "part string, path string, rows bigint")
+    return small_frame(spark, rows, "part string, path string, rows bigint")
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:

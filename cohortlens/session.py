@@ -86,3 +86,32 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     """True when ``df`` has at most ``limit`` rows (checked with a bounded scan)."""
     limit = broadcast_row_limit(df.sparkSession) if limit is None else limit
     return df.limit(limit + 1).count() <= limit
+
+
+def _plain(v):
+    """numpy scalars to Python values; NaN to None."""
+    if v is None:
+        return None
+    if hasattr(v, "item"):
+        v = v.item()
+    if isinstance(v, float) and v != v:
+        return None
+    return v
+
+
+def small_frame(spark: SparkSession, rows: list[tuple], schema: str):
+    """A DataFrame of a few literal result rows (model tables, test results).
+
+    Built from literals on the JVM side, so no Python worker is involved.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import _parse_datatype_string
+
+    st = _parse_datatype_string(schema)
+    structs = [
+        F.struct(*[F.lit(_plain(v)).cast(f.dataType).alias(f.name) for v, f in zip(r, st.fields)])
+        for r in rows
+    ]
+    if not structs:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
+    return spark.range(1).select(F.inline(F.array(*structs)))
