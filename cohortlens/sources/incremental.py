@@ -40,7 +40,7 @@ def committed_state(spark: SparkSession, target_dir: str) -> tuple[int, str | No
     log = f"{target_dir.rstrip('/')}/_commits"
     if not _exists(spark, log):
         return 0, None
-    rows = spark.read.json(log).orderBy(F.col("version").desc()).limit(1).collect()
+    rows = spark.read.schema("version int, last_day string").option("recursiveFileLookup", "true").json(log).orderBy(F.col("version").desc()).limit(1).collect()
     if not rows:
         return 0, None
     return int(rows[0]["version"]), rows[0]["last_day"]

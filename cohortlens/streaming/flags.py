@@ -24,9 +24,9 @@ from cohortlens.sources.tables import SCHEMAS, load, table_path
 
 # where each record table keeps its code and date
 STREAM_SOURCES = {
-    "hosp_diag": ("hospital", "diag_cd_1234", F.col("start_date")),
-    "ed_attend": ("emergency", "diag_cd_1", F.to_date(F.col("arr_ts"))),
-    "gp_event": ("gp", "event_cd", F.col("event_dt")),
+    "hosp_diag": ("hospital", "diag_cd_1234", "start_date"),
+    "ed_attend": ("emergency", "diag_cd_1", "arr_ts"),
+    "gp_event": ("gp", "event_cd", "event_dt"),
 }
 
 
@@ -53,9 +53,9 @@ def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int) -> D
 def _matched_stream(spark, data_dir, tables, lookup, concepts, max_files):
     parts = []
     for t in tables:
-        source, code_col, dt = STREAM_SOURCES[t]
+        source, code_col, dt_col = STREAM_SOURCES[t]
         s = _stream(spark, data_dir, t, max_files).select(
-            "alf_pe", dt.alias("dt"), F.col(code_col).alias("code")
+            "alf_pe", F.to_date(F.col(dt_col)).alias("dt"), F.col(code_col).alias("code")
         )
         parts.append(match_codes(s, "code", source, lookup, concepts).select("alf_pe", "dt", "concept"))
     out = parts[0]
