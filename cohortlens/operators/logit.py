@@ -204,19 +204,32 @@ def coefficient_rows(fit: Fit) -> list[tuple]:
     return out
 
 
-def backward_step(patterns: DataFrame, group, terms: list[str], y: str, group_col: str) -> Fit:
-    """Backward selection by AIC; every candidate of a round is fitted in the same passes."""
-    current = fit_batch(patterns, [Spec("full", group, [INTERCEPT, *terms])], y, group_col)["full"]
-    kept = list(terms)
-    while kept:
-        specs = [Spec(t, group, [INTERCEPT, *[k for k in kept if k != t]]) for t in kept]
+def backward_step(patterns: DataFrame, groups: list, terms: list[str], y: str, group_col: str) -> dict:
+    """Backward selection by AIC for each group; returns {group: final Fit}.
+
+    Every candidate of a round, for every group still selecting, is fitted in
+    the same passes over the pattern frame.
+    """
+    full = fit_batch(patterns, [Spec(g, g, [INTERCEPT, *terms]) for g in groups], y, group_col)
+    current = {g: full[g] for g in groups}
+    kept = {g: list(terms) for g in groups}
+    active = [g for g in groups if kept[g]]
+    while active:
+        specs = [
+            Spec((g, t), g, [INTERCEPT, *[k for k in kept[g] if k != t]])
+            for g in active for t in kept[g]
+        ]
         fits = fit_batch(patterns, specs, y, group_col)
-        best = min(fits.values(), key=lambda f: f.aic)
-        if best.aic < current.aic - 1e-9:
-            kept.remove(best.spec.key)
-            current = best
-        else:
-            break
+        still = []
+        for g in active:
+            cands = [fits[(g, t)] for t in kept[g]]
+            best = min(cands, key=lambda f: f.aic)
+            if best.aic < current[g].aic - 1e-9:
+                kept[g].remove(best.spec.key[1])
+                current[g] = best
+                if kept[g]:
+                    still.append(g)
+        active = still
     return current
 
 

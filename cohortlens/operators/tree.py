@@ -98,20 +98,18 @@ def grow(
             (sse_l + sse_r).alias("sse_c"),
             ((F.col("nl") >= min_bucket) & (nr >= min_bucket)).alias("ok"),
         )
-        node_rows = cand.filter(F.col("f") == 0).groupBy(group_col, "_node").agg(
-            F.first("nt").alias("n"), F.first("st").alias("s"), F.first("sse_t").alias("sse")
-        ).collect()
-        best_w = Window.partitionBy(group_col, "_node").orderBy("sse_c", "f", "v")
-        best = (
-            cand.filter("ok")
-            .withColumn("_r", F.row_number().over(best_w))
+        # one row per open node: its totals and its best valid split (if any)
+        best_w = Window.partitionBy(group_col, "_node").orderBy(F.col("ok").desc(), "sse_c", "f", "v")
+        picked = (
+            cand.withColumn("_r", F.row_number().over(best_w))
             .filter(F.col("_r") == 1)
-            .select(group_col, "_node", "f", "v", "sse_c")
+            .select(group_col, "_node", "f", "v", "sse_c", "ok",
+                    F.col("nt").alias("n"), F.col("st").alias("s"), F.col("sse_t").alias("sse"))
             .collect()
         )
-        best_by = {(r[group_col], r["_node"]): r for r in best}
+        best_by = {(r[group_col], r["_node"]): r for r in picked if r["ok"]}
         splits = []
-        for r in node_rows:
+        for r in picked:
             g, k = r[group_col], int(r["_node"])
             sse = max(float(r["sse"]), 0.0)
             node = Node(g, k, float(r["n"]), float(r["s"]), sse)

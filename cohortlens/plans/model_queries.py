@@ -93,8 +93,9 @@ def logit_step_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backward AIC selection per cohort: kept terms with estimates and the final AIC."""
     m = LogitModels(spark, data_dir)
     rows = []
+    finals = lg.backward_step(m.patterns, COHORTS, m.terms, "outcome_var", "cohort")
     for c in COHORTS:
-        f = lg.backward_step(m.patterns, c, m.terms, "outcome_var", "cohort")
+        f = finals[c]
         for term, b, se, _, _ in lg.coefficient_rows(f):
             rows.append((c, term, b, se, f.aic))
     return small_frame(spark, rows, "cohort int, term string, estimate double, std_error double, aic double")
