@@ -117,3 +117,23 @@ def pairwise_value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
         .groupBy("var1", "var2", "value1", "value2")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def standardized_differences(df: DataFrame, columns: list[str], group_col: str, first, second) -> DataFrame:
+    """Standardised mean difference of each column between two groups.
+
+    smd = (mean_1 - mean_2) / sqrt((var_1 + var_2) / 2) with sample variances
+    over non-null values; NULL when both variances are 0.  One aggregation.
+    """
+    structs = []
+    for c in columns:
+        x = F.col(c).cast("double")
+        a = F.when(F.col(group_col) == first, x)
+        b = F.when(F.col(group_col) == second, x)
+        ma, mb, va, vb = F.avg(a), F.avg(b), F.var_samp(a), F.var_samp(b)
+        pooled = F.sqrt((va + vb) / 2)
+        structs.append(F.struct(
+            F.lit(c).alias("variable"), ma.alias("mean_1"), mb.alias("mean_2"),
+            F.when(pooled > 0, (ma - mb) / pooled).alias("smd"),
+        ))
+    return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))

@@ -210,3 +210,26 @@ def loess_curve(
 
     schema = f"{group_col} int, {x_col} double, smooth double"
     return curves.select(group_col, x_col, y_col).groupBy(group_col).applyInPandas(smooth, schema)
+
+
+def survival_at(km: DataFrame, landmarks: list[int], group_col: str = "cohort") -> DataFrame:
+    """Kaplan-Meier survival and limits per group at each landmark time.
+
+    The estimate at a landmark is the one of the last distinct time at or
+    before it (1 before the first time).  One aggregation per group with a
+    conditional ``max_by`` per landmark -- no join.
+    """
+    aggs = []
+    for lm in landmarks:
+        at = F.when(F.col("time") <= lm, F.col("time"))
+        pick = F.max_by(F.struct("surv", "lower", "upper", "n_risk"), at)
+        aggs.append(F.struct(F.lit(lm).alias("landmark"), pick.alias("v")).alias(f"l{lm}"))
+    wide = km.groupBy(group_col).agg(*aggs)
+    long = wide.select(group_col, F.explode(F.array(*[F.col(f"l{lm}") for lm in landmarks])).alias("x"))
+    return long.select(
+        group_col,
+        F.col("x.landmark").alias("landmark"),
+        F.coalesce(F.col("x.v.surv"), F.lit(1.0)).alias("surv"),
+        F.col("x.v.lower").alias("lower"),
+        F.col("x.v.upper").alias("upper"),
+    )

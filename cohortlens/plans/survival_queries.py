@@ -49,3 +49,11 @@ def curve_loess(spark: SparkSession, data_dir: str) -> DataFrame:
 def logrank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-rank comparison of the two cohorts at day resolution."""
     return sv.logrank(_frame(spark, data_dir))
+
+
+LANDMARK_DAYS = [365, 730, 1095, 1460]
+
+
+def km_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier survival with 95% limits per cohort at one to four years of follow-up."""
+    return sv.survival_at(km_by_day(spark, data_dir), LANDMARK_DAYS)

@@ -141,3 +141,11 @@ def pairs_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairs_binned_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint value counts of every pair of logistic-model columns of the study frame."""
     return ds.pairwise_value_counts(CohortStudy.from_dir(spark, data_dir).study_hypothesis, PAIRS_COLUMNS)
+
+
+BALANCE_COLUMNS = ["gender", "age_at_diag", *ALL_FLAGS]
+
+
+def cohort_balance_smd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised mean differences of the covariates between exposed and control rows."""
+    return ds.standardized_differences(_frame(spark, data_dir), BALANCE_COLUMNS, "cohort", 1, 2)

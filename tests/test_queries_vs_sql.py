@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same Parquet files."""
+"""Each query against the SQL that states its result, run by DuckDB over the same Parquet files."""
 
 import pytest
 
