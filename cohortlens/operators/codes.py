@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.session import broadcast_row_limit
+from cohortlens.session import broadcast_row_limit, small_frame
 
 EXACT = "exact"
 PREFIX = "prefix"
@@ -60,16 +60,8 @@ def effective_code_list(codes: DataFrame) -> DataFrame:
 
 
 def local_frame(spark, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A small frame of literal rows, built JVM-side (no Python worker involved)."""
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, schema.fields)])
-        for r in rows
-    ]
-    if not structs:
-        return spark.range(0).select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    """A small frame of literal rows, planned as a local relation."""
+    return small_frame(spark, rows, schema)
 
 
 class CodeLookup:

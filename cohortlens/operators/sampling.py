@@ -94,9 +94,102 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     return first_k_flag(keyed, n, "_in").filter("_in").drop("_in", "_id", "_key")
 
 
-def split_train(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Add boolean ``train``: exactly ``ceil(fraction * n)`` of the ``n`` rows are train."""
+def split_train(df: DataFrame, fraction: float, seed: int, folds: int | None = None) -> DataFrame:
+    """Add boolean ``train``: exactly ``ceil(fraction * n)`` of the ``n`` rows are train.
+
+    With ``folds``, also add ``fold`` (0 .. folds-1) for cross-validation,
+    from a second seeded hash of the same row identity.
+    """
     keyed = with_hash_key(df, seed)
     n = keyed.count()
     k = math.ceil(round(fraction * n, 9))
-    return first_k_flag(keyed, k, "train").drop("_id", "_key")
+    out = first_k_flag(keyed, k, "train")
+    if folds:
+        fold_hash = F.xxhash64(F.lit(seed), F.lit("fold"), F.col("_id"))
+        out = out.withColumn("fold", F.pmod(fold_hash, F.lit(folds)).cast("int"))
+    return out.drop("_id", "_key")
+
+
+def _by_group(group_col: str, values: dict, default=None):
+    """A CASE expression giving ``values[g]`` for the row's group ``g``."""
+    expr = None
+    for g, v in values.items():
+        cond = F.col(group_col) == F.lit(g)
+        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+    return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+
+def split_train_by_group(
+    df: DataFrame,
+    group_col: str,
+    fraction: float,
+    seeds: dict,
+    folds: int | None = None,
+) -> DataFrame:
+    """Per group: exactly ``ceil(fraction * n)`` of its ``n`` rows get ``train`` true.
+
+    Each group is drawn with its own seed; only groups in ``seeds`` are kept.
+    All groups share the passes: one checkpoint, one count per group, and
+    four histogram rounds that narrow every group's cut at once (each round
+    aggregates to at most 65,536 buckets per group).  With ``folds``, a
+    ``fold`` column (0 .. folds-1) is added from a second seeded hash.
+    """
+    base = materialize(df.filter(F.col(group_col).isin(list(seeds))))
+    base = base.withColumn("_id", F.monotonically_increasing_id())
+    seed = _by_group(group_col, seeds)
+    keyed = base.withColumn("_key", F.xxhash64(seed, F.col("_id")))
+    sizes = {r[0]: r[1] for r in keyed.groupBy(group_col).count().collect()}
+    need = {g: math.ceil(round(fraction * n, 9)) for g, n in sizes.items()}
+    # groups whose cut is still being narrowed: {group: (condition so far, rank still needed)}
+    open_groups = {g: (F.lit(True), k) for g, k in need.items() if 1 <= k < sizes[g]}
+    mask = (1 << _BITS) - 1
+    for shift in (48, 32, 16, 0):
+        if not open_groups:
+            break
+        bucket = F.shiftright(F.col("_key"), shift)
+        if shift < 48:
+            bucket = bucket.bitwiseAND(F.lit(mask))
+        in_play = None
+        for g, (cond, _) in open_groups.items():
+            c = (F.col(group_col) == F.lit(g)) & cond
+            in_play = c if in_play is None else in_play | c
+        counts: dict = {}
+        for r in (
+            keyed.filter(in_play).groupBy(F.col(group_col).alias("g"), bucket.alias("b"))
+            .agg(F.count(F.lit(1)).alias("n")).collect()
+        ):
+            counts.setdefault(r.g, []).append((r.b, r.n))
+        for g, (cond, k) in list(open_groups.items()):
+            seen = 0
+            for b, n in sorted(counts.get(g, [])):
+                if seen + n >= k:
+                    open_groups[g] = (cond & (bucket == F.lit(b)), k - seen)
+                    break
+                seen += n
+    cuts = {}
+    if open_groups:
+        in_play = None
+        for g, (cond, _) in open_groups.items():
+            c = (F.col(group_col) == F.lit(g)) & cond
+            in_play = c if in_play is None else in_play | c
+        # rows sharing a whole 64-bit key (a hash collision) are ordered by _id
+        ties: dict = {}
+        for r in keyed.filter(in_play).select(F.col(group_col).alias("g"), "_key", "_id").collect():
+            ties.setdefault(r.g, []).append((r._id, r._key))
+        for g, (_, k) in open_groups.items():
+            rid, key = sorted(ties[g])[k - 1]
+            cuts[g] = (key, rid)
+    train = None
+    for g, k in need.items():
+        if g in cuts:
+            key, rid = cuts[g]
+            flag = (F.col("_key") < F.lit(key)) | ((F.col("_key") == F.lit(key)) & (F.col("_id") <= F.lit(rid)))
+        else:
+            flag = F.lit(k >= sizes[g])
+        cond = F.col(group_col) == F.lit(g)
+        train = F.when(cond, flag) if train is None else train.when(cond, flag)
+    out = keyed.withColumn("train", train if train is not None else F.lit(False))
+    if folds:
+        fold_hash = F.xxhash64(seed, F.lit("fold"), F.col("_id"))
+        out = out.withColumn("fold", F.pmod(fold_hash, F.lit(folds)).cast("int"))
+    return out.drop("_id", "_key")

@@ -1,4 +1,4 @@
-"""Regression trees grown level by level with Spark aggregations, and their pruning.
+"""Regression trees grown level by level with Spark aggregations, their pruning and cross-validation.
 
 Training rows are compressed to distinct (group, outcome, covariates)
 patterns with counts.  Each level is one aggregation: every pattern in an
@@ -7,7 +7,8 @@ count, y and y^2 per (group, node, feature, value) -- a table bounded by
 nodes x covariates x distinct values -- are turned into left/right statistics
 for every threshold with running windows.  The best split of each node comes
 back to the Spark driver (one row per open node); a small broadcast table of
-splits routes the patterns to the children for the next level.
+splits routes the patterns to the children for the next level.  Nodes small
+enough to fit one task are finished in memory, one pandas task per node.
 
 Rules: a node is split only with at least ``min_split`` rows, each child at
 least ``min_bucket`` rows, depth at most ``max_depth``, and only when the
@@ -15,7 +16,8 @@ split lowers the squared error by at least ``cp`` times the root's.  Rows with
 covariate <= threshold go left.  Node k has children 2k and 2k+1.
 
 Pruning, the complexity table and scoring work on the node table, which has
-one row per node.
+one row per node.  Cross-validation grows the trees that leave out each fold
+in the same passes as the full tree, with the held-out rows routed alongside.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ NODE_SCHEMA = (
     "cohort int, node_id bigint, variable string, threshold double, n bigint, "
     "mean double, sse double, is_leaf boolean"
 )
+# a node with at most this many distinct training patterns is finished in one task
+LOCAL_NODE_ROWS = 200_000
+CP_SCHEMA = "cohort int, cp double, nsplit int, rel_error double, xerror double, xstd double"
 
 
 @dataclass
@@ -49,147 +54,379 @@ class Node:
         return self.sum_y / self.n if self.n else float("nan")
 
 
+def _group_list(group_col: str | list[str]) -> list[str]:
+    return [group_col] if isinstance(group_col, str) else list(group_col)
+
+
+def _group_key(row, gcols: list[str], single: bool):
+    return row[gcols[0]] if single else tuple(row[c] for c in gcols)
+
+
 def grow(
     rows: DataFrame,
     y: str,
     features: list[str],
-    group_col: str,
+    group_col: str | list[str],
     cp: float | dict = 0.01,
     min_split: int = 20,
     min_bucket: int = 7,
     max_depth: int = 30,
+    local_rows: int = LOCAL_NODE_ROWS,
 ) -> dict[object, dict[int, Node]]:
     """Grow one tree per group value; returns {group: {node_id: Node}}."""
-    pats = rows.select(group_col, y, *features).na.drop("any")
-    pats = pats.groupBy(group_col, y, *features).agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    pats = materialize(pats.withColumn("_node", F.lit(1).cast("long")))
-    items = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v")) for i, c in enumerate(features)
-    ]))
+    trees, _ = grow_with_holdout(
+        rows, y, features, group_col, None, cp, min_split, min_bucket, max_depth, local_rows
+    )
+    return trees
+
+
+def grow_with_holdout(
+    rows: DataFrame,
+    y: str,
+    features: list[str],
+    group_col: str | list[str],
+    held_col: str | None,
+    cp: float | dict = 0.01,
+    min_split: int = 20,
+    min_bucket: int = 7,
+    max_depth: int = 30,
+    local_rows: int = LOCAL_NODE_ROWS,
+):
+    """Grow one tree per group; rows with ``held_col`` true only ride along.
+
+    Held-out rows take no part in choosing splits or in node statistics; they
+    are routed with the growing rows, so when growth stops each sits in the
+    leaf of its group's tree that it falls into.  Returns ``(trees, moments)``
+    where ``moments`` maps (group, leaf) to the held-out count and the sums of
+    y, y^2, y^3 and y^4 there -- enough to score any pruning of the tree
+    without another pass over the rows.
+
+    Nodes holding more than ``local_rows`` distinct patterns are split level
+    by level with Spark aggregations.  A node with at most that many is
+    finished in memory: one pandas task per such node grows its whole subtree
+    by the same rules (the in-memory build of PLANET, Panda et al., VLDB
+    2009), which saves a Spark pass per remaining level.
+
+    The group key is one column (keys are its values) or a list of columns
+    (keys are tuples).
+    """
+    gcols = _group_list(group_col)
+    single = isinstance(group_col, str)
+    held = F.col(held_col).cast("boolean") if held_col else F.lit(False)
+    pats = rows.select(*gcols, held.alias("_held"), y, *features).na.drop("any")
+    pats = pats.groupBy(*gcols, "_held", y, *features).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    pats = materialize(
+        pats.withColumn("_node", F.lit(1).cast("long")).withColumn("_open", F.lit(True))
+    )
+    group_ddl = ", ".join(f"{c} {_ddl(pats, c)}" for c in gcols)
+    split_ddl = group_ddl + ", _node bigint, _f int, _thr double, _local boolean"
     trees: dict[object, dict[int, Node]] = {}
+    moments: dict[tuple, tuple] = {}
     root_sse: dict[object, float] = {}
     for depth in range(max_depth + 1):
-        yv = F.col(y).cast("double")
-        stats = (
-            pats.select(group_col, "_node", "_n", yv.alias("_y"), items.alias("it"))
-            .groupBy(group_col, "_node", F.col("it.f").alias("f"), F.col("it.v").alias("v"))
-            .agg(
-                F.sum("_n").alias("n"),
-                F.sum(F.col("_n") * F.col("_y")).alias("s"),
-                F.sum(F.col("_n") * F.col("_y") * F.col("_y")).alias("s2"),
-            )
-        )
-        part = Window.partitionBy(group_col, "_node", "f")
-        run = part.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cand = (
-            stats.withColumn("nl", F.sum("n").over(run))
-            .withColumn("sl", F.sum("s").over(run))
-            .withColumn("s2l", F.sum("s2").over(run))
-            .withColumn("nt", F.sum("n").over(part))
-            .withColumn("st", F.sum("s").over(part))
-            .withColumn("s2t", F.sum("s2").over(part))
-        )
-        nr, sr, s2r = F.col("nt") - F.col("nl"), F.col("st") - F.col("sl"), F.col("s2t") - F.col("s2l")
-        sse_l = F.col("s2l") - F.col("sl") * F.col("sl") / F.col("nl")
-        sse_r = F.when(nr > 0, s2r - sr * sr / nr)
-        sse_t = F.col("s2t") - F.col("st") * F.col("st") / F.col("nt")
-        cand = cand.select(
-            group_col, "_node", "f", "v", "nt", "st", sse_t.alias("sse_t"),
-            (sse_l + sse_r).alias("sse_c"),
-            ((F.col("nl") >= min_bucket) & (nr >= min_bucket)).alias("ok"),
-        )
-        # one row per open node: its totals and its best valid split (if any)
-        best_w = Window.partitionBy(group_col, "_node").orderBy(F.col("ok").desc(), "sse_c", "f", "v")
-        picked = (
-            cand.withColumn("_r", F.row_number().over(best_w))
-            .filter(F.col("_r") == 1)
-            .select(group_col, "_node", "f", "v", "sse_c", "ok",
-                    F.col("nt").alias("n"), F.col("st").alias("s"), F.col("sse_t").alias("sse"))
-            .collect()
-        )
-        best_by = {(r[group_col], r["_node"]): r for r in picked if r["ok"]}
-        splits = []
+        picked = _best_splits(pats, y, features, gcols, min_bucket).collect()
+        best_by = {(_group_key(r, gcols, single), r["_node"]): r for r in picked if r["ok"]}
+        splits, local = [], []
         for r in picked:
-            g, k = r[group_col], int(r["_node"])
+            g, k = _group_key(r, gcols, single), int(r["_node"])
             sse = max(float(r["sse"]), 0.0)
             node = Node(g, k, float(r["n"]), float(r["s"]), sse)
             trees.setdefault(g, {})[k] = node
             if k == 1:
                 root_sse[g] = sse
-            b = best_by.get((g, k))
             cp_g = cp[g] if isinstance(cp, dict) else cp
+            if r["patterns"] <= local_rows:
+                local.append((*[r[c] for c in gcols], k, cp_g * root_sse[g]))
+                splits.append((*[r[c] for c in gcols], k, None, None, True))
+                continue
+            b = best_by.get((g, k))
+            gain = sse - max(float(b["sse_c"]), 0.0) if b is not None else 0.0
             if (
                 b is not None and depth < max_depth and node.n >= min_split
-                and sse - max(float(b["sse_c"]), 0.0) >= cp_g * root_sse[g] - 1e-12
-                and sse - max(float(b["sse_c"]), 0.0) > 1e-12
+                and gain >= cp_g * root_sse[g] - 1e-12 and gain > 1e-12
             ):
                 node.variable = features[int(b["f"])]
                 node.threshold = float(b["v"])
-                splits.append((g, k, int(b["f"]), float(b["v"])))
-        if not splits:
+                splits.append((*[r[c] for c in gcols], k, int(b["f"]), float(b["v"]), False))
+        if local:
+            rule = _LocalRule(features, min_split, min_bucket, max_depth, depth)
+            table = small_frame(pats.sparkSession, local, group_ddl + ", _node bigint, _min_gain double")
+            for r in _finish_locally(pats, table, gcols, y, rule):
+                g = _group_key(r, gcols, single)
+                f = r["f"]
+                trees.setdefault(g, {})[int(r["node"])] = Node(
+                    g, int(r["node"]), r["n"], r["s"], r["sse"],
+                    None if f is None else features[f], r["thr"],
+                )
+                if r["h0"] > 0:
+                    moments[(g, int(r["node"]))] = tuple(r[f"h{p}"] for p in range(5))
+        if not any(not sp[-1] for sp in splits):
+            if local:
+                pats = _drop_local(pats, small_frame(pats.sparkSession, splits, split_ddl), gcols)
             break
-        table = small_frame(
-            pats.sparkSession, splits, f"{group_col} {_ddl(pats, group_col)}, _node bigint, _f int, _thr double"
-        )
+        table = small_frame(pats.sparkSession, splits, split_ddl)
         value = F.element_at(F.array(*[F.col(c).cast("double") for c in features]), F.col("_f") + 1)
-        pats = materialize(
-            pats.join(F.broadcast(table), [group_col, "_node"], "inner")
-            .withColumn("_node", F.when(value <= F.col("_thr"), F.col("_node") * 2).otherwise(F.col("_node") * 2 + 1))
-            .drop("_f", "_thr")
+        routed = (
+            pats.join(F.broadcast(table), [*gcols, "_node"], "left")
+            .withColumn("_open", F.col("_f").isNotNull())
+            .withColumn(
+                "_node",
+                F.when(~F.col("_open"), F.col("_node"))
+                .when(value <= F.col("_thr"), F.col("_node") * 2)
+                .otherwise(F.col("_node") * 2 + 1),
+            )
         )
-    return trees
+        # rows of closed nodes are done; held-out rows stay to record their leaf,
+        # unless their node was finished in memory (which recorded it already)
+        keep = F.col("_open") | (F.col("_held") & F.col("_local").isNull())
+        pats = materialize(routed.filter(keep).drop("_f", "_thr", "_local"))
+    if held_col:
+        yv = F.col(y).cast("double")
+        agg = (
+            pats.filter(F.col("_held"))
+            .groupBy(*gcols, "_node")
+            .agg(*[F.sum(F.col("_n") * F.pow(yv, p)).alias(f"m{p}") for p in range(5)])
+            .collect()
+        )
+        for r in agg:
+            moments[(_group_key(r, gcols, single), int(r["_node"]))] = tuple(float(r[f"m{p}"]) for p in range(5))
+    return trees, moments
+
+
+def _drop_local(pats: DataFrame, table: DataFrame, gcols: list[str]) -> DataFrame:
+    """Rows of ``pats`` outside the nodes finished in memory."""
+    local = table.filter(F.col("_local")).select(*gcols, "_node")
+    return pats.join(F.broadcast(local), [*gcols, "_node"], "left_anti")
+
+
+@dataclass(frozen=True)
+class _LocalRule:
+    features: list[str]
+    min_split: int
+    min_bucket: int
+    max_depth: int
+    depth: int  # depth of the nodes handed over
+
+
+def _finish_locally(pats: DataFrame, table: DataFrame, gcols: list[str], y: str, rule: _LocalRule):
+    """Grow the subtrees of the nodes in ``table`` in memory, one pandas task per node.
+
+    Each node's patterns -- at most the local limit, so a task's memory is
+    bounded -- are shuffled to one task; the task returns one row per node
+    of the subtree with its statistics, its split (if any) and, at leaves, the
+    moments of the held-out rows that end there.
+    """
+    feats = [f"_x{i}" for i in range(len(rule.features))]
+    part = pats.join(F.broadcast(table), [*gcols, "_node"], "inner").select(
+        *gcols, "_node", "_min_gain", "_held", F.col(y).cast("double").alias("_y"), "_n",
+        *[F.col(c).cast("double").alias(x) for c, x in zip(rule.features, feats)],
+    )
+    schema = (
+        ", ".join(f"{c} {_ddl(pats, c)}" for c in gcols)
+        + ", node bigint, n double, s double, sse double, f int, thr double, "
+        + ", ".join(f"h{p} double" for p in range(5))
+    )
+
+    def run(pdf):
+        import pandas as pd
+
+        out = _grow_in_memory(pdf, feats, rule)
+        frame = pd.DataFrame(out, columns=["node", "n", "s", "sse", "f", "thr", "h0", "h1", "h2", "h3", "h4"])
+        frame["f"] = frame["f"].astype("Int32")
+        for c in gcols:
+            frame.insert(0, c, pdf[c].iloc[0])
+        return frame[[*gcols, "node", "n", "s", "sse", "f", "thr", "h0", "h1", "h2", "h3", "h4"]]
+
+    return part.groupBy(*gcols, "_node").applyInPandas(run, schema).collect()
+
+
+def _grow_in_memory(pdf, feats: list[str], rule: _LocalRule) -> list[tuple]:
+    """The subtree below one node, by the same rules and tie-breaks as the Spark levels.
+
+    Splits are chosen by the smallest summed squared error of the children,
+    ties going to the earlier covariate and then the smaller threshold.
+    """
+    import numpy as np
+
+    x = pdf[feats].to_numpy(dtype=float)
+    yv = pdf["_y"].to_numpy(dtype=float)
+    w = pdf["_n"].to_numpy(dtype=float)
+    held = pdf["_held"].to_numpy(dtype=bool)
+    min_gain = float(pdf["_min_gain"].iloc[0])
+    out = []
+    stack = [(int(pdf["_node"].iloc[0]), rule.depth, np.arange(len(pdf)))]
+    while stack:
+        k, depth, idx = stack.pop()
+        t = idx[~held[idx]]
+        wt, yt = w[t], yv[t]
+        n, s, s2 = wt.sum(), (wt * yt).sum(), (wt * yt * yt).sum()
+        sse = max(s2 - s * s / n, 0.0) if n > 0 else 0.0
+        best = None
+        if depth < rule.max_depth and n >= rule.min_split:
+            for fi in range(len(feats)):
+                u, inv = np.unique(x[t, fi], return_inverse=True)
+                if len(u) < 2:
+                    continue
+                nl = np.cumsum(np.bincount(inv, weights=wt))[:-1]
+                sl = np.cumsum(np.bincount(inv, weights=wt * yt))[:-1]
+                s2l = np.cumsum(np.bincount(inv, weights=wt * yt * yt))[:-1]
+                nr, sr, s2r = n - nl, s - sl, s2 - s2l
+                ok = (nl >= rule.min_bucket) & (nr >= rule.min_bucket)
+                if not ok.any():
+                    continue
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    sse_c = np.where(ok, (s2l - sl * sl / nl) + (s2r - sr * sr / nr), np.inf)
+                j = int(np.argmin(sse_c))
+                if best is None or sse_c[j] < best[0]:
+                    best = (float(sse_c[j]), fi, float(u[j]))
+            if best is not None:
+                gain = sse - max(best[0], 0.0)
+                if not (gain >= min_gain - 1e-12 and gain > 1e-12):
+                    best = None
+        if best is None:
+            h = idx[held[idx]]
+            mom = [float((w[h] * yv[h] ** p).sum()) for p in range(5)]
+            out.append((k, float(n), float(s), float(sse), None, None, *mom))
+            continue
+        _, fi, thr = best
+        out.append((k, float(n), float(s), float(sse), fi, thr, 0.0, 0.0, 0.0, 0.0, 0.0))
+        left = x[idx, fi] <= thr
+        stack.append((2 * k + 1, depth + 1, idx[~left]))
+        stack.append((2 * k, depth + 1, idx[left]))
+    return out
+
+
+def _best_splits(pats: DataFrame, y: str, features: list[str], gcols: list[str], min_bucket: int) -> DataFrame:
+    """One row per open node: its totals and its best valid split, if any.
+
+    Sums of count, y and y^2 per (group, node, feature, value) are combined
+    map-side and shuffled once; the small result is then hash-partitioned by
+    (group, node), so the running windows over each feature's values and the
+    pick of the best split per node all run inside that partitioning with no
+    further exchange.
+    """
+    items = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v"))
+        for i, c in enumerate(features)
+    ]))
+    yv = F.col(y).cast("double")
+    stats = (
+        pats.filter(F.col("_open") & ~F.col("_held"))
+        .select(*gcols, "_node", "_n", yv.alias("_y"), items.alias("it"))
+        .groupBy(*gcols, "_node", F.col("it.f").alias("f"), F.col("it.v").alias("v"))
+        .agg(
+            F.sum("_n").alias("n"),
+            F.sum(F.col("_n") * F.col("_y")).alias("s"),
+            F.sum(F.col("_n") * F.col("_y") * F.col("_y")).alias("s2"),
+            F.count(F.lit(1)).alias("c"),
+        )
+        .repartition(*gcols, "_node")
+    )
+    part = Window.partitionBy(*gcols, "_node", "f")
+    run = part.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cand = (
+        stats.withColumn("nl", F.sum("n").over(run))
+        .withColumn("sl", F.sum("s").over(run))
+        .withColumn("s2l", F.sum("s2").over(run))
+        .withColumn("nt", F.sum("n").over(part))
+        .withColumn("st", F.sum("s").over(part))
+        .withColumn("s2t", F.sum("s2").over(part))
+        .withColumn("ct", F.sum("c").over(part))
+    )
+    nr, sr, s2r = F.col("nt") - F.col("nl"), F.col("st") - F.col("sl"), F.col("s2t") - F.col("s2l")
+    sse_l = F.col("s2l") - F.col("sl") * F.col("sl") / F.col("nl")
+    sse_r = F.when(nr > 0, s2r - sr * sr / nr)
+    sse_t = F.col("s2t") - F.col("st") * F.col("st") / F.col("nt")
+    cand = cand.select(
+        *gcols, "_node", "f", "v", "nt", "st", "ct", sse_t.alias("sse_t"),
+        (sse_l + sse_r).alias("sse_c"),
+        ((F.col("nl") >= min_bucket) & (nr >= min_bucket)).alias("ok"),
+    )
+    best_w = Window.partitionBy(*gcols, "_node").orderBy(F.col("ok").desc(), "sse_c", "f", "v")
+    return (
+        cand.withColumn("_r", F.row_number().over(best_w))
+        .filter(F.col("_r") == 1)
+        .select(*gcols, "_node", "f", "v", "sse_c", "ok", F.col("ct").alias("patterns"),
+                F.col("nt").alias("n"), F.col("st").alias("s"), F.col("sse_t").alias("sse"))
+    )
 
 
 def _ddl(df: DataFrame, col: str) -> str:
     return df.schema[col].dataType.simpleString()
 
 
-def subtree_leaves(tree: dict[int, Node], k: int) -> list[int]:
-    node = tree[k]
-    if node.variable is None or (2 * k) not in tree:
-        return [k]
-    return subtree_leaves(tree, 2 * k) + subtree_leaves(tree, 2 * k + 1)
+def _is_internal(tree: dict[int, Node], k: int) -> bool:
+    return tree[k].variable is not None and (2 * k) in tree
+
+
+def _is_under(j: int, k: int) -> bool:
+    """True when node ``j`` lies in the subtree of node ``k`` (``j`` itself included)."""
+    while j > k:
+        j //= 2
+    return j == k
+
+
+@dataclass
+class Link:
+    """One weakest-link collapse: the node, its strength and the tree it leaves."""
 
+    cp: float  # strength relative to the root error, made non-decreasing along the path
+    node: int
+    nsplit: int  # splits left after the collapse
+    rel_error: float  # error of the leaves left, relative to the root error
 
-def prune_sequence(tree: dict[int, Node]) -> list[tuple[float, dict[int, Node]]]:
-    """Weakest-link sequence: (cp at which the next collapse happens, subtree) pairs.
 
-    cp of an internal node = (R(node) - R(leaves below)) / (leaves - 1) / R(root).
+def weakest_link_path(tree: dict[int, Node]) -> list[Link]:
+    """The order in which cost-complexity pruning collapses the internal nodes.
+
+    Strength of an internal node = (R(node) - R(its leaves)) / (leaves - 1) /
+    R(root).  Subtree errors and leaf counts are kept per node and updated
+    along the ancestors of each collapsed node, so the whole path costs
+    O(nodes^2) for one tree.
     """
-    cur = {k: Node(v.group, v.node_id, v.n, v.sum_y, v.sse, v.variable, v.threshold) for k, v in tree.items()}
-    root = cur[1].sse if cur else 0.0
-    seq = []
-    while True:
-        internal = [k for k, v in cur.items() if v.variable is not None and (2 * k) in cur]
-        if not internal or root <= 0:
-            seq.append((0.0, cur))
-            break
-        best_k, best_g = None, None
-        for k in internal:
-            leaves = subtree_leaves(cur, k)
-            r_sub = sum(cur[j].sse for j in leaves)
-            g = (cur[k].sse - r_sub) / (len(leaves) - 1) / root
-            if best_g is None or g < best_g - 1e-15:
-                best_k, best_g = k, g
-        seq.append((best_g, cur))
-        cur = _collapse(cur, best_k)
-    return seq
-
-
-def _collapse(tree: dict[int, Node], k: int) -> dict[int, Node]:
-    drop = set()
-    stack = [2 * k, 2 * k + 1]
-    while stack:
-        j = stack.pop()
-        if j in tree:
-            drop.add(j)
-            stack += [2 * j, 2 * j + 1]
+    if not tree or tree[1].sse <= 0:
+        return []
+    root = tree[1].sse
+    internal = {k for k in tree if _is_internal(tree, k)}
+    r_sub: dict[int, float] = {}
+    leaves: dict[int, int] = {}
+    for k in sorted(tree, reverse=True):  # children carry larger ids than their parent
+        if k in internal:
+            r_sub[k] = r_sub[2 * k] + r_sub[2 * k + 1]
+            leaves[k] = leaves[2 * k] + leaves[2 * k + 1]
+        else:
+            r_sub[k], leaves[k] = tree[k].sse, 1
+    path: list[Link] = []
+    strongest = 0.0
+    while internal:
+        k = min(internal, key=lambda j: ((tree[j].sse - r_sub[j]) / (leaves[j] - 1), j))
+        strongest = max(strongest, (tree[k].sse - r_sub[k]) / (leaves[k] - 1) / root)
+        internal = {j for j in internal if not _is_under(j, k)}
+        d_r, d_l = tree[k].sse - r_sub[k], leaves[k] - 1
+        a = k
+        while a >= 1:
+            r_sub[a] += d_r
+            leaves[a] -= d_l
+            a //= 2
+        path.append(Link(strongest, k, leaves[1] - 1, r_sub[1] / root))
+    return path
+
+
+def collapse(tree: dict[int, Node], nodes) -> dict[int, Node]:
+    """The tree with every node in ``nodes`` turned into a leaf (its subtree dropped)."""
+    nodes = set(nodes)
     out = {}
     for j, v in tree.items():
-        if j in drop:
+        a, under = j // 2, False
+        while a >= 1:
+            if a in nodes:
+                under = True
+                break
+            a //= 2
+        if under:
             continue
         n = Node(v.group, v.node_id, v.n, v.sum_y, v.sse, v.variable, v.threshold)
-        if j == k:
+        if j in nodes:
             n.variable, n.threshold = None, None
         out[j] = n
     return out
@@ -197,21 +434,155 @@ def _collapse(tree: dict[int, Node], k: int) -> dict[int, Node]:
 
 def prune(tree: dict[int, Node], cp: float) -> dict[int, Node]:
     """Collapse subtrees whose improvement per extra leaf, relative to the root, is below ``cp``."""
-    cur = tree
-    while True:
-        internal = [k for k, v in cur.items() if v.variable is not None and (2 * k) in cur]
-        root = cur[1].sse if cur else 0.0
-        if not internal or root <= 0:
-            return cur
-        worst = None
-        for k in internal:
-            leaves = subtree_leaves(cur, k)
-            g = (cur[k].sse - sum(cur[j].sse for j in leaves)) / (len(leaves) - 1) / root
-            if worst is None or g < worst[1]:
-                worst = (k, g)
-        if worst[1] >= cp:
-            return cur
-        cur = _collapse(cur, worst[0])
+    return collapse(tree, [link.node for link in weakest_link_path(tree) if link.cp < cp])
+
+
+def subtree_leaves(tree: dict[int, Node], k: int) -> list[int]:
+    out, stack = [], [k]
+    while stack:
+        j = stack.pop()
+        if _is_internal(tree, j):
+            stack += [2 * j + 1, 2 * j]
+        else:
+            out.append(j)
+    return out
+
+
+@dataclass
+class CpRow:
+    """One optimal subtree: optimal for complexity in [cp, the previous row's cp)."""
+
+    cp: float
+    nsplit: int
+    rel_error: float | None
+    collapsed: list[int]
+    xerror: float | None = None
+    xstd: float | None = None
+
+
+def complexity_rows(tree: dict[int, Node], grow_cp: float) -> list[CpRow]:
+    """The nested optimal subtrees of a grown tree, root first, as in a cp table.
+
+    The full tree is listed with the growth complexity; each smaller subtree
+    with the strength of the collapse that produced it.  Collapses of equal
+    strength happen together, so such intermediate trees are not listed.
+    """
+    path = weakest_link_path(tree)
+    if not tree:
+        return []
+    leaves = subtree_leaves(tree, 1)
+    root = tree[1].sse
+    rows = [CpRow(grow_cp, len(leaves) - 1, 1.0 if root > 0 else None, [])]
+    for i, link in enumerate(path):
+        if i + 1 < len(path) and path[i + 1].cp <= link.cp * (1 + 1e-12):
+            continue
+        rows.append(CpRow(link.cp, link.nsplit, link.rel_error, [p.node for p in path[: i + 1]]))
+    if root > 0:
+        rows[0].rel_error = sum(tree[j].sse for j in leaves) / root
+    return rows[::-1]
+
+
+def _leaf_after_collapse(leaf: int, collapsed: set[int]) -> int:
+    """The leaf of the pruned tree holding the rows of ``leaf`` of the full tree."""
+    top, a = leaf, leaf
+    while a >= 1:
+        if a in collapsed:
+            top = a
+        a //= 2
+    return top
+
+
+def add_cross_validation(
+    rows: list[CpRow],
+    root_sse: float,
+    fold_trees: dict[object, dict[int, Node]],
+    fold_moments: dict[object, dict[int, tuple]],
+    fallback_mean: float,
+) -> list[CpRow]:
+    """Fill ``xerror`` and ``xstd`` of each cp row from trees grown without one fold.
+
+    Each fold tree is pruned at the geometric mean of the row's cp and the
+    previous row's (ten times the cp for the root row), rescaled to the fold
+    tree's own root error; its held-out rows are scored with the training mean
+    of the pruned leaf they fall into.  ``xerror`` is the held-out squared
+    error relative to ``root_sse``, and ``xstd`` its standard error, from the
+    per-row squared errors (both from the held-out moments, without revisiting
+    rows).
+    """
+    if not rows or root_sse <= 0:
+        return rows
+    total = [0.0] * len(rows)
+    total2 = [0.0] * len(rows)
+    count = 0.0
+    for fold, mom in fold_moments.items():
+        ft = fold_trees.get(fold) or {}
+        path = weakest_link_path(ft)
+        f_root = ft[1].sse if ft else 0.0
+        count += sum(m[0] for m in mom.values())
+        for j, row in enumerate(rows):
+            alpha = row.cp * 10 if j == 0 else math.sqrt(row.cp * rows[j - 1].cp)
+            scaled = alpha * root_sse / f_root if f_root > 0 else math.inf
+            collapsed = {link.node for link in path if link.cp < scaled}
+            for leaf, (n, s1, s2, s3, s4) in mom.items():
+                if ft:
+                    node = leaf
+                    while node > 1 and node not in ft:
+                        node //= 2
+                    m = ft[_leaf_after_collapse(node, collapsed)].mean
+                else:
+                    m = fallback_mean
+                total[j] += s2 - 2 * m * s1 + m * m * n
+                total2[j] += s4 - 4 * m * s3 + 6 * m * m * s2 - 4 * m ** 3 * s1 + m ** 4 * n
+    for j, row in enumerate(rows):
+        row.xerror = total[j] / root_sse
+        var = total2[j] - total[j] * total[j] / count if count > 0 else 0.0
+        row.xstd = math.sqrt(max(var, 0.0)) / root_sse
+    return rows
+
+
+def cross_validated_cp(
+    rows: DataFrame,
+    y: str,
+    features: list[str],
+    group_col: str,
+    fold_col: str,
+    folds: int,
+    cp: float = 0.01,
+    min_split: int = 20,
+    min_bucket: int = 7,
+    max_depth: int = 30,
+) -> dict[object, list[CpRow]]:
+    """cp table of each group's tree, with ``folds``-fold cross-validated error.
+
+    ``fold_col`` holds each row's fold (0 .. folds-1).  The full tree and the
+    ``folds`` trees that each leave one fold out are all grown in the same
+    level-wise passes: every row is entered once for the full tree and once for
+    each fold tree it trains, and once more, held out, for the tree of its own
+    fold.
+    """
+    base = rows.select(group_col, fold_col, y, *features)
+    slots = F.filter(
+        F.array(F.lit(0), *[F.when(F.col(fold_col) != k, F.lit(k + 1)) for k in range(folds)]),
+        lambda s: s.isNotNull(),
+    )
+    growing = base.select("*", F.explode(slots).alias("_slot"), F.lit(False).alias("_held_out"))
+    held = base.select("*", (F.col(fold_col) + 1).alias("_slot"), F.lit(True).alias("_held_out"))
+    trees, moments = grow_with_holdout(
+        growing.unionByName(held), y, features, [group_col, "_slot"], "_held_out",
+        cp, min_split, min_bucket, max_depth,
+    )
+    out = {}
+    for (g, slot), tree in sorted(trees.items(), key=lambda kv: repr(kv[0])):
+        if slot != 0:
+            continue
+        fold_trees = {k: trees.get((g, k)) for k in range(1, folds + 1)}
+        fold_moments: dict[int, dict[int, tuple]] = {}
+        for (key, leaf), mom in moments.items():
+            if key[0] == g:
+                fold_moments.setdefault(key[1], {})[leaf] = mom
+        cp_rows = complexity_rows(tree, cp)
+        out[g] = add_cross_validation(cp_rows, tree[1].sse, fold_trees, fold_moments, tree[1].mean)
+    return out
 
 
 def node_rows(group, tree: dict[int, Node], round_digits: int | None = None) -> list[tuple]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import roc as rocops
 from cohortlens.operators import tree as tr
-from cohortlens.operators.sampling import split_train
+from cohortlens.operators.sampling import split_train_by_group
 from cohortlens.plans.study import ALL_FLAGS, CohortStudy
 from cohortlens.session import new_run_dir, small_frame
 
@@ -23,6 +23,8 @@ SPLIT_SEEDS = {1: 1792, 2: 2333}
 GROW_CP = 0.0001
 PRUNE_CP = {1: 0.00084, 2: 0.001}
 TRAIN_FRACTION = 0.9
+# folds of the cross-validated error in the complexity table
+XVAL_FOLDS = 10
 
 
 class TreeRun:
@@ -32,11 +34,7 @@ class TreeRun:
         self.spark = spark
         self.out_dir = out_dir or new_run_dir(spark, "tree-run")
         frame = CohortStudy.from_dir(spark, data_dir).survival_frame().select(*SPLIT_COLUMNS)
-        parts = [
-            split_train(frame.filter(F.col("cohort") == c), TRAIN_FRACTION, seed)
-            for c, seed in SPLIT_SEEDS.items()
-        ]
-        split = parts[0].unionByName(parts[1])
+        split = split_train_by_group(frame, "cohort", TRAIN_FRACTION, SPLIT_SEEDS, folds=XVAL_FOLDS)
         path = f"{self.out_dir.rstrip('/')}/train_test_split"
         split.write.mode("overwrite").parquet(path)
         self.split = spark.read.parquet(path)
@@ -61,7 +59,7 @@ class TreeRun:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 90/10 split of each cohort's tree frame (written, then read back)."""
-    return TreeRun(spark, data_dir).split
+    return TreeRun(spark, data_dir).split.drop("fold")
 
 
 def _nodes(spark, trees, round_digits=None) -> DataFrame:
@@ -80,15 +78,21 @@ def tree_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_cp_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pruning sequence of each grown tree: cp, splits and error relative to the root."""
-    rows = []
-    for c, t in sorted(TreeRun(spark, data_dir).grown(TREE_FEATURES).items()):
-        root = t[1].sse if t else 0.0
-        for cp, sub in tr.prune_sequence(t):
-            leaves = tr.subtree_leaves(sub, 1)
-            rel = sum(sub[j].sse for j in leaves) / root if root > 0 else None
-            rows.append((c, float(cp), len(leaves) - 1, rel))
-    return small_frame(spark, rows, "cohort int, cp double, nsplit int, rel_error double")
+    """Complexity table of each grown tree with 10-fold cross-validated error.
+
+    One row per optimal subtree, root first: the cp from which it is optimal,
+    its splits, its error relative to the root and the cross-validated error
+    and standard error, in the same units.
+    """
+    run = TreeRun(spark, data_dir)
+    table = tr.cross_validated_cp(
+        run.split.filter("train"), "outcome_var", TREE_FEATURES, "cohort", "fold", XVAL_FOLDS, cp=GROW_CP
+    )
+    rows = [
+        (c, r.cp, r.nsplit, r.rel_error, r.xerror, r.xstd)
+        for c, cp_rows in sorted(table.items()) for r in cp_rows
+    ]
+    return small_frame(spark, rows, tr.CP_SCHEMA)
 
 
 def tree_test_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,19 +99,46 @@ def _plain(v):
     return v
 
 
+def _sql_literal(v) -> str:
+    """A Spark SQL literal for a plain Python value (the column type is cast separately)."""
+    import datetime as _dt
+    import math
+
+    v = _plain(v)
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, int):
+        return str(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "CAST('NaN' AS DOUBLE)"
+        if math.isinf(v):
+            return "CAST('Infinity' AS DOUBLE)" if v > 0 else "CAST('-Infinity' AS DOUBLE)"
+        return repr(v) + "D"
+    if isinstance(v, (_dt.date, _dt.datetime)):
+        v = v.isoformat()
+    text = str(v).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def small_frame(spark: SparkSession, rows: list[tuple], schema: str):
-    """A DataFrame of a few literal result rows (model tables, test results).
+    """A DataFrame of a few literal rows (code lists, model tables, test results).
 
-    Built from literals on the JVM side, so no Python worker is involved.
+    Built as one inline ``VALUES`` table: a single call to the JVM whatever the
+    number of rows, planned as a local relation whose size Catalyst knows.
     """
     from pyspark.sql import functions as F
-    from pyspark.sql.types import _parse_datatype_string
-
-    st = _parse_datatype_string(schema)
-    structs = [
-        F.struct(*[F.lit(_plain(v)).cast(f.dataType).alias(f.name) for v, f in zip(r, st.fields)])
-        for r in rows
-    ]
-    if not structs:
+    from pyspark.sql.types import StructType, _parse_datatype_string
+
+    st = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
+    if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    types = [f.dataType.simpleString() for f in st.fields]
+    values = ", ".join(
+        "(" + ", ".join(f"CAST({_sql_literal(v)} AS {t})" for v, t in zip(r, types)) + ")" for r in rows
+    )
+    names = ", ".join(f"c{i}" for i in range(len(types)))
+    cols = ", ".join(f"c{i} AS `{f.name}`" for i, f in enumerate(st.fields))
+    return spark.sql(f"SELECT {cols} FROM VALUES {values} AS t({names})")

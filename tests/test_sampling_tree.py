@@ -62,3 +62,74 @@ def test_auc_ties_and_single_class(spark):
     got = {r.g: r.auc for r in auc(df, "s", "y", "g").collect()}
     assert got[1] == 0.5
     assert got[2] is None
+
+
+def _tree_rows(n=240):
+    # made-up covariates: a threshold effect in age, a weak flag effect, noise from a fixed rule
+    out = []
+    for i in range(n):
+        age = 20 + (i * 37) % 61
+        f = (i * 7) % 3 == 0
+        y = int((age > 55 and i % 3 != 1) or (f and i % 5 == 0))
+        out.append((1 + i % 2, i % 4, y, age, int(f)))
+    return out
+
+
+def test_tree_in_memory_matches_level_wise(spark):
+    df = spark.createDataFrame(_tree_rows(), "g int, fold int, y int, age int, f int")
+    kwargs = dict(cp=0.001, min_split=10, min_bucket=3)
+    level_wise = tr.grow(df, "y", ["age", "f"], "g", local_rows=0, **kwargs)
+    in_memory = tr.grow(df, "y", ["age", "f"], "g", **kwargs)
+    assert set(level_wise) == set(in_memory) == {1, 2}
+    for g in level_wise:
+        a, b = level_wise[g], in_memory[g]
+        assert set(a) == set(b)
+        for k in a:
+            assert (a[k].variable, a[k].threshold) == (b[k].variable, b[k].threshold)
+            assert math.isclose(a[k].n, b[k].n) and math.isclose(a[k].sse, b[k].sse, abs_tol=1e-9)
+
+
+def test_cross_validated_error_brute_force(spark):
+    df = spark.createDataFrame(_tree_rows(), "g int, fold int, y int, age int, f int")
+    kwargs = dict(min_split=10, min_bucket=3)
+    table = tr.cross_validated_cp(df, "y", ["age", "f"], "g", "fold", 4, cp=0.001, **kwargs)
+    for g, rows in table.items():
+        part = df.filter(F.col("g") == g)
+        main = tr.grow(part, "y", ["age", "f"], "g", cp=0.001, local_rows=0, **kwargs)[g]
+        root = main[1].sse
+        # rows are root first, cp decreasing, ending with the full tree at the growth cp
+        assert rows[0].nsplit == 0 and rows[-1].cp == 0.001
+        assert all(a.cp > b.cp for a, b in zip(rows, rows[1:]))
+        assert rows[-1].nsplit == len(tr.subtree_leaves(main, 1)) - 1
+        errors = [[] for _ in rows]
+        for k in range(4):
+            ft = tr.grow(part.filter(F.col("fold") != k), "y", ["age", "f"], "g", cp=0.001, local_rows=0, **kwargs)[g]
+            held = part.filter(F.col("fold") == k)
+            for j, row in enumerate(rows):
+                alpha = row.cp * 10 if j == 0 else math.sqrt(row.cp * rows[j - 1].cp)
+                pruned = tr.prune(ft, alpha * root / ft[1].sse)
+                scored = held.select("y", tr.leaf_score(pruned, round_digits=None).alias("s")).collect()
+                errors[j] += [(r.y - r.s) ** 2 for r in scored]
+        for j, row in enumerate(rows):
+            e = errors[j]
+            mean = sum(e) / len(e)
+            assert math.isclose(row.xerror, sum(e) / root, rel_tol=1e-9)
+            sd = math.sqrt(sum((v - mean) ** 2 for v in e)) / root
+            assert math.isclose(row.xstd, sd, rel_tol=1e-6, abs_tol=1e-12)
+
+
+def test_split_by_group_exact_sizes(spark):
+    from cohortlens.operators.sampling import split_train_by_group
+
+    df = spark.range(101).select((F.col("id") % 2 + 1).cast("int").alias("g"), "id").unionByName(
+        spark.range(5).select(F.lit(3).alias("g"), "id")
+    )
+    out = split_train_by_group(df, "g", 0.9, {1: 1792, 2: 2333, 3: 7}, folds=10)
+    got = {r.g: (r.n, r.t) for r in out.groupBy("g").agg(F.count("*").alias("n"), F.sum(F.col("train").cast("int")).alias("t")).collect()}
+    assert got == {1: (51, 46), 2: (50, 45), 3: (5, 5)}
+    assert out.select("id", "g").distinct().count() == 106
+    assert {r.fold for r in out.select("fold").distinct().collect()} <= set(range(10))
+    again = split_train_by_group(df, "g", 0.9, {1: 1792, 2: 2333, 3: 7})
+    assert sorted(r.id for r in again.filter("train AND g = 1").collect()) == sorted(
+        r.id for r in out.filter("train AND g = 1").collect()
+    )
