@@ -64,17 +64,40 @@ def local_frame(spark, rows: list[tuple], schema: T.StructType) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
+def _effective_rows(rows: list[tuple]) -> list[tuple]:
+    """``effective_code_list`` over rows already held by the driver."""
+    rows = sorted(set(rows), key=repr)
+    prefixes: dict[tuple, list[str]] = {}
+    for concept, source, match, code in rows:
+        if match == PREFIX and code is not None:
+            prefixes.setdefault((concept, source), []).append(code)
+    out = []
+    for concept, source, match, code in rows:
+        dominated = code is not None and any(
+            code.startswith(p) and (match == EXACT or len(p) < len(code))
+            for p in prefixes.get((concept, source), [])
+        )
+        if not dominated:
+            out.append((concept, source, match, code))
+    return out
+
+
 class CodeLookup:
-    """The effective code list, checked for size once and reused by every match."""
+    """The effective code list, checked for size once and reused by every match.
+
+    A list within the limit (the usual case: a few hundred rows) is read once
+    and reduced on the driver; a larger one stays distributed and is reduced
+    with joins.
+    """
 
     def __init__(self, codes: DataFrame, limit: int | None = None):
         self.spark = codes.sparkSession
         limit = broadcast_row_limit(self.spark) if limit is None else limit
-        eff = effective_code_list(codes)
-        rows = eff.limit(limit + 1).collect()
+        raw = codes.select("concept", "source", "match", "code")
+        rows = raw.limit(limit + 1).collect()
         self.is_local = len(rows) <= limit
-        self._frame = eff
-        self._rows = [tuple(r) for r in rows] if self.is_local else None
+        self._frame = effective_code_list(codes)
+        self._rows = _effective_rows([tuple(r) for r in rows]) if self.is_local else None
 
     def frame(self, sources: list[str] | None = None, concepts: list[str] | None = None) -> DataFrame:
         """Code-list rows for the given sources and concepts (local when small)."""

@@ -44,6 +44,19 @@ def test_dominated_entries_removed(spark):
     assert ("anxiety", "E20") in codes
 
 
+def test_driver_and_distributed_reductions_agree(spark):
+    from cohortlens.operators.codes import _effective_rows
+
+    df = spark.createDataFrame(CODES, SCHEMA)
+    small = CodeLookup(df)
+    large = CodeLookup(df, limit=1)
+    assert small.is_local and not large.is_local
+    distributed = sorted(tuple(r) for r in effective_code_list(df).collect())
+    assert sorted(_effective_rows([tuple(r) for r in df.collect()])) == distributed
+    assert sorted(tuple(r) for r in large.frame().collect()) == distributed
+    assert small.prefix_lengths(["hospital"]) == large.prefix_lengths(["hospital"])
+
+
 def test_plan_is_map_side(spark):
     recs = spark.range(100).select(F.col("id").alias("alf_pe"), F.lit("F321").alias("code"))
     plan = match_codes(recs, "code", "hospital", _lookup(spark))._jdf.queryExecution().executedPlan().toString()
