@@ -91,27 +91,39 @@ def control_sample(spark: SparkSession, data_dir: str, seed: int = 40321) -> Dat
     return sample_exact(cs.control_hypothesis, n, seed).select(*HYPOTHESIS_COLUMNS)
 
 
-def _counts(df: DataFrame, step: str) -> DataFrame:
-    return df.agg(
-        F.lit(step).alias("step"),
-        F.count(F.lit(1)).alias("n"),
-        F.countDistinct("alf_pe").alias("n_persons"),
-    )
+def _two_steps(df: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Rows and distinct people of cohort 1 and cohort 2 of ``df``, as two step rows.
+
+    People are counted in two stages -- rows per (cohort, person), then sums --
+    so no distinct aggregate is needed; the first stage keeps the person-key
+    partitioning of its input.
+    """
+    per = df.groupBy("cohort", "alf_pe").agg(F.count(F.lit(1)).alias("r"))
+    tot = per.agg(*[
+        expr for c in (1, 2) for expr in (
+            F.coalesce(F.sum(F.when(F.col("cohort") == c, F.col("r"))), F.lit(0)).cast("long").alias(f"n{c}"),
+            F.count(F.when(F.col("cohort") == c, F.lit(1))).alias(f"p{c}"),
+        )
+    ])
+    return tot.select(F.expr(f"stack(2, '{names[0]}', n1, p1, '{names[1]}', n2, p2) AS (step, n, n_persons)"))
 
 
 def cohort_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and distinct people at each cohort-building step."""
+    """Rows and distinct people at each cohort-building step.
+
+    Index and exposure counts come from the per-person onset profile (one row
+    per person, so rows equal people); the cohort and hypothesis counts come
+    from frames built on that profile.  All three parts share the profile's
+    scans and shuffle, which Spark reuses across the union.
+    """
     cs = CohortStudy.from_dir(spark, data_dir)
-    steps = [
-        ("index", cs.index_dates()), ("exposure", cs.exposure_dates()),
-        ("study", cs.study), ("control", cs.control),
-        ("study_hypothesis", cs.study_hypothesis), ("control_hypothesis", cs.control_hypothesis),
-    ]
-    out = None
-    for step, df in steps:
-        part = _counts(df, step)
-        out = part if out is None else out.unionByName(part)
-    return out
+    onsets = cs.profile.agg(
+        F.count("asthma_onset").alias("i"), F.count("covid_onset").alias("e")
+    ).select(F.expr("stack(2, 'index', i, i, 'exposure', e, e) AS (step, n, n_persons)"))
+    return (
+        onsets.unionByName(_two_steps(cs.eligible, ("study", "control")))
+        .unionByName(_two_steps(cs.hypothesis, ("study_hypothesis", "control_hypothesis")))
+    )
 
 
 def concept_person_counts(spark: SparkSession, data_dir: str) -> DataFrame:
