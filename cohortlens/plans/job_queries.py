@@ -114,13 +114,12 @@ def cohort_population_export(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = CohortStudy.from_dir(spark, data_dir).survival_frame()
     rows = []
     for fmt in ("parquet", "csv"):
-        path = write_partitioned(frame, f"{root}/{fmt}", "cohort", fmt) if fmt == "parquet" else None
-        if fmt == "csv":
-            frame.repartition("cohort").write.mode("overwrite").partitionBy("cohort").option("header", True).csv(
-                f"{root}/csv"
-            )
-            path = f"{root}/csv"
+        options = {"header": True} if fmt == "csv" else {}
+        path = write_partitioned(frame, f"{root}/{fmt}", "cohort", fmt, **options)
         back = spark.read.parquet(path) if fmt == "parquet" else spark.read.option("header", True).csv(path)
+        if fmt == "parquet":
+            # the CSV copy is written from the Parquet files, not recomputed
+            frame = back
         for r in back.groupBy("cohort").count().collect():
             rows.append((f"{fmt}/cohort={r['cohort']}", path, r["count"]))
     return small_frame(spark, rows, MANIFEST)

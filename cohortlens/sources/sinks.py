@@ -20,7 +20,23 @@ def write_csv(df: DataFrame, path: str, first_column: str | None = None) -> tupl
     return path, n
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> str:
-    """Write ``df`` partitioned by ``partition_col`` (one folder per value)."""
-    df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).format(fmt).save(path)
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_col: str,
+    fmt: str = "parquet",
+    max_records_per_file: int = 5_000_000,
+    **options,
+) -> str:
+    """Write ``df`` partitioned by ``partition_col`` (one folder per value).
+
+    Rows are not gathered by value before writing: every task writes its own
+    share of each folder, so a value holding most of the rows is still written
+    by all tasks in parallel, and ``max_records_per_file`` bounds file size.
+    """
+    writer = df.write.mode("overwrite").partitionBy(partition_col).format(fmt)
+    writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save(path)
     return path
