@@ -58,3 +58,27 @@ def test_flag_stream_resumes_to_batch_result(spark, sf0001):
     batch = CohortStudy.from_dir(spark, sf0001).factor_flags().select("alf_pe", *ALL_FLAGS)
     assert got.select("alf_pe", *ALL_FLAGS).exceptAll(batch).count() == 0
     assert batch.exceptAll(got.select("alf_pe", *ALL_FLAGS)).count() == 0
+
+
+def test_jdbc_reads_are_split_on_the_person_key():
+    from cohortlens.sources import jdbc
+
+    opts = jdbc.reader_options("jdbc:postgresql://db/records", "public.gp_event", "gp_event",
+                               {"user": "reader"}, bounds=(10, 5_000_000), num_partitions=32)
+    assert opts["partitionColumn"] == "alf_pe"
+    assert (opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == ("10", "5000000", "32")
+    assert opts["preferTimestampNTZ"] == "true" and opts["user"] == "reader"
+    assert opts["customSchema"].startswith("event_id bigint, alf_pe bigint, event_cd string")
+    # the code list is small and read by one query; an empty table has no bounds
+    assert "partitionColumn" not in jdbc.reader_options("jdbc:x", "code_list", "code_list")
+    assert "partitionColumn" not in jdbc.reader_options("jdbc:x", "t", "death_reg", bounds=(None, None))
+
+
+def test_registered_views_answer_sql(spark, sf0001):
+    from cohortlens.sources import jdbc
+    from cohortlens.sources.tables import load_extracts
+
+    names = jdbc.register_views(load_extracts(spark, sf0001), prefix="t_")
+    assert "t_gp_event" in names
+    n = spark.sql("SELECT count(*) AS n FROM t_code_list").first().n
+    assert n == load(spark, sf0001, "code_list").count()
