@@ -11,6 +11,12 @@ Because "latest load time wins" does not depend on the order in which rows
 are combined, several consecutive daily batches can go into one commit with
 the same result as applying them one by one; ``days_per_commit`` trades
 commit frequency against the number of rewrites of the target.
+
+Only the batch is shuffled on the key: the batch's keys meet the stored rows
+in a semi-join (to find the stored rows they compete with) and an anti-join
+(to carry every other stored row over unchanged).  When the batch's keys are
+within the broadcast limit both joins run map-side over the target, so a
+commit shuffles the batch, not the table.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.session import small_frame
+from cohortlens.session import fits_broadcast, materialize, small_frame
 from cohortlens.sources.ingest import latest_version
 
 
@@ -76,11 +82,11 @@ def merge_batches(
             lo, hi = g[0], g[-1]
             batch = source.filter((day >= F.lit(lo)) & (day <= F.lit(hi)))
             if version > 0:
-                combined = spark.read.parquet(f"{root}/v={version}").unionByName(batch)
+                merged = upsert(spark.read.parquet(f"{root}/v={version}"), batch, key, order_col)
             else:
-                combined = batch
+                merged = latest_version(batch, key, order_col)
             version += 1
-            latest_version(combined, key, order_col).write.mode("overwrite").parquet(f"{root}/v={version}")
+            merged.write.mode("overwrite").parquet(f"{root}/v={version}")
             small_frame(spark, [(version, hi.isoformat())], "version int, last_day string").coalesce(1).write.mode(
                 "overwrite"
             ).json(f"{root}/_commits/{version:08d}")
@@ -89,6 +95,22 @@ def merge_batches(
     return spark.read.parquet(f"{root}/v={version}")
 
 
+def upsert(stored: DataFrame, batch: DataFrame, key: str, order_col: str) -> DataFrame:
+    """``stored`` (one row per key) after applying ``batch``: per key, the latest ``order_col`` wins.
+
+    Equal to ``latest_version(stored union batch)`` but shuffles only the batch
+    when its keys fit the broadcast limit.
+    """
+    incoming = materialize(latest_version(batch, key, order_col))
+    keys = incoming.select(F.col(key).alias("_key"))
+    if fits_broadcast(keys):
+        keys = F.broadcast(keys)
+    same_key = F.col(key).eqNullSafe(F.col("_key"))  # a NULL key is one key, as in the aggregation
+    competing = stored.join(keys, same_key, "left_semi")
+    winners = latest_version(competing.unionByName(incoming), key, order_col)
+    return stored.join(keys, same_key, "left_anti").unionByName(winners).select(*stored.columns)
+
+
 def commits_for(n_days: int, target_commits: int = 8) -> int:
     """Days per commit that spreads ``n_days`` daily batches over about ``target_commits`` commits."""
     return max(1, math.ceil(n_days / target_commits))

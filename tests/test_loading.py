@@ -82,3 +82,21 @@ def test_registered_views_answer_sql(spark, sf0001):
     assert "t_gp_event" in names
     n = spark.sql("SELECT count(*) AS n FROM t_code_list").first().n
     assert n == load(spark, sf0001, "code_list").count()
+
+
+def test_upsert_equals_latest_of_union(spark):
+    from cohortlens.sources.ingest import latest_version
+
+    # made-up rows: key 1 updated later, key 2 stale in the batch, key 3 new, key 4 untouched,
+    # key 5 a copy, and a NULL key updated
+    stored = spark.createDataFrame(
+        [(1, 10, "a"), (2, 20, "b"), (4, 5, "d"), (5, 7, "e"), (None, 3, "n")], "k long, ts long, v string")
+    batch = spark.createDataFrame(
+        [(1, 11, "a2"), (1, 11, "a2"), (2, 19, "old"), (3, 1, "c"), (5, 7, "e"), (None, 4, "n2")],
+        "k long, ts long, v string")
+    want = latest_version(stored.unionByName(batch), "k", "ts")
+    for limit in ("200000", "0"):
+        spark.conf.set("cohortlens.broadcast.maxRows", limit)
+        got = incremental.upsert(stored, batch, "k", "ts")
+        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    spark.conf.unset("cohortlens.broadcast.maxRows")
