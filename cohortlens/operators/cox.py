@@ -5,10 +5,11 @@ patterns with counts and checkpointed, coalesced to a bounded number of
 partitions.  Each Newton step is one pass: every partition bins its patterns
 by the distinct event time that opens their risk interval and returns, per
 bin, the sums of w = exp(x'b), w*x and w*x*x' over all rows and over event
-rows, plus the event count and the event sums of x and x'b.  The bins are few
-(one per distinct event day), so only a (bins x p^2) array per partition
-reaches the Spark driver, where reverse cumulative sums give the risk sets and
-the Efron terms give log partial likelihood, score and information.
+rows, plus the event count and the event sums of x and x'b.  The per-partition
+bins are summed by (model, bin) in a Spark aggregation, so the Spark driver
+receives one row per model and distinct event day -- not one array per
+partition -- and there reverse cumulative sums give the risk sets and the
+Efron terms give log partial likelihood, score and information.
 
 Several models (the candidates of a selection round) are fitted in the same
 passes.
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
-from cohortlens.operators.partials import sum_over_partitions
 from cohortlens.session import materialize, small_frame
 
 MAX_PARTITIONS = 64
@@ -172,16 +172,53 @@ class CoxFit:
 
 
 def _sums(data: CoxData, models: list[tuple[list[int], np.ndarray]]):
-    p_sizes = [_layout(len(idx))[0] * len(data.event_times) for idx, _ in models]
-    vec = sum_over_partitions(
-        data.patterns,
-        _bin_sums(models, data.terms, data.means, data.event_times),
-        sum(p_sizes),
+    """Per model, the (event bins x sums) array of one Newton step.
+
+    Each partition accumulates its bins with numpy and emits one row per
+    (model, non-empty bin); the rows are summed by (model, bin) in a Spark
+    aggregation, so the driver receives one row per model and event bin
+    however many partitions there are.
+    """
+    nb = len(data.event_times)
+    sizes = [_layout(len(idx))[0] for idx, _ in models]
+    if not models or nb == 0:
+        return [np.zeros((nb, size)) for size in sizes]
+    width = max(sizes)
+    cols = [f"s{i}" for i in range(width)]
+    fn = _bin_sums(models, data.terms, data.means, data.event_times)
+
+    def run(batches):
+        import pandas as pd
+
+        acc = None
+        for pdf in batches:
+            if len(pdf):
+                v = fn(pdf)
+                acc = v if acc is None else acc + v
+        if acc is None:
+            return
+        pos = 0
+        for m, size in enumerate(sizes):
+            block = acc[pos:pos + nb * size].reshape(nb, size)
+            pos += nb * size
+            used = np.flatnonzero(np.any(block != 0, axis=1))
+            if len(used):
+                padded = np.zeros((len(used), width))
+                padded[:, :size] = block[used]
+                frame = pd.DataFrame(padded, columns=cols)
+                frame.insert(0, "bin", used.astype("int32"))
+                frame.insert(0, "model", np.int32(m))
+                yield frame
+
+    schema = "model int, bin int, " + ", ".join(f"{c} double" for c in cols)
+    per_bin = (
+        data.patterns.mapInPandas(run, schema)
+        .groupBy("model", "bin")
+        .agg(*[F.sum(c).alias(c) for c in cols])
     )
-    out, pos = [], 0
-    for (idx, _), size in zip(models, p_sizes):
-        out.append(vec[pos:pos + size].reshape(len(data.event_times), -1))
-        pos += size
+    out = [np.zeros((nb, size)) for size in sizes]
+    for r in per_bin.collect():
+        out[r["model"]][r["bin"]] = np.asarray(r[2:2 + sizes[r["model"]]], dtype=float)
     return out
 
 
