@@ -72,6 +72,28 @@ def chi2_sf(x: float | None, df: int) -> float | None:
     return _gammainc_upper_cf(a, x / 2.0)
 
 
+def chi2_quantile(p: float, df: int) -> float:
+    """The x with lower-tail probability ``p`` under chi-square with ``df`` degrees of freedom."""
+    if p <= 0:
+        return 0.0
+    lo, hi = 0.0, df + 20.0 * math.sqrt(2.0 * df) + 50.0
+    for _ in range(200):
+        mid = (lo + hi) / 2
+        if 1.0 - chi2_sf(mid, df) < p:
+            lo = mid
+        else:
+            hi = mid
+    return (lo + hi) / 2
+
+
+def poisson_limits(count: float, level: float = 0.95) -> tuple[float, float]:
+    """Exact (Garwood) confidence limits for the mean of a Poisson count."""
+    alpha = 1.0 - level
+    lower = 0.0 if count <= 0 else chi2_quantile(alpha / 2, int(2 * count)) / 2
+    upper = chi2_quantile(1 - alpha / 2, int(2 * count + 2)) / 2
+    return lower, upper
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     tiny = 1e-300
     qab, qap, qam = a + b, a + 1, a - 1

@@ -233,3 +233,56 @@ def survival_at(km: DataFrame, landmarks: list[int], group_col: str = "cohort")
         F.col("x.v.lower").alias("lower"),
         F.col("x.v.upper").alias("upper"),
     )
+
+
+RATE_SCHEMA = (
+    "cohort int, n bigint, events bigint, person_years double, rate double, lower double, upper double, "
+    "rate_ratio double, ratio_lower double, ratio_upper double"
+)
+
+
+def incidence_rates(
+    df: DataFrame,
+    reference,
+    time_col: str = "time_to_event",
+    event_col: str = "outcome_var",
+    group_col: str = "cohort",
+    per: float = 1000.0,
+    days_per_year: float = 365.25,
+) -> DataFrame:
+    """Crude event rate per ``per`` person-years of each group, with exact Poisson 95% limits.
+
+    Person-time is the follow-up in days over ``days_per_year``; rows with an
+    unknown or negative follow-up are left out (they were never at risk in
+    the window).  Each group's rate ratio against ``reference`` has log-normal
+    95% limits (NULL when either group has no events).  One aggregation by
+    group; only the per-group totals reach the Spark driver.
+    """
+    t = F.col(time_col)
+    totals = (
+        df.filter(t.isNotNull() & (t >= 0))
+        .groupBy(F.col(group_col).alias("g"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(F.col(event_col) == 1, 1).otherwise(0)).cast("long").alias("d"),
+            F.sum(t.cast("double")).alias("days"),
+        )
+        .collect()
+    )
+    by = {r.g: (int(r.n), int(r.d), float(r.days or 0.0) / days_per_year) for r in totals}
+    ref = by.get(reference)
+    rows = []
+    for g in sorted(by, key=repr):
+        n, d, py = by[g]
+        rate = lower = upper = None
+        if py > 0:
+            lo, hi = dist.poisson_limits(d)
+            rate, lower, upper = per * d / py, per * lo / py, per * hi / py
+        ratio = r_lo = r_hi = None
+        if ref is not None and py > 0 and ref[2] > 0 and ref[1] > 0:
+            ratio = (d / py) / (ref[1] / ref[2])
+            if g != reference and d > 0:
+                half = Z975 * math.sqrt(1.0 / d + 1.0 / ref[1])
+                r_lo, r_hi = ratio * math.exp(-half), ratio * math.exp(half)
+        rows.append((g, n, d, py, rate, lower, upper, ratio, r_lo, r_hi))
+    return small_frame(df.sparkSession, rows, RATE_SCHEMA)

@@ -57,3 +57,8 @@ LANDMARK_DAYS = [365, 730, 1095, 1460]
 def km_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kaplan-Meier survival with 95% limits per cohort at one to four years of follow-up."""
     return sv.survival_at(km_by_day(spark, data_dir), LANDMARK_DAYS)
+
+
+def incidence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Respiratory deaths per 1,000 person-years of follow-up per cohort, exact limits and rate ratio to controls."""
+    return sv.incidence_rates(_frame(spark, data_dir), reference=2)

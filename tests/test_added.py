@@ -32,3 +32,34 @@ def test_standardized_differences_numpy(spark):
         b = np.array([r[col] for r in rows if r[0] == 2 and r[col] is not None], dtype=float)
         expect = (a.mean() - b.mean()) / math.sqrt((a.var(ddof=1) + b.var(ddof=1)) / 2)
         assert math.isclose(got[name], expect, rel_tol=1e-9)
+
+
+def test_incidence_rates_brute_force(spark):
+    from cohortlens.functions import distributions as dist
+
+    rng = np.random.default_rng(7)
+    rows = [(int(c), int(t), int(e)) for c, t, e in zip(rng.integers(1, 3, 150), rng.integers(-5, 400, 150), rng.random(150) < 0.08)]
+    rows += [(1, None, 1), (2, 0, 1)]
+    df = spark.createDataFrame(rows, "cohort int, time_to_event int, outcome_var int")
+    got = {r.cohort: r for r in sv.incidence_rates(df, reference=2).collect()}
+    kept = [r for r in rows if r[1] is not None and r[1] >= 0]
+    for c in (1, 2):
+        mine = [r for r in kept if r[0] == c]
+        d = sum(r[2] for r in mine)
+        py = sum(r[1] for r in mine) / 365.25
+        assert got[c].n == len(mine) and got[c].events == d
+        assert math.isclose(got[c].person_years, py, rel_tol=1e-12)
+        assert math.isclose(got[c].rate, 1000 * d / py, rel_tol=1e-12)
+        # the exact limits solve the Poisson tail equations, summed term by term
+        lo, hi = got[c].lower * py / 1000, got[c].upper * py / 1000
+
+        def cdf(k, mu):
+            return sum(math.exp(-mu) * mu ** i / math.factorial(i) for i in range(k + 1))
+
+        assert math.isclose(cdf(d, hi), 0.025, abs_tol=1e-9)
+        assert d == 0 or math.isclose(1 - cdf(d - 1, lo), 0.025, abs_tol=1e-9)
+    r1, r2 = got[1], got[2]
+    assert math.isclose(r1.rate_ratio, r1.rate / r2.rate, rel_tol=1e-12) and r2.rate_ratio == 1.0
+    half = 1.959964 * math.sqrt(1 / r1.events + 1 / r2.events)
+    assert math.isclose(r1.ratio_lower, r1.rate_ratio * math.exp(-half), rel_tol=1e-12)
+    assert dist.poisson_limits(0)[0] == 0.0
