@@ -286,3 +286,51 @@ def incidence_rates(
                 r_lo, r_hi = ratio * math.exp(-half), ratio * math.exp(half)
         rows.append((g, n, d, py, rate, lower, upper, ratio, r_lo, r_hi))
     return small_frame(df.sparkSession, rows, RATE_SCHEMA)
+
+
+def cumulative_incidence(
+    df: DataFrame,
+    time_col: str = "time_to_event",
+    status_col: str = "status",
+    group_col: str = "cohort",
+    min_time: int | None = 0,
+) -> DataFrame:
+    """Aalen-Johansen cumulative incidence of an event and of a competing event.
+
+    ``status`` is 1 for the event, 2 for the competing event and anything else
+    for censoring.  Per group and distinct time: at risk, both event counts,
+    all-cause survival S(t) (a running product of 1 - (d1 + d2) / n) and the
+    cumulative incidences CIF_k(t) = sum over s <= t of S(s-) d_k(s) / n(s), so
+    S + CIF_1 + CIF_2 = 1 at every time.  Rows are first reduced to one row per
+    (group, time); the windows run over those, partitioned by group.  Like
+    the other curves, every time enters the estimate and ``min_time`` only
+    limits the rows shown.
+    """
+    st = F.col(status_col)
+    per_time = (
+        df.select(F.col(group_col).alias(group_col), F.col(time_col).cast("int").alias("time"), st.alias("_s"))
+        .filter(F.col("time").isNotNull())
+        .groupBy(group_col, "time")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.when(F.col("_s") == 1, 1).otherwise(0)).cast("long").alias("n_event"),
+            F.sum(F.when(F.col("_s") == 2, 1).otherwise(0)).cast("long").alias("n_competing"),
+        )
+    )
+    order = Window.partitionBy(group_col).orderBy("time")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = Window.partitionBy(group_col).orderBy(F.col("time").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    n, d1, d2 = F.col("n_risk"), F.col("n_event"), F.col("n_competing")
+    out = (
+        per_time.withColumn("n_risk", F.sum("_n").over(at_risk).cast("long"))
+        .withColumn("surv", F.product(1 - (d1 + d2) / n).over(upto))
+        .withColumn("_before", F.coalesce(F.lag("surv").over(order), F.lit(1.0)))
+        .withColumn("cif_event", F.sum(F.col("_before") * d1 / n).over(upto))
+        .withColumn("cif_competing", F.sum(F.col("_before") * d2 / n).over(upto))
+    )
+    out = out.select(group_col, "time", "n_risk", "n_event", "n_competing", "surv", "cif_event", "cif_competing")
+    if min_time is not None:
+        out = out.filter(F.col("time") >= min_time)
+    return out

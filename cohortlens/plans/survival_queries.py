@@ -62,3 +62,16 @@ def km_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respiratory deaths per 1,000 person-years of follow-up per cohort, exact limits and rate ratio to controls."""
     return sv.incidence_rates(_frame(spark, data_dir), reference=2)
+
+
+def cumulative_incidence_competing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative incidence of respiratory death per cohort with other deaths as a competing event.
+
+    Uses the follow-up in which a death from another cause ends follow-up;
+    such a death is the competing event.
+    """
+    study = CohortStudy.from_dir(spark, data_dir)
+    frame = study.survival_frame(censor_at_other_death=True)
+    competing = (F.col("dead") == 1) & (F.col("outcome_var") != 1) & (F.col("end") == F.col("death_date"))
+    status = F.when(F.col("outcome_var") == 1, 1).when(competing, 2).otherwise(0)
+    return sv.cumulative_incidence(frame.withColumn("status", status))

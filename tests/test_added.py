@@ -63,3 +63,25 @@ def test_incidence_rates_brute_force(spark):
     half = 1.959964 * math.sqrt(1 / r1.events + 1 / r2.events)
     assert math.isclose(r1.ratio_lower, r1.rate_ratio * math.exp(-half), rel_tol=1e-12)
     assert dist.poisson_limits(0)[0] == 0.0
+
+
+def test_cumulative_incidence_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows = [(int(c), int(t), int(s)) for c, t, s in zip(rng.integers(1, 3, 160), rng.integers(-3, 40, 160), rng.choice([0, 0, 1, 2], 160))]
+    rows += [(1, None, 1)]
+    df = spark.createDataFrame(rows, "cohort int, time_to_event int, status int")
+    got = {(r.cohort, r.time): r for r in sv.cumulative_incidence(df, min_time=None).collect()}
+    for c in (1, 2):
+        mine = [r for r in rows if r[0] == c and r[1] is not None]
+        surv, cif1, cif2 = 1.0, 0.0, 0.0
+        for t in sorted({r[1] for r in mine}):
+            n = sum(1 for r in mine if r[1] >= t)
+            d1 = sum(1 for r in mine if r[1] == t and r[2] == 1)
+            d2 = sum(1 for r in mine if r[1] == t and r[2] == 2)
+            cif1 += surv * d1 / n
+            cif2 += surv * d2 / n
+            surv *= 1 - (d1 + d2) / n
+            g = got[(c, t)]
+            assert (g.n_risk, g.n_event, g.n_competing) == (n, d1, d2)
+            assert math.isclose(g.cif_event, cif1, abs_tol=1e-12) and math.isclose(g.cif_competing, cif2, abs_tol=1e-12)
+            assert math.isclose(g.surv + g.cif_event + g.cif_competing, 1.0, abs_tol=1e-12)
