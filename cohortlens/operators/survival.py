@@ -118,38 +118,40 @@ def logrank(
 ) -> DataFrame:
     """Two-group log-rank test: per group n, observed, expected; chi-square and p.
 
-    Per-time totals come from one aggregation; the variance and expected
-    counts are sums over distinct times, finished by a single global
-    aggregate.  The chi-square tail is evaluated on the driver from the
-    resulting scalar.
+    One aggregation gives, per distinct time, the rows and events of both
+    groups together and of the first group; running sums over those (a few
+    thousand distinct times at most) give the risk sets, and one global
+    aggregate finishes the expected count, the variance and the group totals,
+    so the input is read once.  The chi-square tail is evaluated on the driver
+    from the resulting scalars.
     """
     base = df.select(
         F.col(group_col).alias("g"), F.col(time_col).alias("t"), F.col(event_col).alias("e")
-    ).filter(F.col("t").isNotNull())
+    ).filter(F.col("t").isNotNull() & F.col("g").isin(first_group, second_group))
+    first, event = F.col("g") == first_group, F.col("e") == 1
     per = base.groupBy("t").agg(
         F.count(F.lit(1)).alias("n_t"),
-        F.sum(F.when(F.col("g") == first_group, 1).otherwise(0)).alias("n1_t"),
-        F.sum(F.when(F.col("e") == 1, 1).otherwise(0)).alias("d_t"),
+        F.sum(F.when(first, 1).otherwise(0)).alias("n1_t"),
+        F.sum(F.when(event, 1).otherwise(0)).alias("d_t"),
+        F.sum(F.when(first & event, 1).otherwise(0)).alias("d1_t"),
     )
     w = Window.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     risk = per.select(
-        "t", "d_t",
+        "t", "d_t", "n_t", "n1_t", "d1_t",
         F.sum("n_t").over(w).alias("n"),
         F.sum("n1_t").over(w).alias("n1"),
     )
     n, n1, d = F.col("n").cast("double"), F.col("n1").cast("double"), F.col("d_t").cast("double")
-    totals = risk.agg(
+    tot = risk.agg(
         F.sum(d * n1 / n).alias("exp1"),
         F.sum(F.when(n > 1, d * (n1 / n) * (1 - n1 / n) * (n - d) / (n - 1)).otherwise(0.0)).alias("v"),
-    )
-    groups = base.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("e") == 1, 1).otherwise(0)).cast("long").alias("observed"),
-    )
-    tot = totals.first()
-    obs = {r.g: (r.n, r.observed) for r in groups.collect()}
-    n1_, o1 = obs.get(first_group, (0, 0))
-    n2_, o2 = obs.get(second_group, (0, 0))
+        F.sum("n_t").cast("long").alias("n_all"),
+        F.sum("n1_t").cast("long").alias("n_first"),
+        F.sum("d_t").cast("long").alias("d_all"),
+        F.sum("d1_t").cast("long").alias("d_first"),
+    ).first()
+    n1_, o1 = int(tot.n_first or 0), int(tot.d_first or 0)
+    n2_, o2 = int(tot.n_all or 0) - n1_, int(tot.d_all or 0) - o1
     exp1 = float(tot.exp1 or 0.0)
     v = float(tot.v or 0.0)
     exp2 = (o1 + o2) - exp1
