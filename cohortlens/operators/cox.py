@@ -25,9 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
+from cohortlens.operators.partials import sum_over_partitions
 from cohortlens.session import materialize, small_frame
 
 MAX_PARTITIONS = 64
+# per Newton step, partitions send their arrays straight to the Spark driver
+# while the total stays below this; beyond it, bins are summed on the executors
+DRIVER_SUM_BYTES = 64 << 20
 
 
 class ConstantTermError(ValueError):
@@ -174,15 +178,27 @@ class CoxFit:
 def _sums(data: CoxData, models: list[tuple[list[int], np.ndarray]]):
     """Per model, the (event bins x sums) array of one Newton step.
 
-    Each partition accumulates its bins with numpy and emits one row per
-    (model, non-empty bin); the rows are summed by (model, bin) in a Spark
-    aggregation, so the driver receives one row per model and event bin
-    however many partitions there are.
+    Each partition accumulates its bins with numpy.  While partitions x
+    arrays stay below ``DRIVER_SUM_BYTES`` the per-partition arrays are added
+    on the Spark driver (one pass, no shuffle).  Beyond that each partition
+    emits one row per (model, non-empty bin) and the rows are summed by
+    (model, bin) in a Spark aggregation, so the driver receives one row per
+    model and event bin however many partitions there are.
     """
     nb = len(data.event_times)
     sizes = [_layout(len(idx))[0] for idx, _ in models]
     if not models or nb == 0:
         return [np.zeros((nb, size)) for size in sizes]
+    volume = data.patterns.rdd.getNumPartitions() * nb * sum(sizes) * 8
+    if volume <= DRIVER_SUM_BYTES:
+        vec = sum_over_partitions(
+            data.patterns, _bin_sums(models, data.terms, data.means, data.event_times), nb * sum(sizes)
+        )
+        out, pos = [], 0
+        for size in sizes:
+            out.append(vec[pos:pos + nb * size].reshape(nb, size))
+            pos += nb * size
+        return out
     width = max(sizes)
     cols = [f"s{i}" for i in range(width)]
     fn = _bin_sums(models, data.terms, data.means, data.event_times)
