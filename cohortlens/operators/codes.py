@@ -21,13 +21,11 @@ deduplication (and no shuffle) is needed afterwards.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.session import broadcast_row_limit, small_frame
+from cohortlens.session import broadcast_row_limit, small_frame, sql_literal
 
 EXACT = "exact"
 PREFIX = "prefix"
@@ -128,17 +126,32 @@ class CodeLookup:
         return sorted(r.k for r in rows)
 
 
-def lookup_keys(code: Column, lengths: list[int]) -> Column:
-    """Array of (match, key) structs under which a record code is looked up."""
-    parts = [F.struct(F.lit(EXACT).alias("match"), code.alias("key"))]
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def lookup_keys_sql(code_col: str, lengths: list[int], source: str | None = None) -> str:
+    """SQL for the array of (match, key) structs under which a record code is looked up.
+
+    The whole code is looked up as an ``exact`` key and, for every prefix
+    length ``k`` in use, its first ``k`` characters as a ``prefix`` key (codes
+    shorter than ``k`` have no such key).  With ``source`` each struct also
+    carries that source.  Written as one SQL expression so that building it is
+    a single call into Spark however many lengths there are.
+    """
+    c = _quoted(code_col)
+    tag = f"'source', {sql_literal(source)}, " if source is not None else ""
+    parts = [f"named_struct({tag}'match', '{EXACT}', 'key', {c})"]
     for k in lengths:
         parts.append(
-            F.when(
-                F.length(code) >= k,
-                F.struct(F.lit(PREFIX).alias("match"), F.substring(code, 1, k).alias("key")),
-            )
+            f"IF(length({c}) >= {int(k)}, named_struct({tag}'match', '{PREFIX}', 'key', substring({c}, 1, {int(k)})), NULL)"
         )
-    return F.filter(F.array(*parts), lambda s: s.isNotNull() & s["key"].isNotNull())
+    return f"filter(array({', '.join(parts)}), s -> s IS NOT NULL AND s.key IS NOT NULL)"
+
+
+def lookup_keys(code_col: str, lengths: list[int]) -> Column:
+    """Array of (match, key) structs under which a record code is looked up."""
+    return F.expr(lookup_keys_sql(code_col, lengths))
 
 
 def _hint(lookup: CodeLookup, df: DataFrame) -> DataFrame:
@@ -161,7 +174,7 @@ def match_codes(
     cl = lookup.frame([source], concepts).select(
         F.col("match").alias("_m"), F.col("code").alias("_k"), "concept"
     )
-    keyed = records.withColumn("_key", F.explode(lookup_keys(F.col(code_col), lengths)))
+    keyed = records.withColumn("_key", F.explode(lookup_keys(code_col, lengths)))
     joined = keyed.join(
         _hint(lookup, cl),
         (F.col("_key.match") == F.col("_m")) & (F.col("_key.key") == F.col("_k")),
@@ -170,13 +183,6 @@ def match_codes(
     return joined.drop("_key", "_m", "_k")
 
 
-def _tag_source(keys: Column, source: str) -> Column:
-    return F.transform(
-        keys,
-        lambda s: F.struct(F.lit(source).alias("source"), s["match"].alias("match"), s["key"].alias("key")),
-    )
-
-
 def rows_matching_any_column(
     records: DataFrame,
     column_sources: dict[str, str],
@@ -192,10 +198,10 @@ def rows_matching_any_column(
     """
     sources = sorted(set(column_sources.values()))
     per_column = [
-        _tag_source(lookup_keys(F.col(col), lookup.prefix_lengths([src], [concept])), src)
+        lookup_keys_sql(col, lookup.prefix_lengths([src], [concept]), src)
         for col, src in column_sources.items()
     ]
-    keys = reduce(lambda a, b: F.concat(a, b), per_column)
+    keys = F.expr(f"concat({', '.join(per_column)})")
     cl = lookup.frame(sources, [concept]).select(
         F.col("source").alias("_s"), F.col("match").alias("_m"), F.col("code").alias("_k")
     )

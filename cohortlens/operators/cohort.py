@@ -75,18 +75,19 @@ def one_row_per_person(demog: DataFrame, id_col: str = "alf_pe") -> DataFrame:
     over a long: a hash aggregate with map-side combining, no sort and no
     window, whatever the number of rows per person.
     """
-    day = F.unix_date(F.col("wob")).cast("long")
-    day_part = F.when(day.isNull(), F.lit(_NO_DAY)).otherwise(day + _DAY_OFFSET)
-    code = F.col("gndr_cd").cast("long")
-    code_part = F.when(code.isNull(), F.lit(_NO_CODE)).otherwise(code + _CODE_OFFSET)
-    key = F.shiftleft(day_part.cast("long"), _CODE_BITS) + code_part.cast("long")
-    first = demog.groupBy(id_col).agg(F.min(key).alias("_k"))
-    d = F.shiftright(F.col("_k"), _CODE_BITS)
-    c = F.col("_k").bitwiseAND(F.lit((1 << _CODE_BITS) - 1))
-    wob = F.when(d == _NO_DAY, F.lit(None).cast("date")).otherwise(
-        F.date_from_unix_date((d - _DAY_OFFSET).cast("int"))
+    key = (
+        f"shiftleft(CASE WHEN wob IS NULL THEN {_NO_DAY} ELSE CAST(unix_date(wob) AS BIGINT) + {_DAY_OFFSET} END, "
+        f"{_CODE_BITS}) + CASE WHEN gndr_cd IS NULL THEN {_NO_CODE} ELSE CAST(gndr_cd AS BIGINT) + {_CODE_OFFSET} END"
+    )
+    first = demog.groupBy(id_col).agg(F.min(F.expr(key)).alias("_k"))
+    wob = F.expr(
+        f"CASE WHEN shiftright(_k, {_CODE_BITS}) = {_NO_DAY} THEN CAST(NULL AS DATE) "
+        f"ELSE date_from_unix_date(CAST(shiftright(_k, {_CODE_BITS}) - {_DAY_OFFSET} AS INT)) END"
+    )
+    gndr = F.expr(
+        f"CASE WHEN (_k & {(1 << _CODE_BITS) - 1}) = {_NO_CODE} THEN CAST(NULL AS INT) "
+        f"ELSE CAST((_k & {(1 << _CODE_BITS) - 1}) - {_CODE_OFFSET} AS INT) END"
     )
-    gndr = F.when(c == _NO_CODE, F.lit(None).cast("int")).otherwise((c - _CODE_OFFSET).cast("int"))
     return first.select(id_col, wob.alias("wob"), gender_binary(gndr).alias("gender"))
 
 

@@ -99,7 +99,7 @@ def _plain(v):
     return v
 
 
-def _sql_literal(v) -> str:
+def sql_literal(v) -> str:
     """A Spark SQL literal for a plain Python value (the column type is cast separately)."""
     import datetime as _dt
     import math
@@ -137,7 +137,7 @@ def small_frame(spark: SparkSession, rows: list[tuple], schema: str):
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
     types = [f.dataType.simpleString() for f in st.fields]
     values = ", ".join(
-        "(" + ", ".join(f"CAST({_sql_literal(v)} AS {t})" for v, t in zip(r, types)) + ")" for r in rows
+        "(" + ", ".join(f"CAST({sql_literal(v)} AS {t})" for v, t in zip(r, types)) + ")" for r in rows
     )
     names = ", ".join(f"c{i}" for i in range(len(types)))
     cols = ", ".join(f"c{i} AS `{f.name}`" for i, f in enumerate(st.fields))
