@@ -94,7 +94,7 @@ class CodeLookup:
         raw = codes.select("concept", "source", "match", "code")
         rows = raw.limit(limit + 1).collect()
         self.is_local = len(rows) <= limit
-        self._frame = effective_code_list(codes)
+        self._frame = None if self.is_local else effective_code_list(codes)
         self._rows = _effective_rows([tuple(r) for r in rows]) if self.is_local else None
 
     def frame(self, sources: list[str] | None = None, concepts: list[str] | None = None) -> DataFrame:
