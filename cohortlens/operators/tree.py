@@ -123,7 +123,11 @@ def grow_with_holdout(
     trees: dict[object, dict[int, Node]] = {}
     moments: dict[tuple, tuple] = {}
     root_sse: dict[object, float] = {}
-    for depth in range(max_depth + 1):
+    pats, large = _finish_small_roots(
+        pats, y, features, gcols, single, cp, _LocalRule(features, min_split, min_bucket, max_depth, 0),
+        local_rows, trees, moments, root_sse,
+    )
+    for depth in range(max_depth + 1 if large else 0):
         picked = _best_splits(pats, y, features, gcols, min_bucket).collect()
         best_by = {(_group_key(r, gcols, single), r["_node"]): r for r in picked if r["ok"]}
         splits, local = [], []
@@ -193,6 +197,52 @@ def grow_with_holdout(
     return trees, moments
 
 
+def _finish_small_roots(pats, y, features, gcols, single, cp, rule, local_rows, trees, moments, root_sse):
+    """Grow in memory every tree whose root holds at most ``local_rows`` patterns.
+
+    One small aggregation gives each group's root totals and pattern count;
+    small trees go straight to the in-memory build, so the windowed split
+    search runs only for groups too large for one task.  Returns the patterns
+    of the remaining groups and how many groups remain.
+    """
+    yv = F.col(y).cast("double")
+    roots = (
+        pats.filter(~F.col("_held"))
+        .groupBy(*gcols)
+        .agg(
+            F.count(F.lit(1)).alias("patterns"),
+            F.sum("_n").alias("n"),
+            F.sum(F.col("_n") * yv).alias("s"),
+            F.sum(F.col("_n") * yv * yv).alias("s2"),
+        )
+        .collect()
+    )
+    local = []
+    for r in roots:
+        g = _group_key(r, gcols, single)
+        n, s_, s2 = float(r["n"]), float(r["s"]), float(r["s2"])
+        root_sse[g] = max(s2 - s_ * s_ / n, 0.0) if n > 0 else 0.0
+        if r["patterns"] <= local_rows:
+            cp_g = cp[g] if isinstance(cp, dict) else cp
+            local.append((*[r[c] for c in gcols], 1, cp_g * root_sse[g]))
+    if not local:
+        return pats, len(roots)
+    group_ddl = ", ".join(f"{c} {_ddl(pats, c)}" for c in gcols)
+    table = small_frame(pats.sparkSession, local, group_ddl + ", _node bigint, _min_gain double")
+    for r in _finish_locally(pats, table, gcols, y, rule):
+        g = _group_key(r, gcols, single)
+        f = r["f"]
+        trees.setdefault(g, {})[int(r["node"])] = Node(
+            g, int(r["node"]), r["n"], r["s"], r["sse"], None if f is None else features[f], r["thr"],
+        )
+        if r["h0"] > 0:
+            moments[(g, int(r["node"]))] = tuple(r[f"h{p}"] for p in range(5))
+    done = table.select(*gcols)
+    rest = pats.join(F.broadcast(done), gcols, "left_anti")
+    large = len(roots) - len(local)
+    return (materialize(rest) if large else rest), large
+
+
 def _drop_local(pats: DataFrame, table: DataFrame, gcols: list[str]) -> DataFrame:
     """Rows of ``pats`` outside the nodes finished in memory."""
     local = table.filter(F.col("_local")).select(*gcols, "_node")
