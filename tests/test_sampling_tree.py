@@ -133,3 +133,19 @@ def test_split_by_group_exact_sizes(spark):
     assert sorted(r.id for r in again.filter("train AND g = 1").collect()) == sorted(
         r.id for r in out.filter("train AND g = 1").collect()
     )
+
+
+def test_tree_mixed_in_memory_and_level_wise_groups(spark):
+    # group 1 gets more distinct patterns than the limit, group 2 fewer
+    rows = [r for r in _tree_rows(400) if r[0] == 1] + [r for r in _tree_rows(120) if r[0] == 2]
+    df = spark.createDataFrame(rows, "g int, fold int, y int, age int, f int")
+    counts = {r.g: r.c for r in df.groupBy("g").agg(F.countDistinct("y", "age", "f").alias("c")).collect()}
+    limit = (counts[1] + counts[2]) // 2
+    assert counts[2] <= limit < counts[1]
+    kwargs = dict(cp=0.001, min_split=10, min_bucket=3)
+    mixed = tr.grow(df, "y", ["age", "f"], "g", local_rows=limit, **kwargs)
+    level_wise = tr.grow(df, "y", ["age", "f"], "g", local_rows=0, **kwargs)
+    for g in (1, 2):
+        a, b = mixed[g], level_wise[g]
+        assert set(a) == set(b)
+        assert all((a[k].variable, a[k].threshold, a[k].n) == (b[k].variable, b[k].threshold, b[k].n) for k in a)
