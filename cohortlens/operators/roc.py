@@ -18,17 +18,20 @@ def roc_curve(df: DataFrame, score_col: str, label_col: str, group_col: str) ->
     """(curve, group, score, tpr, fpr): shares of positives / negatives with score >= each value.
 
     One row per distinct score, a start row (score NULL, 0, 0) per group, and
-    'chance' rows (0, 0) and (1, 1).
+    'chance' rows (0, 0) and (1, 1).  tpr (fpr) is NULL in a group without
+    positives (negatives).
     """
     c = score_counts(df, score_col, label_col, group_col)
     w_all = Window.partitionBy(group_col)
     w_run = Window.partitionBy(group_col).orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    # a group without positives (or negatives) has no defined rate: NULL
+    pos_all, neg_all = F.sum("pos").over(w_all), F.sum("neg").over(w_all)
     pts = c.select(
         F.lit("roc").alias("curve"), group_col, "score",
-        (F.sum("pos").over(w_run) / F.sum("pos").over(w_all)).alias("tpr"),
-        (F.sum("neg").over(w_run) / F.sum("neg").over(w_all)).alias("fpr"),
+        F.when(pos_all > 0, F.sum("pos").over(w_run) / pos_all).alias("tpr"),
+        F.when(neg_all > 0, F.sum("neg").over(w_run) / neg_all).alias("fpr"),
     )
     starts = c.select(group_col).distinct().select(
         F.lit("roc").alias("curve"), group_col, F.lit(None).cast("double").alias("score"),

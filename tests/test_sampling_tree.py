@@ -149,3 +149,12 @@ def test_tree_mixed_in_memory_and_level_wise_groups(spark):
         a, b = mixed[g], level_wise[g]
         assert set(a) == set(b)
         assert all((a[k].variable, a[k].threshold, a[k].n) == (b[k].variable, b[k].threshold, b[k].n) for k in a)
+
+
+def test_roc_group_without_positives(spark):
+    from cohortlens.operators.roc import roc_curve
+
+    df = spark.createDataFrame([(1, 0.2, 0), (1, 0.7, 0), (2, 0.4, 1), (2, 0.9, 0)], "g int, s double, y int")
+    pts = {(r.g, r.score): (r.tpr, r.fpr) for r in roc_curve(df, "s", "y", "g").filter("curve = 'roc'").collect()}
+    assert pts[(1, 0.7)] == (None, 0.5) and pts[(1, 0.2)] == (None, 1.0)
+    assert pts[(2, 0.9)] == (0.0, 1.0) and pts[(2, 0.4)] == (1.0, 1.0)
