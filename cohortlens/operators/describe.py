@@ -86,7 +86,10 @@ def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     structs = []
     for a in columns:
         for b in columns:
-            r = F.corr(F.col(a).cast("double"), F.col(b).cast("double"))
+            x, y = F.col(a).cast("double"), F.col(b).cast("double")
+            # both restricted to rows where the other is present too
+            xm, ym = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+            r = F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym))
             structs.append(
                 F.struct(
                     F.lit(a).alias("var1"), F.lit(b).alias("var2"),
