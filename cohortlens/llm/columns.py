@@ -26,6 +26,14 @@ def carried(df: DataFrame, *made: str) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A name for a passing column that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(named(column), F.lit(""))
 

@@ -201,9 +201,7 @@ def benchmark_leaks(
         return leaks(named(text))
 
     found = [searched(block) for block in _blocks(benchmark, item, item_text, least_run)]
-    rows = df.select(*[named(c) for c in carried(df, "leaks")], *[f.alias(f"_leaks{i}") for i, f in enumerate(found)])
-    blocks = [f"_leaks{i}" for i in range(len(found))]
-    return rows.withColumn("leaks", F.concat(*blocks)).drop(*blocks)
+    return df.select(*[named(c) for c in carried(df, "leaks")], F.concat(*found).alias("leaks"))
 
 
 def remove_contaminated(df: DataFrame, benchmark: DataFrame, text: str = "text", **how: object) -> DataFrame:

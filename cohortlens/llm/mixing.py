@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import named, text_or_empty, word_count
+from cohortlens.llm.columns import named, text_or_empty, unused, word_count
 from cohortlens.session import materialize
 
 #: Rows of one length that are ranked together, on average at most.
@@ -72,7 +72,7 @@ def fill_exactly(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.nda
 
 
 def choose_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length fill the budget, evenly over the lengths."""
+    """How many documents of each length fill the budget, evenly over the lengths, which must ascend."""
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
@@ -84,7 +84,9 @@ def choose_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.nd
     most_lost = np.array(sorted(range(len(lengths)), key=lambda i: (-shares[i][1], -lengths[i])), np.int64)
     more = most_lost[np.cumsum(lengths[most_lost]) <= left - int(lengths.max())]
     taken[more] += 1
-    left -= int(lengths[more].sum())
+    # The shortest documents go back, to give the knapsack a choice.
+    taken[np.cumsum(taken * lengths) <= 4 * lengths.max()] = 0
+    left = budget - int((taken * lengths).sum())
     return taken + fill_exactly(lengths, counts - taken, left)
 
 
@@ -145,8 +147,9 @@ def mix_sources(
 def take_mix(df: DataFrame, key: str = "doc_id", **how: object) -> DataFrame:
     """The mixed corpus: every row of ``df`` as often as ``mix_sources`` says.  Rows that repeat a key share its copies."""
     copies = mix_sources(df, key=key, **how).filter("copies > 0")
-    copies = copies.groupBy(named(key).alias("_key")).agg(F.max("copies").cast("int").alias("_copies"))
+    taken, repeats = unused(df, "taken_key"), unused(df, "repeats")
+    copies = copies.groupBy(named(key).alias(taken)).agg(F.max("copies").cast("int").alias(repeats))
     return (
-        df.join(copies, named(key).eqNullSafe(F.col("_key")))
-        .select(*[named(c) for c in df.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+        df.join(copies, named(key).eqNullSafe(F.col(taken)))
+        .withColumn(repeats, F.explode(F.sequence(F.lit(1), repeats))).drop(taken, repeats)
     )

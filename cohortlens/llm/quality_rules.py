@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import WHITE_SPACE, carried, named, text_or_empty, using, words_of
+from cohortlens.llm.columns import WHITE_SPACE, carried, named, text_or_empty, unused, using, words_of
 from cohortlens.session import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -69,7 +69,7 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     A null text has none of anything.
     """
     rows = df.select(*[named(c) for c in carried(df, *STATISTICS, "n_lines")])
-    body = text_or_empty(text)
+    body, of_words, of_lines = text_or_empty(text), unused(rows, "of_words"), unused(rows, "of_lines")
     lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     word_facts = lambda w: F.struct(
         F.when(F.get(w, F.lit(0)) == "", 0).otherwise(F.size(w)).cast("long").alias("n_words"),
@@ -82,11 +82,11 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     return (
         rows.select(
             "*",
-            using(words_of(body), word_facts).alias("_words"),
-            using(lines, line_facts).alias("_lines"),
+            using(words_of(body), word_facts).alias(of_words),
+            using(lines, line_facts).alias(of_lines),
             F.regexp_count(body, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         )
-        .select(*[named(c) for c in rows.columns], "_words.*", "n_symbols", "_lines.*")
+        .select(*[named(c) for c in rows.columns], f"{of_words}.*", "n_symbols", f"{of_lines}.*")
     )
 
 
@@ -128,11 +128,14 @@ def apply_quality_rules(
     # The statistics serve both the hosts' rates and the verdicts.
     stats = materialize(stats)
     failures = stats.select(named(host), *[F.expr(rule).alias(name) for name, rule in RULES.items()])
-    verdicts = host_verdicts(failures, host, list(RULES), most_failing).select(F.col("host").alias("_host"), "host_kept")
+    judged_host, host_kept = unused(stats, "judged_host"), unused(stats, "host_kept")
+    verdicts = host_verdicts(failures, host, list(RULES), most_failing).select(
+        F.col("host").alias(judged_host), F.col("host_kept").alias(host_kept)
+    )
     failed = F.expr(" OR ".join(f"({RULES[name]})" for name in must_pass))
     return (
-        stats.join(verdicts, named(host).eqNullSafe(F.col("_host")), "left")
+        stats.join(verdicts, named(host).eqNullSafe(F.col(judged_host)), "left")
         .withColumn("failed", failed)
-        .withColumn("kept", ~F.col("failed") & F.col("host_kept"))
-        .drop("_host", "host_kept")
+        .withColumn("kept", ~F.col("failed") & F.col(host_kept))
+        .drop(judged_host, host_kept)
     )

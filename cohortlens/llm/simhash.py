@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import named
+from cohortlens.llm.columns import named, unused
 from cohortlens.llm.graph import connected_components
 from cohortlens.session import materialize
 
@@ -197,5 +197,6 @@ def keep_one_of_each(df: DataFrame, text: str = "text", key: str = "doc_id", **h
     Takes the settings of ``near_duplicates``.  Rows that repeat a key are one document and share its fate.
     """
     kept = near_duplicates(df, text, key, **how).filter(named(key).eqNullSafe(F.col("component")))
-    kept = kept.select(named(key).alias("_kept")).distinct()
-    return df.join(kept, named(key).eqNullSafe(F.col("_kept")), "left_semi")
+    kept_key = unused(df, "kept_key")
+    kept = kept.select(named(key).alias(kept_key)).distinct()
+    return df.join(kept, named(key).eqNullSafe(F.col(kept_key)), "left_semi")
