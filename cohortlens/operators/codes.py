@@ -21,6 +21,9 @@ deduplication (and no shuffle) is needed afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +32,8 @@ from cohortlens.session import broadcast_row_limit, small_frame, sql_literal
 
 EXACT = "exact"
 PREFIX = "prefix"
+# most codes that a scan's filter names; more are shortened to common beginnings
+MAX_FILTER_CODES = 200
 _CODE_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType(), True) for n in ("concept", "source", "match", "code")]
 )
@@ -112,6 +117,14 @@ class CodeLookup:
             df = df.filter(F.col("concept").isin(list(concepts)))
         return df
 
+    def entries(self, sources: list[str], concepts: list[str] | None = None) -> list[tuple[str, str]] | None:
+        """(match, code) of these sources and concepts, or None when the list is not held locally."""
+        if not self.is_local:
+            return None
+        return [
+            (r[2], r[3]) for r in self._rows if r[1] in sources and (concepts is None or r[0] in concepts)
+        ]
+
     def prefix_lengths(self, sources: list[str], concepts: list[str] | None = None) -> list[int]:
         """Distinct lengths of the prefix codes of these sources (a handful of ints)."""
         if self.is_local:
@@ -154,6 +167,27 @@ def lookup_keys(code_col: str, lengths: list[int]) -> Column:
     return F.expr(lookup_keys_sql(code_col, lengths))
 
 
+def may_match(code_col: str, entries: list[tuple[str, str]]) -> Column | None:
+    """A filter that every matching record passes and that a Parquet scan can push down.
+
+    ``entries`` are (match, code) pairs.  Of many codes only their first
+    characters are tested, so that the filter stays short; the exact match
+    follows in the join.  None if nothing can be ruled out.
+    """
+    starts = {code for match, code in entries if match == PREFIX and code is not None}
+    exact = {code for match, code in entries if match == EXACT and code is not None}
+    while len(starts) + len(exact) > MAX_FILTER_CODES:
+        width = max(map(len, starts | exact)) - 1
+        starts, exact = {code[:width] for code in starts | exact}, set()
+    if "" in starts:
+        return None
+    column = F.col(code_col)
+    tests = [column.startswith(p) for p in sorted(starts) if not any(p[:k] in starts for k in range(1, len(p)))]
+    if exact or not tests:
+        tests.append(column.isin(*sorted(exact)) if exact else F.lit(False))
+    return reduce(or_, tests)
+
+
 def _hint(lookup: CodeLookup, df: DataFrame) -> DataFrame:
     return F.broadcast(df) if lookup.is_local else df
 
@@ -174,6 +208,10 @@ def match_codes(
     cl = lookup.frame([source], concepts).select(
         F.col("match").alias("_m"), F.col("code").alias("_k"), "concept"
     )
+    known = lookup.entries([source], concepts)
+    possible = may_match(code_col, known) if known is not None else None
+    if possible is not None:
+        records = records.filter(possible)
     keyed = records.withColumn("_key", F.explode(lookup_keys(code_col, lengths)))
     joined = keyed.join(
         _hint(lookup, cl),
@@ -205,6 +243,10 @@ def rows_matching_any_column(
     cl = lookup.frame(sources, [concept]).select(
         F.col("source").alias("_s"), F.col("match").alias("_m"), F.col("code").alias("_k")
     )
+    if lookup.is_local:
+        possible = [may_match(col, lookup.entries([src], [concept])) for col, src in column_sources.items()]
+        if all(p is not None for p in possible):
+            records = records.filter(reduce(or_, possible))
     keyed = records.withColumn("_key", F.explode(keys))
     joined = keyed.join(
         _hint(lookup, cl),

@@ -1,8 +1,7 @@
 """Cox proportional-hazards regression with Efron ties, on Spark partial sums.
 
 The analysis frame is compressed to distinct (time, event, covariates)
-patterns with counts and checkpointed, coalesced to a bounded number of
-partitions.  Each Newton step is one pass: every partition bins its patterns
+patterns with counts and checkpointed.  Each Newton step is one pass: every partition bins its patterns
 by the distinct event time that opens their risk interval and returns, per
 bin, the sums of w = exp(x'b), w*x and w*x*x' over all rows and over event
 rows, plus the event count and the event sums of x and x'b.  The per-partition
@@ -18,6 +17,7 @@ passes.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,19 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
-from cohortlens.operators.partials import sum_over_partitions
 from cohortlens.session import materialize
 
-MAX_PARTITIONS = 64
-# per Newton step, partitions send their arrays straight to the Spark driver
-# while the total stays below this; beyond it, bins are summed on the executors
-DRIVER_SUM_BYTES = 64 << 20
-
 
 class ConstantTermError(ValueError):
     """A model term takes a single value over the rows used."""
 
 
+class NoEventsError(ValueError):
+    """None of the rows used has an event."""
+
+
 @dataclass
 class CoxData:
     """Compressed survival patterns and the distinct event times."""
@@ -59,7 +57,7 @@ def prepare(df: DataFrame, time_col: str, event_col: str, terms: list[str]) -> C
     ).filter(F.col("_t").isNotNull())
     used = used.na.fill(0, subset=["_e"])
     pats = used.groupBy("_t", "_e", *terms).agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    pats = materialize(pats.coalesce(MAX_PARTITIONS))
+    pats = materialize(pats)
     stats = pats.agg(
         F.sum("_n").alias("n"),
         F.sum(F.col("_n") * F.col("_e")).alias("d"),
@@ -72,6 +70,8 @@ def prepare(df: DataFrame, time_col: str, event_col: str, terms: list[str]) -> C
     times = np.array(
         sorted(r._t for r in pats.filter(F.col("_e") == 1).select("_t").distinct().collect()), dtype=float
     )
+    if not len(times):
+        raise NoEventsError("the Cox model cannot be fitted: no row used has an event")
     means = np.array([stats[f"m_{t}"] for t in terms], dtype=float)
     return CoxData(pats, list(terms), times, means, int(stats["n"] or 0), int(stats["d"] or 0))
 
@@ -178,27 +178,14 @@ class CoxFit:
 def _sums(data: CoxData, models: list[tuple[list[int], np.ndarray]]):
     """Per model, the (event bins x sums) array of one Newton step.
 
-    Each partition accumulates its bins with numpy.  While partitions x
-    arrays stay below ``DRIVER_SUM_BYTES`` the per-partition arrays are added
-    on the Spark driver (one pass, no shuffle).  Beyond that each partition
-    emits one row per (model, non-empty bin) and the rows are summed by
-    (model, bin) in a Spark aggregation, so the driver receives one row per
-    model and event bin however many partitions there are.
+    Each partition accumulates its bins with numpy and emits one row per
+    (model, non-empty bin); a Spark aggregation sums them, so the driver
+    receives one row per model and event bin however many partitions there are.
     """
     nb = len(data.event_times)
     sizes = [_layout(len(idx))[0] for idx, _ in models]
     if not models or nb == 0:
         return [np.zeros((nb, size)) for size in sizes]
-    volume = data.patterns.rdd.getNumPartitions() * nb * sum(sizes) * 8
-    if volume <= DRIVER_SUM_BYTES:
-        vec = sum_over_partitions(
-            data.patterns, _bin_sums(models, data.terms, data.means, data.event_times), nb * sum(sizes)
-        )
-        out, pos = [], 0
-        for size in sizes:
-            out.append(vec[pos:pos + nb * size].reshape(nb, size))
-            pos += nb * size
-        return out
     width = max(sizes)
     cols = [f"s{i}" for i in range(width)]
     fn = _bin_sums(models, data.terms, data.means, data.event_times)
@@ -277,6 +264,9 @@ def fit_many(data: CoxData, term_sets: list[list[str]], max_iter: int = 30, eps:
     fits = []
     for k, ts in enumerate(term_sets):
         ll, u, info, b = state[k]
+        if its[k] >= max_iter:
+            widest = ts[int(np.argmax(np.abs(b)))]
+            warnings.warn(f"Cox model did not converge in {max_iter} steps; {widest} drifts furthest", stacklevel=2)
         cov = np.linalg.inv(info) if len(ts) else np.zeros((0, 0))
         l0, u0, i0 = first[k]
         fits.append(CoxFit(list(ts), b, cov, ll, l0, u0, i0, its[k]))
@@ -357,7 +347,7 @@ def concordance(df: DataFrame, fit: CoxFit, time_col: str, event_col: str) -> fl
     nt = len(times)
     if nt == 0:
         return None
-    parts = materialize(cells.repartitionByRange(MAX_PARTITIONS, "lp"))
+    parts = materialize(cells.repartitionByRange("lp"))
 
     def hist(it):
         pid = None

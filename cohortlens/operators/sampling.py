@@ -1,9 +1,9 @@
 """Seeded exact-size sampling and exact-fraction train/test splits.
 
-Rows are ordered by a seeded 64-bit hash of a row identity.  The identity is
-taken after the input is checkpointed, so it is stable when a task is retried
-after an executor loss; equal rows (copies) get different identities and are
-drawn independently.
+Rows are ordered by a seeded 64-bit hash of a row identity: the row's values
+and, for equal rows, the number of the copy.  The draw therefore depends on
+the rows and the seed alone, not on how the input is partitioned or in which
+order it arrives, and copies are drawn independently.
 
 Choosing the first ``k`` rows of that order never sorts the whole frame into
 one task: the ``k``-th hash value is found by narrowing a histogram of the
@@ -24,10 +24,23 @@ from cohortlens.session import materialize
 _BITS = 16
 
 
+def with_row_identity(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and add ``_id``, a hash of the row's values and its copy number.
+
+    Equal rows are counted and written out again as numbered copies; rows that
+    are equal are interchangeable, so the result does not depend on their order.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    numbered = copies.select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    # hashing skips nulls, so each value is hashed with whether it is null
+    values = [x for c in columns for x in (c, c.isNull())]
+    return materialize(numbered.withColumn("_id", F.xxhash64("_copy", *values)).drop("_copy"))
+
+
 def with_hash_key(df: DataFrame, seed: int) -> DataFrame:
-    """Checkpoint ``df`` and add a unique ``_id`` and its seeded hash ``_key``."""
-    base = materialize(df).withColumn("_id", F.monotonically_increasing_id())
-    return base.withColumn("_key", F.xxhash64(F.lit(seed), F.col("_id")))
+    """Checkpoint ``df`` and add an ``_id`` taken from the row itself and its seeded hash ``_key``."""
+    return with_row_identity(df).withColumn("_key", F.xxhash64(F.lit(seed), F.col("_id")))
 
 
 def kth_key(keyed: DataFrame, k: int) -> tuple[int, int] | None:
@@ -134,8 +147,7 @@ def split_train_by_group(
     aggregates to at most 65,536 buckets per group).  With ``folds``, a
     ``fold`` column (0 .. folds-1) is added from a second seeded hash.
     """
-    base = materialize(df.filter(F.col(group_col).isin(list(seeds))))
-    base = base.withColumn("_id", F.monotonically_increasing_id())
+    base = with_row_identity(df.filter(F.col(group_col).isin(list(seeds))))
     seed = _by_group(group_col, seeds)
     keyed = base.withColumn("_key", F.xxhash64(seed, F.col("_id")))
     sizes = {r[0]: r[1] for r in keyed.groupBy(group_col).count().collect()}

@@ -175,7 +175,8 @@ def loess_curve(
     """Local-linear tricube smoother of a curve per group, evaluated on a regular grid.
 
     For each grid point the nearest ``span`` share of the group's points get
-    tricube weights and a weighted linear fit gives the smoothed value.  The
+    tricube weights and a weighted linear fit gives the smoothed value.  A group
+    with a single time gets that one value.  The
     points are one row per distinct time (a few thousand per group at most),
     so each group is smoothed in one pandas task after Spark has reduced the
     rows.
@@ -191,8 +192,8 @@ def loess_curve(
         n = len(x)
         if n == 0:
             return pd.DataFrame({group_col: [], x_col: [], "smooth": []})
-        grid = np.linspace(x.min(), x.max(), min(grid_points, max(n, 1)))
-        q = max(2, min(n, int(math.ceil(span * n))))
+        grid = np.linspace(x.min(), x.max(), grid_points) if x[0] < x[-1] else x[:1]
+        q = min(n, max(2, math.ceil(span * n)))
         out = []
         for x0 in grid:
             dx = np.abs(x - x0)

@@ -60,6 +60,8 @@ class StudyDesign:
     follow_up_start: str = "2019-01-01"
     follow_up_end: str = "2022-12-31"
     min_age: int = 5
+    #: "earliest" keeps one outcome and one death per person; None keeps a row for each pair of them
+    dedupe: str | None = None
 
 
 @dataclass
@@ -173,7 +175,7 @@ class CohortStudy:
         """Both cohorts with outcome and death rows attached and the period restriction applied."""
         d = self.design
         return outops.attach_outcomes(
-            self.eligible, self.resp_deaths, self.deaths, d.outcome_after, d.min_age
+            self.eligible, self.resp_deaths, self.deaths, d.outcome_after, d.min_age, d.dedupe
         )
 
     @cached_property

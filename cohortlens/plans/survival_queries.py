@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import survival as sv
-from cohortlens.plans.study import CohortStudy
+from cohortlens.plans.study import CohortStudy, StudyDesign
 
 COHORT_CURVES = {1: "curve_exposed", 2: "curve_control"}
 
@@ -59,19 +59,26 @@ def km_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.survival_at(km_by_day(spark, data_dir), LANDMARK_DAYS)
 
 
+def _one_row_each(spark: SparkSession, data_dir: str) -> CohortStudy:
+    """The study with each person's earliest outcome and death only."""
+    return CohortStudy.from_dir(spark, data_dir, StudyDesign(dedupe="earliest"))
+
+
 def incidence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Respiratory deaths per 1,000 person-years of follow-up per cohort, exact limits and rate ratio to controls."""
-    return sv.incidence_rates(_frame(spark, data_dir), reference=2)
+    """Respiratory deaths per 1,000 person-years of follow-up per cohort, exact limits and rate ratio to controls.
+
+    Counts people: of several death registrations the earliest counts.
+    """
+    return sv.incidence_rates(_one_row_each(spark, data_dir).survival_frame(), reference=2)
 
 
 def cumulative_incidence_competing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative incidence of respiratory death per cohort with other deaths as a competing event.
 
     Uses the follow-up in which a death from another cause ends follow-up;
-    such a death is the competing event.
+    such a death is the competing event.  Every person counts once.
     """
-    study = CohortStudy.from_dir(spark, data_dir)
-    frame = study.survival_frame(censor_at_other_death=True)
+    frame = _one_row_each(spark, data_dir).survival_frame(censor_at_other_death=True)
     competing = (F.col("dead") == 1) & (F.col("outcome_var") != 1) & (F.col("end") == F.col("death_date"))
     status = F.when(F.col("outcome_var") == 1, 1).when(competing, 2).otherwise(0)
     return sv.cumulative_incidence(frame.withColumn("status", status))

@@ -30,11 +30,13 @@ XVAL_FOLDS = 10
 class TreeRun:
     """One run of the tree analysis with its persisted train/test assignment."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None = None, seeds: dict[int, int] = SPLIT_SEEDS
+    ):
         self.spark = spark
         self.out_dir = out_dir or new_run_dir(spark, "tree-run")
         frame = CohortStudy.from_dir(spark, data_dir).survival_frame().select(*SPLIT_COLUMNS)
-        split = split_train_by_group(frame, "cohort", TRAIN_FRACTION, SPLIT_SEEDS, folds=XVAL_FOLDS)
+        split = split_train_by_group(frame, "cohort", TRAIN_FRACTION, seeds, folds=XVAL_FOLDS)
         path = f"{self.out_dir.rstrip('/')}/train_test_split"
         split.write.mode("overwrite").parquet(path)
         self.split = spark.read.parquet(path)
@@ -57,9 +59,9 @@ class TreeRun:
         return out
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded 90/10 split of each cohort's tree frame (written, then read back)."""
-    return TreeRun(spark, data_dir).split.drop("fold")
+def train_test_split(spark: SparkSession, data_dir: str, seeds: dict[int, int] = SPLIT_SEEDS) -> DataFrame:
+    """90/10 split of each cohort's tree frame (written, then read back); ``seeds`` has one seed per cohort."""
+    return TreeRun(spark, data_dir, seeds=seeds).split.drop("fold")
 
 
 def _nodes(spark, trees, round_digits=None) -> DataFrame:

@@ -85,3 +85,32 @@ def test_cumulative_incidence_brute_force(spark):
             assert (g.n_risk, g.n_event, g.n_competing) == (n, d1, d2)
             assert math.isclose(g.cif_event, cif1, abs_tol=1e-12) and math.isclose(g.cif_competing, cif2, abs_tol=1e-12)
             assert math.isclose(g.surv + g.cif_event + g.cif_competing, 1.0, abs_tol=1e-12)
+
+
+def test_one_death_per_person_with_two_registrations(spark):
+    from cohortlens.operators.outcomes import attach_outcomes
+
+    person = spark.createDataFrame([(1, 40), (2, 50)], "alf_pe long, age_at_diag int")
+    dates = "DATE'2020-01-05', DATE'2020-03-01'"
+    outcome = spark.sql(f"SELECT 1L alf_pe, explode(array({dates})) saa_event, 1 outcome_var")
+    deaths = spark.sql(f"SELECT 1L alf_pe, explode(array({dates})) death_date, 1 dead")
+    assert attach_outcomes(person, outcome, deaths).count() == 5
+    rows = {r.alf_pe: r for r in attach_outcomes(person, outcome, deaths, dedupe="earliest").collect()}
+    assert len(rows) == 2 and str(rows[1].death_date) == "2020-01-05" and rows[2].outcome_var == 0
+
+
+def test_rates_count_people(spark, sf001):
+    from cohortlens.plans import survival_queries as sq
+
+    frame = sq._one_row_each(spark, sf001).survival_frame()
+    assert frame.count() == frame.select("alf_pe").distinct().count()
+    used = frame.filter("time_to_event >= 0").groupBy("cohort").agg({"outcome_var": "sum"}).collect()
+    assert {r.cohort: r.events for r in sq.incidence_rates(spark, sf001).collect()} == {r[0]: r[1] for r in used}
+
+
+def test_loess_of_a_line_and_of_a_single_time(spark):
+    rows = [(1, float(t), 2.0 * t + 1) for t in range(20)] + [(2, 5.0, 0.7)]
+    out = sv.loess_curve(spark.createDataFrame(rows, "cohort int, time double, curve double")).collect()
+    assert [(r.time, r.smooth) for r in out if r.cohort == 2] == [(5.0, 0.7)]
+    line = [r for r in out if r.cohort == 1]
+    assert len(line) == 80 and all(math.isclose(r.smooth, 2 * r.time + 1, abs_tol=1e-9) for r in line)

@@ -63,3 +63,24 @@ def test_plan_is_map_side(spark):
     assert "BroadcastHashJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan
+
+
+def test_code_filter_reaches_every_scan(spark, sf0001):
+    from cohortlens.plans.study import CohortStudy
+
+    study = CohortStudy.from_dir(spark, sf0001)
+    for source in ("hospital", "emergency", "gp"):
+        plan = study.matches([source], ["asthma", "anxiety"])._jdf.queryExecution().toString()
+        pushed = plan[plan.rindex("PushedFilters"):]
+        assert "StringStartsWith" in pushed or "In(" in pushed or "EqualTo" in pushed, source
+
+
+def test_code_filter_keeps_every_match_of_a_long_list(spark):
+    from cohortlens.operators import codes
+
+    entries = [("exact", f"A{i:03d}") for i in range(500)] + [("prefix", "Bx")]
+    records = spark.createDataFrame([("A007",), ("A499",), ("Bxy",), ("Cxy",), (None,)], "code string")
+    kept = {r.code for r in records.filter(codes.may_match("code", entries)).collect()}
+    assert {"A007", "A499", "Bxy"} <= kept and "Cxy" not in kept
+    assert codes.may_match("code", [("prefix", "")]) is None
+    assert records.filter(codes.may_match("code", [])).count() == 0

@@ -41,6 +41,7 @@ def test_flag_stream_resumes_to_batch_result(spark, sf0001):
     tables = ["hosp_diag", "ed_attend", "gp_event"]
     for t in tables:
         os.makedirs(os.path.join(inbox, f"{t}.parquet"))
+    shutil.copyfile(os.path.join(sf0001, "code_list.parquet"), os.path.join(inbox, "code_list.parquet"))
     # deliver each extract in two parts, the second after a stop
     for part in (0, 1):
         for t in tables:
@@ -50,8 +51,7 @@ def test_flag_stream_resumes_to_batch_result(spark, sf0001):
             piece.coalesce(1).write.parquet(tmp)
             for f in os.listdir(tmp):
                 if f.endswith(".parquet"):
-                    shutil.copy(os.path.join(tmp, f), os.path.join(inbox, f"{t}.parquet", f"part{part}-{f}"))
-        shutil.copy(os.path.join(sf0001, "code_list.parquet"), os.path.join(inbox, "code_list.parquet"))
+                    shutil.copyfile(os.path.join(tmp, f), os.path.join(inbox, f"{t}.parquet", f"part{part}-{f}"))
         got = streams.run_factor_flags_stream(
             spark, inbox, os.path.join(root, "out"), os.path.join(root, "ckpt"), ALL_FLAGS, max_files=1
         )

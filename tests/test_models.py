@@ -94,7 +94,7 @@ def test_distributions_known_values():
     assert math.isclose(dist.fisher_exact_two_sided([[3, 1], [1, 3]]), 0.4857143, rel_tol=1e-6)
 
 
-def test_cox_step_sums_same_on_driver_and_executors(spark, monkeypatch):
+def test_cox_step_sums_do_not_depend_on_the_partitions(spark):
     import numpy as np
 
     from cohortlens.operators import cox
@@ -102,11 +102,18 @@ def test_cox_step_sums_same_on_driver_and_executors(spark, monkeypatch):
     rng = np.random.default_rng(5)
     rows = [(float(t), int(e), float(a), float(b)) for t, e, a, b in
             zip(rng.integers(1, 60, 300), rng.random(300) < 0.3, rng.normal(0, 1, 300), rng.integers(0, 2, 300))]
-    df = spark.createDataFrame(rows, "t double, e int, a double, b double").repartition(4)
-    data = cox.prepare(df, "t", "e", ["a", "b"])
+    df = spark.createDataFrame(rows, "t double, e int, a double, b double")
     models = [([0, 1], np.array([0.2, -0.1])), ([1], np.array([0.3]))]
-    on_driver = cox._sums(data, models)
-    monkeypatch.setattr(cox, "DRIVER_SUM_BYTES", 0)
-    on_executors = cox._sums(data, models)
-    for a, b in zip(on_driver, on_executors):
-        assert a.shape == b.shape and np.allclose(a, b, rtol=1e-12, atol=1e-12)
+    one, four = (cox._sums(cox.prepare(df.repartition(n), "t", "e", ["a", "b"]), models) for n in (1, 4))
+    for a, b in zip(one, four):
+        assert a.shape == b.shape and np.allclose(a, b, rtol=1e-9, atol=1e-9)
+
+
+def test_cox_without_events_says_so(spark):
+    import pytest
+
+    from cohortlens.operators import cox
+
+    df = spark.createDataFrame([(1.0, 0, 0.0), (2.0, 0, 1.0)], "t double, e int, a double")
+    with pytest.raises(cox.NoEventsError, match="no row used has an event"):
+        cox.prepare(df, "t", "e", ["a"])

@@ -158,3 +158,19 @@ def test_roc_group_without_positives(spark):
     pts = {(r.g, r.score): (r.tpr, r.fpr) for r in roc_curve(df, "s", "y", "g").filter("curve = 'roc'").collect()}
     assert pts[(1, 0.7)] == (None, 0.5) and pts[(1, 0.2)] == (None, 1.0)
     assert pts[(2, 0.9)] == (0.0, 1.0) and pts[(2, 0.4)] == (1.0, 1.0)
+
+
+def test_draws_do_not_depend_on_the_partitions(spark):
+    from collections import Counter
+
+    from cohortlens.operators.sampling import sample_exact, split_train_by_group
+
+    rows = [(i % 2, i % 7, None if i % 5 == 0 else i % 3) for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, a int, b int")
+    draws, splits = [], []
+    for n in (4, 8, 16):
+        draws.append(Counter(map(tuple, sample_exact(df.repartition(n), 50, 3).collect())))
+        splits.append(Counter(map(tuple, split_train_by_group(df.repartition(n), "g", 0.9, {0: 1, 1: 2}, folds=5).collect())))
+    assert draws[0] == draws[1] == draws[2] and sum(draws[0].values()) == 50
+    assert splits[0] == splits[1] == splits[2] and sum(splits[0].values()) == 400
+    assert Counter(map(tuple, sample_exact(df, 50, 4).collect())) != draws[0]
