@@ -29,7 +29,7 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
     turns with equal numbers in the order of their role and text.  Columns:
     conv_id, role, text, place (from 1), prefix_hash, is_last.
     """
-    rows = turns.select(
+    rows = turns.filter("conv_id IS NOT NULL").select(
         "conv_id", "turn", F.lower(text_or_empty("role")).alias("role"), text_or_empty("text").alias("text")
     ).withColumn("said", F.struct(F.xxhash64("role", "text").alias("a"), F.hash("text", "role").alias("b")))
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "said")
@@ -55,7 +55,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     goes on.  Of conversations that are equal throughout, the one with the
     smallest conv_id stays, and n_equal counts them.  ``turns`` has the columns
     conv_id, turn, role and text; further ones are ignored.  Null roles and texts
-    are rendered empty; rows without a conv_id form one conversation.
+    are rendered empty; turns without a conv_id belong to no conversation and are left out.
     """
     numbered = numbered_turns(turns)
     prefixes = numbered.select("place", "prefix_hash", "is_last", "conv_id")
@@ -64,11 +64,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         prefixes.filter("is_last")
         .groupBy("place", "prefix_hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_equal"))
         .join(longer, ["place", "prefix_hash"], "left_anti")
-        .select(F.col("conv_id").alias("kept_id"), "n_equal")
+        .select("conv_id", "n_equal")
     )
     turn = F.concat(F.lit(TURN_START), "role", F.lit("\n"), "text", F.lit(TURN_END))
     return (
-        numbered.join(maximal, F.col("conv_id").eqNullSafe(F.col("kept_id")))
+        numbered.join(maximal, "conv_id")
         .groupBy("conv_id")
         .agg(
             F.count("*").alias("n_turns"),
