@@ -198,7 +198,8 @@ def benchmark_leaks(
                 ready.append(Benchmark(shared.value, least_run))
             return pd.Series(ready[0].search(texts, coverage))
 
-        return leaks(named(text))
+        # Otherwise a later explode() or filter would search the texts a second time.
+        return leaks.asNondeterministic()(named(text))
 
     found = [searched(block) for block in _blocks(benchmark, item, item_text, least_run)]
     return df.select(*[named(c) for c in carried(df, "leaks")], F.concat(*found).alias("leaks"))
