@@ -1,14 +1,12 @@
 """Regression trees grown level by level with Spark aggregations, their pruning and cross-validation.
 
 Training rows are compressed to distinct (group, outcome, covariates)
-patterns with counts.  Each level is one aggregation: every pattern in an
-open node emits one (feature, value) item per covariate, and the sums of
-count, y and y^2 per (group, node, feature, value) -- a table bounded by
-nodes x covariates x distinct values -- are turned into left/right statistics
-for every threshold with running windows.  The best split of each node comes
-back to the Spark driver (one row per open node); a small broadcast table of
-splits routes the patterns to the children for the next level.  Nodes small
-enough to fit one task are finished in memory, one pandas task per node.
+patterns with counts, which are written once.  Each level is one pass over them:
+every batch is routed down the trees grown so far and summed with numpy per
+(node, covariate, value), and Spark adds the sums -- a table bounded by nodes x
+covariates x distinct values -- and turns them into both sides of every threshold
+with running windows.  Only the best threshold of each covariate and node comes
+back to the Spark driver.
 
 Rules: a node is split only with at least ``min_split`` rows, each child at
 least ``min_bucket`` rows, depth at most ``max_depth``, and only when the
@@ -34,8 +32,6 @@ NODE_SCHEMA = (
     "cohort int, node_id bigint, variable string, threshold double, n bigint, "
     "mean double, sse double, is_leaf boolean"
 )
-# a node with at most this many distinct training patterns is finished in one task
-LOCAL_NODE_ROWS = 200_000
 CP_SCHEMA = "cohort int, cp double, nsplit int, rel_error double, xerror double, xstd double"
 
 
@@ -71,12 +67,9 @@ def grow(
     min_split: int = 20,
     min_bucket: int = 7,
     max_depth: int = 30,
-    local_rows: int = LOCAL_NODE_ROWS,
 ) -> dict[object, dict[int, Node]]:
     """Grow one tree per group value; returns {group: {node_id: Node}}."""
-    trees, _ = grow_with_holdout(
-        rows, y, features, group_col, None, cp, min_split, min_bucket, max_depth, local_rows
-    )
+    trees, _ = grow_with_holdout(rows, y, features, group_col, None, cp, min_split, min_bucket, max_depth)
     return trees
 
 
@@ -90,7 +83,6 @@ def grow_with_holdout(
     min_split: int = 20,
     min_bucket: int = 7,
     max_depth: int = 30,
-    local_rows: int = LOCAL_NODE_ROWS,
 ):
     """Grow one tree per group; rows with ``held_col`` true only ride along.
 
@@ -101,12 +93,6 @@ def grow_with_holdout(
     y, y^2, y^3 and y^4 there -- enough to score any pruning of the tree
     without another pass over the rows.
 
-    Nodes holding more than ``local_rows`` distinct patterns are split level
-    by level with Spark aggregations.  A node with at most that many is
-    finished in memory: one pandas task per such node grows its whole subtree
-    by the same rules (the in-memory build of PLANET, Panda et al., VLDB
-    2009), which saves a Spark pass per remaining level.
-
     The group key is one column (keys are its values) or a list of columns
     (keys are tuples).
     """
@@ -114,295 +100,187 @@ def grow_with_holdout(
     single = isinstance(group_col, str)
     held = F.col(held_col).cast("boolean") if held_col else F.lit(False)
     pats = rows.select(*gcols, held.alias("_held"), y, *features).na.drop("any")
-    pats = pats.groupBy(*gcols, "_held", y, *features).agg(F.count(F.lit(1)).cast("double").alias("_n"))
     pats = materialize(
-        pats.withColumn("_node", F.lit(1).cast("long")).withColumn("_open", F.lit(True))
-    )
-    group_ddl = ", ".join(f"{c} {_ddl(pats, c)}" for c in gcols)
-    split_ddl = group_ddl + ", _node bigint, _f int, _thr double, _local boolean"
-    trees: dict[object, dict[int, Node]] = {}
-    moments: dict[tuple, tuple] = {}
-    root_sse: dict[object, float] = {}
-    pats, large = _finish_small_roots(
-        pats, y, features, gcols, single, cp, _LocalRule(features, min_split, min_bucket, max_depth, 0),
-        local_rows, trees, moments, root_sse,
-    )
-    for depth in range(max_depth + 1 if large else 0):
-        picked = _best_splits(pats, y, features, gcols, min_bucket).collect()
-        best_by = {(_group_key(r, gcols, single), r["_node"]): r for r in picked if r["ok"]}
-        splits, local = [], []
-        for r in picked:
-            g, k = _group_key(r, gcols, single), int(r["_node"])
-            sse = max(float(r["sse"]), 0.0)
-            node = Node(g, k, float(r["n"]), float(r["s"]), sse)
-            trees.setdefault(g, {})[k] = node
-            if k == 1:
-                root_sse[g] = sse
-            cp_g = cp[g] if isinstance(cp, dict) else cp
-            if r["patterns"] <= local_rows:
-                local.append((*[r[c] for c in gcols], k, cp_g * root_sse[g]))
-                splits.append((*[r[c] for c in gcols], k, None, None, True))
-                continue
-            b = best_by.get((g, k))
-            gain = sse - max(float(b["sse_c"]), 0.0) if b is not None else 0.0
-            if (
-                b is not None and depth < max_depth and node.n >= min_split
-                and gain >= cp_g * root_sse[g] - 1e-12 and gain > 1e-12
-            ):
-                node.variable = features[int(b["f"])]
-                node.threshold = float(b["v"])
-                splits.append((*[r[c] for c in gcols], k, int(b["f"]), float(b["v"]), False))
-        if local:
-            rule = _LocalRule(features, min_split, min_bucket, max_depth, depth)
-            table = small_frame(pats.sparkSession, local, group_ddl + ", _node bigint, _min_gain double")
-            for r in _finish_locally(pats, table, gcols, y, rule):
-                g = _group_key(r, gcols, single)
-                f = r["f"]
-                trees.setdefault(g, {})[int(r["node"])] = Node(
-                    g, int(r["node"]), r["n"], r["s"], r["sse"],
-                    None if f is None else features[f], r["thr"],
-                )
-                if r["h0"] > 0:
-                    moments[(g, int(r["node"]))] = tuple(r[f"h{p}"] for p in range(5))
-        if not any(not sp[-1] for sp in splits):
-            if local:
-                pats = _drop_local(pats, small_frame(pats.sparkSession, splits, split_ddl), gcols)
-            break
-        table = small_frame(pats.sparkSession, splits, split_ddl)
-        value = F.element_at(F.array(*[F.col(c).cast("double") for c in features]), F.col("_f") + 1)
-        routed = (
-            pats.join(F.broadcast(table), [*gcols, "_node"], "left")
-            .withColumn("_open", F.col("_f").isNotNull())
-            .withColumn(
-                "_node",
-                F.when(~F.col("_open"), F.col("_node"))
-                .when(value <= F.col("_thr"), F.col("_node") * 2)
-                .otherwise(F.col("_node") * 2 + 1),
-            )
-        )
-        # rows of closed nodes are done; held-out rows stay to record their leaf,
-        # unless their node was finished in memory (which recorded it already)
-        keep = F.col("_open") | (F.col("_held") & F.col("_local").isNull())
-        pats = materialize(routed.filter(keep).drop("_f", "_thr", "_local"))
-    if held_col:
-        yv = F.col(y).cast("double")
-        agg = (
-            pats.filter(F.col("_held"))
-            .groupBy(*gcols, "_node")
-            .agg(*[F.sum(F.col("_n") * F.pow(yv, p)).alias(f"m{p}") for p in range(5)])
-            .collect()
-        )
-        for r in agg:
-            moments[(_group_key(r, gcols, single), int(r["_node"]))] = tuple(float(r[f"m{p}"]) for p in range(5))
-    return trees, moments
-
-
-def _finish_small_roots(pats, y, features, gcols, single, cp, rule, local_rows, trees, moments, root_sse):
-    """Grow in memory every tree whose root holds at most ``local_rows`` patterns.
-
-    One small aggregation gives each group's root totals and pattern count;
-    small trees go straight to the in-memory build, so the windowed split
-    search runs only for groups too large for one task.  Returns the patterns
-    of the remaining groups and how many groups remain.
-    """
-    yv = F.col(y).cast("double")
-    roots = (
-        pats.filter(~F.col("_held"))
-        .groupBy(*gcols)
-        .agg(
-            F.count(F.lit(1)).alias("patterns"),
-            F.sum("_n").alias("n"),
-            F.sum(F.col("_n") * yv).alias("s"),
-            F.sum(F.col("_n") * yv * yv).alias("s2"),
-        )
-        .collect()
+        pats.groupBy(*gcols, "_held", y, *features).agg(F.count(F.lit(1)).cast("double").alias("_n"))
     )
-    local = []
+    n, yv = F.when(F.col("_held"), 0.0).otherwise(F.col("_n")), F.col(y).cast("double")
+    roots = pats.groupBy(*gcols).agg(
+        F.sum(n).alias("_w"), F.sum(n * yv).alias("_s"), F.sum(n * yv * yv).alias("_s2")
+    ).collect()
+    forest = _Forest([tuple(r[c] for c in gcols) for r in roots], [], [], [], [])
+    min_gain = {}
     for r in roots:
         g = _group_key(r, gcols, single)
-        n, s_, s2 = float(r["n"]), float(r["s"]), float(r["s2"])
-        root_sse[g] = max(s2 - s_ * s_ / n, 0.0) if n > 0 else 0.0
-        if r["patterns"] <= local_rows:
-            cp_g = cp[g] if isinstance(cp, dict) else cp
-            local.append((*[r[c] for c in gcols], 1, cp_g * root_sse[g]))
-    if not local:
-        return pats, len(roots)
-    group_ddl = ", ".join(f"{c} {_ddl(pats, c)}" for c in gcols)
-    table = small_frame(pats.sparkSession, local, group_ddl + ", _node bigint, _min_gain double")
-    for r in _finish_locally(pats, table, gcols, y, rule):
-        g = _group_key(r, gcols, single)
-        f = r["f"]
-        trees.setdefault(g, {})[int(r["node"])] = Node(
-            g, int(r["node"]), r["n"], r["s"], r["sse"], None if f is None else features[f], r["thr"],
-        )
-        if r["h0"] > 0:
-            moments[(g, int(r["node"]))] = tuple(r[f"h{p}"] for p in range(5))
-    done = table.select(*gcols)
-    rest = pats.join(F.broadcast(done), gcols, "left_anti")
-    large = len(roots) - len(local)
-    return (materialize(rest) if large else rest), large
-
-
-def _drop_local(pats: DataFrame, table: DataFrame, gcols: list[str]) -> DataFrame:
-    """Rows of ``pats`` outside the nodes finished in memory."""
-    local = table.filter(F.col("_local")).select(*gcols, "_node")
-    return pats.join(F.broadcast(local), [*gcols, "_node"], "left_anti")
-
-
-@dataclass(frozen=True)
-class _LocalRule:
-    features: list[str]
-    min_split: int
-    min_bucket: int
-    max_depth: int
-    depth: int  # depth of the nodes handed over
-
-
-def _finish_locally(pats: DataFrame, table: DataFrame, gcols: list[str], y: str, rule: _LocalRule):
-    """Grow the subtrees of the nodes in ``table`` in memory, one pandas task per node.
-
-    Each node's patterns -- at most the local limit, so a task's memory is
-    bounded -- are shuffled to one task; the task returns one row per node
-    of the subtree with its statistics, its split (if any) and, at leaves, the
-    moments of the held-out rows that end there.
+        root = Node(g, 1, r["_w"], r["_s"], _squared_error(r["_w"], r["_s"], r["_s2"]))
+        forest.add(root)
+        min_gain[g] = max((cp[g] if isinstance(cp, dict) else cp) * root.sse - 1e-12, 1e-12)
+    squares = [r["_s2"] for r in roots]  # sum of y^2 of each node
+    level = list(range(len(roots)))
+    for _ in range(max_depth):
+        # a split cannot lower the error by more than the node has
+        searched = [i for i in level if forest.nodes[i].n >= min_split
+                    and forest.nodes[i].sse >= min_gain[forest.nodes[i].group]]
+        if not searched:
+            break
+        best = {}
+        for r in _best_splits(pats, forest, searched, y, features, gcols, min_bucket):
+            rank = (r["error"], r["f"])
+            if r["node"] not in best or rank < best[r["node"]][0]:
+                best[r["node"]] = (rank, r)
+        level = []
+        for i, (_, r) in sorted(best.items()):
+            node = forest.nodes[i]
+            if node.sse - max(r["error"], 0.0) < min_gain[node.group]:
+                continue
+            node.variable, node.threshold = features[r["f"]], r["v"]
+            forest.feature[i], forest.threshold[i], forest.left[i] = r["f"], r["v"], len(forest.nodes)
+            left = (r["n_l"], r["s_l"], r["s2_l"])
+            right = (node.n - left[0], node.sum_y - left[1], squares[i] - left[2])
+            for k, (cn, cs, cs2) in ((2 * node.node_id, left), (2 * node.node_id + 1, right)):
+                level.append(forest.add(Node(node.group, k, cn, cs, _squared_error(cn, cs, cs2))))
+                squares.append(cs2)
+    trees: dict[object, dict[int, Node]] = {}
+    for node in forest.nodes:
+        if node.n > 0:
+            trees.setdefault(node.group, {})[node.node_id] = node
+    return trees, _leaf_moments(pats, forest, y, features, gcols) if held_col and roots else {}
+
+
+@dataclass
+class _Forest:
+    """All trees being grown, their nodes numbered consecutively over all trees.
+
+    Node ``i`` sends rows with ``x[feature[i]] <= threshold[i]`` to node
+    ``left[i]`` and the others to ``left[i] + 1``; ``feature[i]`` is -1 while it
+    has no split.  The tables hold one entry per node, and a tree has at most
+    1 / cp splits, because each split removes at least cp of the root's error.
     """
-    feats = [f"_x{i}" for i in range(len(rule.features))]
-    part = pats.join(F.broadcast(table), [*gcols, "_node"], "inner").select(
-        *gcols, "_node", "_min_gain", "_held", F.col(y).cast("double").alias("_y"), "_n",
-        *[F.col(c).cast("double").alias(x) for c, x in zip(rule.features, feats)],
-    )
-    schema = (
-        ", ".join(f"{c} {_ddl(pats, c)}" for c in gcols)
-        + ", node bigint, n double, s double, sse double, f int, thr double, "
-        + ", ".join(f"h{p} double" for p in range(5))
-    )
 
-    def run(pdf):
-        import pandas as pd
+    groups: list  # key of each tree; its root is the node of the same number
+    nodes: list[Node]
+    feature: list[int]
+    threshold: list[float]
+    left: list[int]
 
-        out = _grow_in_memory(pdf, feats, rule)
-        frame = pd.DataFrame(out, columns=["node", "n", "s", "sse", "f", "thr", "h0", "h1", "h2", "h3", "h4"])
-        frame["f"] = frame["f"].astype("Int32")
-        for c in gcols:
-            frame.insert(0, c, pdf[c].iloc[0])
-        return frame[[*gcols, "node", "n", "s", "sse", "f", "thr", "h0", "h1", "h2", "h3", "h4"]]
+    def add(self, node: Node) -> int:
+        self.nodes.append(node)
+        self.feature.append(-1)
+        self.threshold.append(0.0)
+        self.left.append(-1)
+        return len(self.nodes) - 1
 
-    return part.groupBy(*gcols, "_node").applyInPandas(run, schema).collect()
 
+def _router(forest: _Forest, gcols: list[str], features: list[str]):
+    """A function giving, for a pandas batch of patterns, the covariates and the node each row is in."""
+    import numpy as np
+    import pandas as pd
 
-def _grow_in_memory(pdf, feats: list[str], rule: _LocalRule) -> list[tuple]:
-    """The subtree below one node, by the same rules and tie-breaks as the Spark levels.
+    feature, left = np.array(forest.feature), np.array(forest.left)
+    threshold = np.array(forest.threshold)
+    groups = forest.groups
 
-    Splits are chosen by the smallest summed squared error of the children,
-    ties going to the earlier covariate and then the smaller threshold.
+    def route(pdf):
+        if len(gcols) == 1:
+            at = pd.Index([g[0] for g in groups]).get_indexer(pdf[gcols[0]])
+        else:
+            at = pd.MultiIndex.from_tuples(groups).get_indexer(pd.MultiIndex.from_frame(pdf[gcols]))
+        x = pdf[features].to_numpy(dtype=float)
+        moving = np.flatnonzero(feature[at] >= 0)
+        while len(moving):
+            node = at[moving]
+            right = x[moving, feature[node]] > threshold[node]
+            at[moving] = left[node] + right
+            moving = moving[feature[at[moving]] >= 0]
+        return x, at
+
+    return route
+
+
+def _best_splits(pats: DataFrame, forest: _Forest, searched: list[int], y: str, features: list[str],
+                 gcols: list[str], min_bucket: int) -> list:
+    """The best valid threshold of each covariate in each searched node.
+
+    One pass over the patterns: every batch is routed down the trees and
+    summed with numpy per (node, covariate, value); Spark adds the sums, and
+    running totals over the values of a covariate give both sides of every
+    threshold.
     """
     import numpy as np
 
-    x = pdf[feats].to_numpy(dtype=float)
-    yv = pdf["_y"].to_numpy(dtype=float)
-    w = pdf["_n"].to_numpy(dtype=float)
-    held = pdf["_held"].to_numpy(dtype=bool)
-    min_gain = float(pdf["_min_gain"].iloc[0])
-    out = []
-    stack = [(int(pdf["_node"].iloc[0]), rule.depth, np.arange(len(pdf)))]
-    while stack:
-        k, depth, idx = stack.pop()
-        t = idx[~held[idx]]
-        wt, yt = w[t], yv[t]
-        n, s, s2 = wt.sum(), (wt * yt).sum(), (wt * yt * yt).sum()
-        sse = max(s2 - s * s / n, 0.0) if n > 0 else 0.0
-        best = None
-        if depth < rule.max_depth and n >= rule.min_split:
-            for fi in range(len(feats)):
-                u, inv = np.unique(x[t, fi], return_inverse=True)
-                if len(u) < 2:
-                    continue
-                nl = np.cumsum(np.bincount(inv, weights=wt))[:-1]
-                sl = np.cumsum(np.bincount(inv, weights=wt * yt))[:-1]
-                s2l = np.cumsum(np.bincount(inv, weights=wt * yt * yt))[:-1]
-                nr, sr, s2r = n - nl, s - sl, s2 - s2l
-                ok = (nl >= rule.min_bucket) & (nr >= rule.min_bucket)
-                if not ok.any():
-                    continue
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    sse_c = np.where(ok, (s2l - sl * sl / nl) + (s2r - sr * sr / nr), np.inf)
-                j = int(np.argmin(sse_c))
-                if best is None or sse_c[j] < best[0]:
-                    best = (float(sse_c[j]), fi, float(u[j]))
-            if best is not None:
-                gain = sse - max(best[0], 0.0)
-                if not (gain >= min_gain - 1e-12 and gain > 1e-12):
-                    best = None
-        if best is None:
-            h = idx[held[idx]]
-            mom = [float((w[h] * yv[h] ** p).sum()) for p in range(5)]
-            out.append((k, float(n), float(s), float(sse), None, None, *mom))
-            continue
-        _, fi, thr = best
-        out.append((k, float(n), float(s), float(sse), fi, thr, 0.0, 0.0, 0.0, 0.0, 0.0))
-        left = x[idx, fi] <= thr
-        stack.append((2 * k + 1, depth + 1, idx[~left]))
-        stack.append((2 * k, depth + 1, idx[left]))
-    return out
-
+    route = _router(forest, gcols, features)
+    wanted = np.zeros(len(forest.nodes), dtype=bool)
+    wanted[searched] = True
 
-def _best_splits(pats: DataFrame, y: str, features: list[str], gcols: list[str], min_bucket: int) -> DataFrame:
-    """One row per open node: its totals and its best valid split, if any.
+    def sums(batches):
+        import pandas as pd
 
-    Sums of count, y and y^2 per (group, node, feature, value) are combined
-    map-side and shuffled once; the small result is then hash-partitioned by
-    (group, node), so the running windows over each feature's values and the
-    pick of the best split per node all run inside that partitioning with no
-    further exchange.
-    """
-    items = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v"))
-        for i, c in enumerate(features)
-    ]))
-    yv = F.col(y).cast("double")
+        for pdf in batches:
+            x, at = route(pdf)
+            rows = np.flatnonzero(wanted[at])
+            if not len(rows):
+                continue
+            at, x = at[rows], x[rows]
+            yv, n = pdf[y].to_numpy(dtype=float)[rows], pdf["_n"].to_numpy()[rows]
+            for f in range(len(features)):
+                values, code = np.unique(x[:, f], return_inverse=True)
+                cells, code = np.unique(at * len(values) + code, return_inverse=True)
+                yield pd.DataFrame({
+                    "node": cells // len(values), "f": f, "v": values[cells % len(values)],
+                    "n": np.bincount(code, n), "s": np.bincount(code, n * yv), "s2": np.bincount(code, n * yv * yv),
+                })
+
+    growing = pats.filter(~F.col("_held")).select(*gcols, y, "_n", *features)
     stats = (
-        pats.filter(F.col("_open") & ~F.col("_held"))
-        .select(*gcols, "_node", "_n", yv.alias("_y"), items.alias("it"))
-        .groupBy(*gcols, "_node", F.col("it.f").alias("f"), F.col("it.v").alias("v"))
-        .agg(
-            F.sum("_n").alias("n"),
-            F.sum(F.col("_n") * F.col("_y")).alias("s"),
-            F.sum(F.col("_n") * F.col("_y") * F.col("_y")).alias("s2"),
-            F.count(F.lit(1)).alias("c"),
-        )
-        .repartition(*gcols, "_node")
+        growing.mapInPandas(sums, "node bigint, f int, v double, n double, s double, s2 double")
+        .groupBy("node", "f", "v").agg(*[F.sum(c).alias(c) for c in ("n", "s", "s2")])
     )
-    part = Window.partitionBy(*gcols, "_node", "f")
-    run = part.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = (
-        stats.withColumn("nl", F.sum("n").over(run))
-        .withColumn("sl", F.sum("s").over(run))
-        .withColumn("s2l", F.sum("s2").over(run))
-        .withColumn("nt", F.sum("n").over(part))
-        .withColumn("st", F.sum("s").over(part))
-        .withColumn("s2t", F.sum("s2").over(part))
-        .withColumn("ct", F.sum("c").over(part))
+    values = Window.partitionBy("node", "f")
+    upto = values.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sides = stats.select(
+        "node", "f", "v",
+        *[F.sum(c).over(upto).alias(f"{c}_l") for c in ("n", "s", "s2")],
+        *[F.sum(c).over(values).alias(f"{c}_t") for c in ("n", "s", "s2")],
     )
-    nr, sr, s2r = F.col("nt") - F.col("nl"), F.col("st") - F.col("sl"), F.col("s2t") - F.col("s2l")
-    sse_l = F.col("s2l") - F.col("sl") * F.col("sl") / F.col("nl")
-    sse_r = F.when(nr > 0, s2r - sr * sr / nr)
-    sse_t = F.col("s2t") - F.col("st") * F.col("st") / F.col("nt")
-    cand = cand.select(
-        *gcols, "_node", "f", "v", "nt", "st", "ct", sse_t.alias("sse_t"),
-        (sse_l + sse_r).alias("sse_c"),
-        ((F.col("nl") >= min_bucket) & (nr >= min_bucket)).alias("ok"),
+    error = F.expr(
+        "s2_l - s_l * s_l / n_l + (s2_t - s2_l) - (s_t - s_l) * (s_t - s_l) / (n_t - n_l)"
     )
-    best_w = Window.partitionBy(*gcols, "_node").orderBy(F.col("ok").desc(), "sse_c", "f", "v")
     return (
-        cand.withColumn("_r", F.row_number().over(best_w))
-        .filter(F.col("_r") == 1)
-        .select(*gcols, "_node", "f", "v", "sse_c", "ok", F.col("ct").alias("patterns"),
-                F.col("nt").alias("n"), F.col("st").alias("s"), F.col("sse_t").alias("sse"))
+        sides.filter((F.col("n_l") >= min_bucket) & (F.col("n_t") - F.col("n_l") >= max(min_bucket, 1)))
+        .groupBy("node", "f")
+        .agg(F.min(F.struct(error.alias("error"), "v", "n_l", "s_l", "s2_l")).alias("best"))
+        .select("node", "f", "best.*")
+        .collect()
     )
 
 
-def _ddl(df: DataFrame, col: str) -> str:
-    return df.schema[col].dataType.simpleString()
+def _leaf_moments(pats: DataFrame, forest: _Forest, y: str, features: list[str], gcols: list[str]) -> dict:
+    """{(group, leaf): count and sums of y, y^2, y^3, y^4} of the held-out rows."""
+    import numpy as np
+
+    route = _router(forest, gcols, features)
+    size = len(forest.nodes)
+
+    def sums(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            _, at = route(pdf)
+            yv, n = pdf[y].to_numpy(dtype=float), pdf["_n"].to_numpy()
+            leaves = np.unique(at)
+            powers = {f"m{p}": np.bincount(at, n * yv ** p, size)[leaves] for p in range(5)}
+            yield pd.DataFrame({"node": leaves} | powers)
+
+    names = [f"m{p}" for p in range(5)]
+    held = pats.filter("_held").select(*gcols, y, "_n", *features)
+    per_leaf = held.mapInPandas(sums, "node bigint, " + ", ".join(f"{m} double" for m in names)).groupBy("node")
+    return {
+        (forest.nodes[r["node"]].group, forest.nodes[r["node"]].node_id): tuple(r[m] for m in names)
+        for r in per_leaf.agg(*[F.sum(m).alias(m) for m in names]).collect()
+    }
+
+
+def _squared_error(n: float, s: float, s2: float) -> float:
+    return max(s2 - s * s / n, 0.0) if n > 0 else 0.0
 
 
 def _is_internal(tree: dict[int, Node], k: int) -> bool:

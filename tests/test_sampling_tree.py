@@ -75,18 +75,49 @@ def _tree_rows(n=240):
     return out
 
 
-def test_tree_in_memory_matches_level_wise(spark):
-    df = spark.createDataFrame(_tree_rows(), "g int, fold int, y int, age int, f int")
-    kwargs = dict(cp=0.001, min_split=10, min_bucket=3)
-    level_wise = tr.grow(df, "y", ["age", "f"], "g", local_rows=0, **kwargs)
-    in_memory = tr.grow(df, "y", ["age", "f"], "g", **kwargs)
-    assert set(level_wise) == set(in_memory) == {1, 2}
-    for g in level_wise:
-        a, b = level_wise[g], in_memory[g]
-        assert set(a) == set(b)
-        for k in a:
-            assert (a[k].variable, a[k].threshold) == (b[k].variable, b[k].threshold)
-            assert math.isclose(a[k].n, b[k].n) and math.isclose(a[k].sse, b[k].sse, abs_tol=1e-9)
+def _brute_force_tree(rows, k, root_error, cp, min_split, min_bucket, out):
+    """{node: (covariate, threshold, rows)} of rows (y, x0, x1, ...), trying every threshold of every covariate."""
+
+    def error(part):
+        mean = sum(r[0] for r in part) / len(part)
+        return sum((r[0] - mean) ** 2 for r in part)
+
+    root_error = error(rows) if root_error is None else root_error
+    best = None
+    for f in range(1, len(rows[0]) if len(rows) >= min_split else 0):
+        for threshold in sorted({r[f] for r in rows}):
+            left, right = [r for r in rows if r[f] <= threshold], [r for r in rows if r[f] > threshold]
+            if min(len(left), len(right)) >= min_bucket:
+                total = error(left) + error(right)
+                if best is None or total < best[0] - 1e-9:
+                    best = total, f, threshold, left, right
+    if best is None or error(rows) - best[0] < max(cp * root_error, 1e-9):
+        out[k] = (None, None, len(rows))
+        return out
+    _, f, threshold, left, right = best
+    out[k] = (f, threshold, len(rows))
+    _brute_force_tree(left, 2 * k, root_error, cp, min_split, min_bucket, out)
+    return _brute_force_tree(right, 2 * k + 1, root_error, cp, min_split, min_bucket, out)
+
+
+def test_whole_tree_matches_brute_force(spark):
+    rows = _tree_rows(500)
+    df = spark.createDataFrame(rows, "g int, fold int, y int, age int, f int").repartition(5)
+    trees = tr.grow(df, "y", ["age", "f"], "g", cp=0.001, min_split=10, min_bucket=3)
+    assert set(trees) == {1, 2}
+    for g, tree in trees.items():
+        want = _brute_force_tree([r[2:] for r in rows if r[0] == g], 1, None, 0.001, 10, 3, {})
+        assert len(want) > 5
+        names = {None: None, 1: "age", 2: "f"}
+        got = {k: (v.variable, v.threshold, v.n) for k, v in tree.items()}
+        assert got == {k: (names[f], threshold, n) for k, (f, threshold, n) in want.items()}
+
+
+def test_tree_of_no_rows_and_of_equal_outcomes(spark):
+    schema = "g int, y int, age int"
+    assert tr.grow(spark.createDataFrame([], schema), "y", ["age"], "g") == {}
+    flat = tr.grow(spark.createDataFrame([(1, 0, a) for a in range(40)], schema), "y", ["age"], "g")
+    assert list(flat[1]) == [1] and flat[1][1].variable is None
 
 
 def test_cross_validated_error_brute_force(spark):
@@ -95,7 +126,7 @@ def test_cross_validated_error_brute_force(spark):
     table = tr.cross_validated_cp(df, "y", ["age", "f"], "g", "fold", 4, cp=0.001, **kwargs)
     for g, rows in table.items():
         part = df.filter(F.col("g") == g)
-        main = tr.grow(part, "y", ["age", "f"], "g", cp=0.001, local_rows=0, **kwargs)[g]
+        main = tr.grow(part, "y", ["age", "f"], "g", cp=0.001, **kwargs)[g]
         root = main[1].sse
         # rows are root first, cp decreasing, ending with the full tree at the growth cp
         assert rows[0].nsplit == 0 and rows[-1].cp == 0.001
@@ -103,7 +134,7 @@ def test_cross_validated_error_brute_force(spark):
         assert rows[-1].nsplit == len(tr.subtree_leaves(main, 1)) - 1
         errors = [[] for _ in rows]
         for k in range(4):
-            ft = tr.grow(part.filter(F.col("fold") != k), "y", ["age", "f"], "g", cp=0.001, local_rows=0, **kwargs)[g]
+            ft = tr.grow(part.filter(F.col("fold") != k), "y", ["age", "f"], "g", cp=0.001, **kwargs)[g]
             held = part.filter(F.col("fold") == k)
             for j, row in enumerate(rows):
                 alpha = row.cp * 10 if j == 0 else math.sqrt(row.cp * rows[j - 1].cp)
@@ -135,22 +166,6 @@ def test_split_by_group_exact_sizes(spark):
     )
 
 
-def test_tree_mixed_in_memory_and_level_wise_groups(spark):
-    # group 1 gets more distinct patterns than the limit, group 2 fewer
-    rows = [r for r in _tree_rows(400) if r[0] == 1] + [r for r in _tree_rows(120) if r[0] == 2]
-    df = spark.createDataFrame(rows, "g int, fold int, y int, age int, f int")
-    counts = {r.g: r.c for r in df.groupBy("g").agg(F.countDistinct("y", "age", "f").alias("c")).collect()}
-    limit = (counts[1] + counts[2]) // 2
-    assert counts[2] <= limit < counts[1]
-    kwargs = dict(cp=0.001, min_split=10, min_bucket=3)
-    mixed = tr.grow(df, "y", ["age", "f"], "g", local_rows=limit, **kwargs)
-    level_wise = tr.grow(df, "y", ["age", "f"], "g", local_rows=0, **kwargs)
-    for g in (1, 2):
-        a, b = mixed[g], level_wise[g]
-        assert set(a) == set(b)
-        assert all((a[k].variable, a[k].threshold, a[k].n) == (b[k].variable, b[k].threshold, b[k].n) for k in a)
-
-
 def test_roc_group_without_positives(spark):
     from cohortlens.operators.roc import roc_curve
 
