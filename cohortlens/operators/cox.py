@@ -11,7 +11,8 @@ partition -- and there reverse cumulative sums give the risk sets and the
 Efron terms give log partial likelihood, score and information.
 
 Several models (the candidates of a selection round) are fitted in the same
-passes.
+passes.  A coefficient that runs to infinity is set far out and left there, so
+that the others take the values they approach.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
+from cohortlens.operators.partials import FAR, drifting_terms
 from cohortlens.session import materialize
 
 
@@ -46,6 +48,7 @@ class CoxData:
     means: np.ndarray
     n_rows: int
     n_events: int
+    spans: np.ndarray  # largest minus smallest value of each term
 
 
 def prepare(df: DataFrame, time_col: str, event_col: str, terms: list[str]) -> CoxData:
@@ -62,9 +65,9 @@ def prepare(df: DataFrame, time_col: str, event_col: str, terms: list[str]) -> C
         F.sum("_n").alias("n"),
         F.sum(F.col("_n") * F.col("_e")).alias("d"),
         *[(F.sum(F.col("_n") * F.col(t)) / F.sum("_n")).alias(f"m_{t}") for t in terms],
-        *[(F.max(t) == F.min(t)).alias(f"c_{t}") for t in terms],
+        *[(F.max(t) - F.min(t)).alias(f"c_{t}") for t in terms],
     ).first()
-    const = [t for t in terms if stats[f"c_{t}"] in (True, None)]
+    const = [t for t in terms if not stats[f"c_{t}"]]
     if const:
         raise ConstantTermError(f"Cox model term(s) constant over the rows used: {', '.join(const)}")
     times = np.array(
@@ -73,7 +76,8 @@ def prepare(df: DataFrame, time_col: str, event_col: str, terms: list[str]) -> C
     if not len(times):
         raise NoEventsError("the Cox model cannot be fitted: no row used has an event")
     means = np.array([stats[f"m_{t}"] for t in terms], dtype=float)
-    return CoxData(pats, list(terms), times, means, int(stats["n"] or 0), int(stats["d"] or 0))
+    spans = np.array([stats[f"c_{t}"] for t in terms], dtype=float)
+    return CoxData(pats, list(terms), times, means, int(stats["n"] or 0), int(stats["d"] or 0), spans)
 
 
 def _layout(p: int) -> tuple[int, np.ndarray]:
@@ -158,6 +162,12 @@ def _efron(acc: np.ndarray, p: int):
 
 @dataclass
 class CoxFit:
+    """A fitted model.
+
+    ``unbounded`` has -1 or 1 for a coefficient that runs to -inf or +inf and 0
+    for the others; ``beta`` holds a far value there and ``cov`` zeros.
+    """
+
     terms: list[str]
     beta: np.ndarray
     cov: np.ndarray
@@ -166,13 +176,20 @@ class CoxFit:
     score0: np.ndarray
     info0: np.ndarray
     iterations: int
+    unbounded: np.ndarray | None = None
 
     @property
     def aic(self) -> float:
         return -2 * self.loglik + 2 * len(self.terms)
 
+    def estimates(self) -> np.ndarray:
+        """The coefficients, infinite where the likelihood only keeps rising."""
+        return self.beta if self.unbounded is None else np.where(
+            self.unbounded != 0, np.copysign(np.inf, self.unbounded), self.beta)
+
     def se(self) -> np.ndarray:
-        return np.sqrt(np.diag(self.cov))
+        se = np.sqrt(np.diag(self.cov))
+        return se if self.unbounded is None else np.where(self.unbounded != 0, np.nan, se)
 
 
 def _sums(data: CoxData, models: list[tuple[list[int], np.ndarray]]):
@@ -229,6 +246,7 @@ def fit_many(data: CoxData, term_sets: list[list[str]], max_iter: int = 30, eps:
     """Fit several Cox models (subsets of ``data.terms``) together by Newton-Raphson with step halving."""
     idxs = [[data.terms.index(t) for t in ts] for ts in term_sets]
     beta = [np.zeros(len(i)) for i in idxs]
+    gone = [np.zeros(len(i)) for i in idxs]  # directions of the coefficients that run to infinity
     state = [None] * len(idxs)
     first = [None] * len(idxs)
     done = [False] * len(idxs)
@@ -243,23 +261,22 @@ def fit_many(data: CoxData, term_sets: list[list[str]], max_iter: int = 30, eps:
             if first[k] is None:
                 first[k] = (ll, u, info)
             prev = state[k]
-            if prev is not None and ll < prev[0] - 1e-12 and its[k] < max_iter:
+            if prev is not None and ll < prev[0] - 1e-12 * max(1.0, abs(ll)) and its[k] < max_iter:
                 # the step lowered the likelihood: halve it towards the previous estimate
                 beta[k] = (beta[k] + prev[3]) / 2
                 its[k] += 1
                 continue
-            if prev is not None and abs(ll - prev[0]) <= eps * abs(prev[0]) + 1e-12:
-                done[k] = True
-                state[k] = (ll, u, info, beta[k].copy())
-                continue
             state[k] = (ll, u, info, beta[k].copy())
-            if len(idxs[k]) == 0 or its[k] >= max_iter:
+            cov = _inverse(info, gone[k] == 0)
+            step = cov @ u
+            spans = data.spans[idxs[k]]
+            runs = drifting_terms(step, cov, spans)
+            settled = prev is not None and abs(ll - prev[0]) <= eps * abs(prev[0]) + 1e-12
+            if len(idxs[k]) == 0 or its[k] >= max_iter or (settled and not runs.any()):
                 done[k] = True
                 continue
-            try:
-                beta[k] = beta[k] + np.linalg.solve(info, u)
-            except np.linalg.LinAlgError:
-                done[k] = True
+            gone[k] = np.where(runs != 0, runs, gone[k])
+            beta[k] = np.where(runs != 0, runs * FAR / spans, beta[k] + step)
             its[k] += 1
     fits = []
     for k, ts in enumerate(term_sets):
@@ -267,18 +284,25 @@ def fit_many(data: CoxData, term_sets: list[list[str]], max_iter: int = 30, eps:
         if its[k] >= max_iter:
             widest = ts[int(np.argmax(np.abs(b)))]
             warnings.warn(f"Cox model did not converge in {max_iter} steps; {widest} drifts furthest", stacklevel=2)
-        cov = np.linalg.inv(info) if len(ts) else np.zeros((0, 0))
         l0, u0, i0 = first[k]
-        fits.append(CoxFit(list(ts), b, cov, ll, l0, u0, i0, its[k]))
+        fits.append(CoxFit(list(ts), b, _inverse(info, gone[k] == 0), ll, l0, u0, i0, its[k], gone[k]))
     return fits
 
 
+def _inverse(info: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Inverse of the information over the ``used`` terms, with zeros for the others."""
+    cov = np.zeros_like(info)
+    cov[np.ix_(used, used)] = np.linalg.inv(info[np.ix_(used, used)])
+    return cov
+
+
 def coef_rows(fit: CoxFit) -> list[tuple]:
     se = fit.se()
     rows = []
-    for t, b, s in zip(fit.terms, fit.beta, se):
+    for t, b, s in zip(fit.terms, fit.estimates(), se):
         z = b / s
-        rows.append((t, float(b), _safe_exp(b), float(s), float(z), dist.normal_two_sided(z)))
+        p = None if math.isnan(z) else dist.normal_two_sided(z)
+        rows.append((t, float(b), _safe_exp(b), float(s), float(z), p))
     return rows
 
 
@@ -292,7 +316,7 @@ def _safe_exp(x: float) -> float:
 def global_tests(fit: CoxFit) -> list[tuple]:
     p = len(fit.terms)
     lr = 2 * (fit.loglik - fit.loglik0)
-    wald = float(fit.beta @ np.linalg.solve(fit.cov, fit.beta))
+    wald = float(fit.beta @ np.linalg.pinv(fit.cov, hermitian=True) @ fit.beta)
     score = float(fit.score0 @ np.linalg.solve(fit.info0, fit.score0))
     return [
         ("likelihood_ratio", lr, p, dist.chi2_sf(lr, p)),

@@ -18,6 +18,7 @@ the number of models.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
-from cohortlens.operators.partials import sum_over_partitions
+from cohortlens.operators.partials import FAR, drifting_terms, sum_over_partitions
 from cohortlens.session import materialize
 
 INTERCEPT = "(Intercept)"
@@ -68,12 +69,19 @@ class Spec:
 
 @dataclass
 class Fit:
+    """A fitted model.
+
+    ``unbounded`` has -1 or 1 for a coefficient that runs to -inf or +inf and 0
+    for the others; ``beta`` holds a far value there and ``cov`` zeros.
+    """
+
     spec: Spec
     beta: np.ndarray
     cov: np.ndarray | None
     loglik: float
     n: int
     converged: bool
+    unbounded: np.ndarray
 
     @property
     def deviance(self) -> float:
@@ -83,8 +91,13 @@ class Fit:
     def aic(self) -> float:
         return self.deviance + 2 * len(self.spec.free)
 
+    def estimates(self) -> np.ndarray:
+        """The coefficients, infinite where the likelihood only keeps rising."""
+        return np.where(self.unbounded != 0, np.copysign(np.inf, self.unbounded), self.beta)
+
     def se(self) -> np.ndarray:
-        return np.sqrt(np.diag(self.cov)) if self.cov is not None else np.full(len(self.beta), np.nan)
+        se = np.sqrt(np.diag(self.cov)) if self.cov is not None else np.full(len(self.beta), np.nan)
+        return np.where(self.unbounded != 0, np.nan, se)
 
 
 def _x(term: str) -> Column:
@@ -156,6 +169,8 @@ def fit_batch(
 ) -> dict[object, Fit]:
     """Fit every spec by Newton-Raphson; one pass over ``patterns`` per step."""
     beta = {s.key: (np.array(start[s.key], float) if start and s.key in start else np.zeros(len(s.free))) for s in specs}
+    gone = {s.key: np.zeros(len(s.free)) for s in specs}  # directions of coefficients that run to infinity
+    spans = _spans(patterns, specs, group_col)
     prev_ll = {s.key: None for s in specs}
     done: dict[object, Fit] = {}
     for it in range(max_iter + 1):
@@ -178,27 +193,42 @@ def fit_batch(
             h = np.zeros((p, p))
             h[np.triu_indices(p)] = v[2 + p:]
             h = h + np.triu(h, 1).T
-            cov = None
-            if p:
-                try:
-                    cov = np.linalg.inv(h)
-                except np.linalg.LinAlgError:
-                    cov = None
+            used = gone[s.key] == 0
+            cov = np.zeros((p, p))
+            try:
+                cov[np.ix_(used, used)] = np.linalg.inv(h[np.ix_(used, used)])
+            except np.linalg.LinAlgError:
+                cov = None
             old = prev_ll[s.key]
             converged = old is not None and abs(-2 * ll + 2 * old) / (abs(-2 * ll) + 0.1) < tol
+            width = np.array([1.0 if t == INTERCEPT else spans[(s.group, t)] for t in s.free])
+            runs = np.zeros(p) if cov is None else drifting_terms(cov @ u, cov, width)
+            converged = converged and not runs.any()
             if converged or p == 0 or it >= max_iter or cov is None:
-                done[s.key] = Fit(s, beta[s.key].copy(), cov, ll, n, converged or p == 0)
+                if not converged and p:
+                    warnings.warn(f"logistic model of {s.key} did not converge in {it} steps", stacklevel=2)
+                done[s.key] = Fit(s, beta[s.key].copy(), cov, ll, n, converged or p == 0, gone[s.key])
                 continue
             prev_ll[s.key] = ll
-            beta[s.key] = beta[s.key] + cov @ u
+            gone[s.key] = np.where(runs != 0, runs, gone[s.key])
+            beta[s.key] = np.where(runs != 0, runs * FAR / width, beta[s.key] + cov @ u)
     return done
 
 
+def _spans(patterns: DataFrame, specs: list[Spec], group_col: str) -> dict[tuple, float]:
+    """{(group, term): largest minus smallest value}."""
+    terms = sorted({t for s in specs for t in s.free if t != INTERCEPT})
+    if not terms:
+        return {}
+    rows = patterns.groupBy(group_col).agg(*[(F.max(t) - F.min(t)).cast("double").alias(t) for t in terms]).collect()
+    return {(r[group_col], t): r[t] for r in rows for t in terms}
+
+
 def coefficient_rows(fit: Fit) -> list[tuple]:
     """(term, estimate, std_error, z, p) for each free coefficient."""
     se = fit.se()
     out = []
-    for t, b, s in zip(fit.spec.free, fit.beta, se):
+    for t, b, s in zip(fit.spec.free, fit.estimates(), se):
         z = b / s if s and not math.isnan(s) and s > 0 else None
         out.append((t, float(b), float(s), z, dist.normal_two_sided(z) if z is not None else None))
     return out
@@ -233,71 +263,80 @@ def backward_step(patterns: DataFrame, groups: list, terms: list[str], y: str, g
     return current
 
 
+@dataclass
+class _Search:
+    """The search for one profile limit; ``inner`` and ``outer`` are (value, root of the rise in deviance)."""
+
+    side: int
+    b: float
+    step: float
+    inner: tuple[float, float]
+    outer: tuple[float, float] | None = None
+    last: str = ""
+
+    def move(self, root: float, target: float) -> bool:
+        """Take in the result at ``b`` and choose the next value; true once ``b`` is the limit."""
+        if abs(root - target) < 1e-7:
+            return True
+        where = "outer" if root > target else "inner"
+        setattr(self, where, (self.b, root))
+        if self.outer is None:
+            self.step *= 2
+            self.b += self.side * self.step
+            return False
+        (b0, r0), (b1, r1) = self.inner, self.outer
+        # the root is nearly a straight line in b; halve when one end stays put
+        share = 0.5 if where == self.last else (target - r0) / (r1 - r0)
+        self.last = "" if where == self.last else where
+        self.b = b0 + share * (b1 - b0)
+        return abs(b1 - b0) < 1e-10 * max(1.0, abs(b1))
+
+
 def profile_limits(
     patterns: DataFrame,
-    fit: Fit,
+    fits: list[Fit],
     y: str,
     group_col: str,
     threshold: float = 3.841459,
-    max_rounds: int = 60,
-) -> dict[str, tuple[float | None, float | None]]:
-    """Profile-likelihood limits of every coefficient of ``fit``.
-
-    For each coefficient and side, finds b where the deviance minimised with
-    that coefficient held at b exceeds the minimum by ``threshold``: first
-    bracketing outward in steps of the standard error, then bisection.  All
-    (coefficient, side) searches advance together, one batch of constrained
+    max_rounds: int = 100,
+) -> dict[tuple, tuple[float | None, float | None]]:
+    """Profile-likelihood limits {(model key, term): (lower, upper)} of every coefficient of ``fits``.
+
+    A limit is the value at which the deviance minimised with the coefficient
+    held there exceeds the minimum by ``threshold``.  The profile deviance is
+    convex, so it exists on every side to which the estimate does not run off;
+    there it is None.  All searches advance together, one batch of constrained
     fits per round.
     """
-    s0 = fit.spec
-    se = fit.se()
-    dev0 = fit.deviance
-    state = {}
-    for j, t in enumerate(s0.free):
-        for side in (-1, 1):
-            step = se[j] if se[j] > 0 and not math.isnan(se[j]) else 1.0
-            state[(t, side)] = {"lo": float(fit.beta[j]), "hi": None, "step": step, "b": float(fit.beta[j]) + side * step, "j": j, "n": 0}
-    result: dict[tuple, float | None] = {}
-    warm: dict = {}
+    target = math.sqrt(threshold)
+    models = {f.spec.key: f for f in fits}
+    searches, limits, warm = {}, {}, {}
+    for f in fits:
+        for j, (t, se) in enumerate(zip(f.spec.free, f.se())):
+            at = float(f.beta[j])
+            for side in (-1, 1):
+                key = (f.spec.key, t, side)
+                if f.unbounded[j] == side:
+                    limits[key] = None
+                    continue
+                step = target * float(se) if se > 0 else 4.0
+                searches[key] = _Search(side, at + side * step, step, (at, 0.0))
+                warm[key] = np.delete(f.beta, j)
     for _ in range(max_rounds):
-        pending = {k: v for k, v in state.items() if k not in result}
-        if not pending:
+        if not searches:
             break
         specs = []
-        for (t, side), st in pending.items():
-            free = [x for x in s0.free if x != t]
-            specs.append(Spec((t, side), s0.group, free, {**s0.fixed, t: st["b"]}))
-            if (t, side) not in warm:
-                warm[(t, side)] = [fit.beta[s0.free.index(x)] for x in free]
-        fits = fit_batch(patterns, specs, y, group_col, start=warm)
-        for key, f in fits.items():
-            st = state[key]
-            warm[key] = list(f.beta)
-            excess = f.deviance - dev0 - threshold
-            st["n"] += 1
-            if st["hi"] is None:
-                if excess > 0:
-                    st["hi"] = st["b"]
-                else:
-                    st["lo"] = st["b"]
-                    st["step"] *= 2
-                    st["b"] = st["b"] + key[1] * st["step"]
-                    if abs(st["b"]) > 1e6 or st["n"] > 40:
-                        result[key] = None
-                    continue
-            else:
-                if excess > 0:
-                    st["hi"] = st["b"]
-                else:
-                    st["lo"] = st["b"]
-            if abs(st["hi"] - st["lo"]) < 1e-7 * max(1.0, abs(st["b"])):
-                result[key] = (st["hi"] + st["lo"]) / 2
-                continue
-            st["b"] = (st["lo"] + st["hi"]) / 2
-    out = {}
-    for t in s0.free:
-        out[t] = (result.get((t, -1)), result.get((t, 1)))
-    return out
+        for (k, t, side), search in searches.items():
+            spec = models[k].spec
+            specs.append(Spec((k, t, side), spec.group, [x for x in spec.free if x != t], {**spec.fixed, t: search.b}))
+        for key, f in fit_batch(patterns, specs, y, group_col, start=warm).items():
+            warm[key] = f.beta
+            root = math.sqrt(max(f.deviance - models[key[0]].deviance, 0.0))
+            if searches[key].move(root, target):
+                limits[key] = searches.pop(key).b
+    if searches:
+        raise RuntimeError(f"no profile limit found in {max_rounds} rounds for {sorted(searches, key=repr)}")
+    return {(f.spec.key, t): (limits[(f.spec.key, t, -1)], limits[(f.spec.key, t, 1)]) for f in fits for t in f.spec.free}
 
 
 def diagnostics(df: DataFrame, fit: Fit, y: str) -> DataFrame:

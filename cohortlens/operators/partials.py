@@ -33,3 +33,19 @@ def sum_over_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], np.ndarray],
     for r in rows:
         total += np.asarray(r.v, dtype=float)
     return total
+
+
+# distance, in spans of a term, at which its rows no longer count
+FAR = 40.0
+
+
+def drifting_terms(step: np.ndarray, cov: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Direction (-1, 1, or 0 for none) in which each coefficient runs to infinity.
+
+    Where the likelihood only keeps rising, as for a flag without events, the
+    information about the coefficient dies out like exp(b) and every Newton step
+    moves it on by about one.  A finite estimate settles instead.
+    """
+    move = step * spans
+    runs = (np.sqrt(np.abs(np.diag(cov))) * spans > 50) & (np.abs(move) > 0.5) & (np.abs(move) < 2)
+    return np.where(runs, np.sign(move), 0.0)

@@ -46,7 +46,7 @@ def cox_reduced_coef_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hr_rows(fit: cox.CoxFit) -> list[tuple]:
     rows = []
-    for t, b, s in zip(fit.terms, fit.beta, fit.se()):
+    for t, b, s in zip(fit.terms, fit.estimates(), fit.se()):
         rows.append((t, cox._safe_exp(b), cox._safe_exp(-b), cox._safe_exp(b - Z975 * s), cox._safe_exp(b + Z975 * s)))
     return rows
 
@@ -71,7 +71,7 @@ def cox_step_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     m = CoxModels(spark, data_dir)
     fit = cox.backward_step(m.data, m.terms)
     aic = fit.aic if fit.terms else -2 * fit.loglik
-    rows = [(t, float(b), float(s), aic) for t, b, s in zip(fit.terms, fit.beta, fit.se())]
+    rows = [(t, float(b), float(s), aic) for t, b, s in zip(fit.terms, fit.estimates(), fit.se())]
     return small_frame(spark, rows, "term string, coef double, se double, aic double")
 
 

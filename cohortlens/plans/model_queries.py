@@ -77,15 +77,11 @@ def logit_odds_ratio_wald(spark: SparkSession, data_dir: str) -> DataFrame:
 def logit_odds_ratio_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odds ratios with profile-likelihood 95% limits per cohort and term."""
     m = LogitModels(spark, data_dir)
-    rows = []
-    for c in COHORTS:
-        f = m.fits[c]
-        limits = lg.profile_limits(m.patterns, f, "outcome_var", "cohort")
-        for j, term in enumerate(f.spec.free):
-            lo, hi = limits[term]
-            rows.append((
-                c, term, _exp(f.beta[j]), _exp(lo), _exp(hi),
-            ))
+    limits = lg.profile_limits(m.patterns, [m.fits[c] for c in COHORTS], "outcome_var", "cohort")
+    rows = [
+        (c, term, _exp(b), *map(_exp, limits[(c, term)]))
+        for c in COHORTS for term, b in zip(m.fits[c].spec.free, m.fits[c].estimates())
+    ]
     return small_frame(spark, rows, "cohort int, term string, odds_ratio double, lower double, upper double")
 
 
