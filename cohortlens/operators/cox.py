@@ -51,17 +51,26 @@ class CoxData:
     spans: np.ndarray  # largest minus smallest value of each term
 
 
-def prepare(df: DataFrame, time_col: str, event_col: str, terms: list[str]) -> CoxData:
-    """Compress the rows with a known time to patterns; fail on a constant term."""
+def prepare(df: DataFrame, time_col: str, event_col: str, terms: list[str], entry_col: str | None = None) -> CoxData:
+    """Compress the rows with a known time to patterns; fail on a constant term.
+
+    With ``entry_col`` a row is at risk only after its entry time.  It then also
+    counts with the opposite sign at its entry, which takes it out of the risk
+    sets of all earlier events.
+    """
     used = df.select(
         F.col(time_col).cast("double").alias("_t"),
-        F.col(event_col).cast("int").alias("_e"),
+        F.coalesce(F.col(event_col).cast("int"), F.lit(0)).alias("_e"),
+        F.lit(1.0).alias("_n"),
+        *([F.col(entry_col).cast("double").alias("_entry")] if entry_col else []),
         *[F.col(t).cast("double").alias(t) for t in terms],
     ).filter(F.col("_t").isNotNull())
-    used = used.na.fill(0, subset=["_e"])
-    pats = used.groupBy("_t", "_e", *terms).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    if entry_col:
+        entries = used.select(F.col("_entry").alias("_t"), F.lit(0).alias("_e"), F.lit(-1.0).alias("_n"), *terms)
+        used = used.drop("_entry").unionByName(entries)
+    pats = used.groupBy("_t", "_e", F.signum("_n").alias("_side"), *terms).agg(F.sum("_n").alias("_n"))
     pats = materialize(pats)
-    stats = pats.agg(
+    stats = pats.filter("_side > 0").agg(
         F.sum("_n").alias("n"),
         F.sum(F.col("_n") * F.col("_e")).alias("d"),
         *[(F.sum(F.col("_n") * F.col(t)) / F.sum("_n")).alias(f"m_{t}") for t in terms],

@@ -163,7 +163,7 @@ def fit_batch(
     specs: list[Spec],
     y: str,
     group_col: str,
-    max_iter: int = 25,
+    max_iter: int = 50,
     tol: float = 1e-10,
     start: dict | None = None,
 ) -> dict[object, Fit]:
@@ -171,7 +171,7 @@ def fit_batch(
     beta = {s.key: (np.array(start[s.key], float) if start and s.key in start else np.zeros(len(s.free))) for s in specs}
     gone = {s.key: np.zeros(len(s.free)) for s in specs}  # directions of coefficients that run to infinity
     spans = _spans(patterns, specs, group_col)
-    prev_ll = {s.key: None for s in specs}
+    last: dict[object, tuple] = {}  # log-likelihood and coefficients of the last step that raised it
     done: dict[object, Fit] = {}
     for it in range(max_iter + 1):
         active = [s for s in specs if s.key not in done]
@@ -199,8 +199,12 @@ def fit_batch(
                 cov[np.ix_(used, used)] = np.linalg.inv(h[np.ix_(used, used)])
             except np.linalg.LinAlgError:
                 cov = None
-            old = prev_ll[s.key]
-            converged = old is not None and abs(-2 * ll + 2 * old) / (abs(-2 * ll) + 0.1) < tol
+            old, at = last.get(s.key, (None, None))
+            converged = old is not None and cov is not None and abs(-2 * ll + 2 * old) / (abs(-2 * ll) + 0.1) < tol
+            if old is not None and not converged and (cov is None or not ll >= old) and it < max_iter:
+                # the step went too far: halve it
+                beta[s.key] = (beta[s.key] + at) / 2
+                continue
             width = np.array([1.0 if t == INTERCEPT else spans[(s.group, t)] for t in s.free])
             runs = np.zeros(p) if cov is None else drifting_terms(cov @ u, cov, width)
             converged = converged and not runs.any()
@@ -209,7 +213,7 @@ def fit_batch(
                     warnings.warn(f"logistic model of {s.key} did not converge in {it} steps", stacklevel=2)
                 done[s.key] = Fit(s, beta[s.key].copy(), cov, ll, n, converged or p == 0, gone[s.key])
                 continue
-            prev_ll[s.key] = ll
+            last[s.key] = ll, beta[s.key]
             gone[s.key] = np.where(runs != 0, runs, gone[s.key])
             beta[s.key] = np.where(runs != 0, runs * FAR / width, beta[s.key] + cov @ u)
     return done
@@ -319,9 +323,10 @@ def profile_limits(
                 if f.unbounded[j] == side:
                     limits[key] = None
                     continue
-                step = target * float(se) if se > 0 else 4.0
-                searches[key] = _Search(side, at + side * step, step, (at, 0.0))
-                warm[key] = np.delete(f.beta, j)
+                # an estimate that runs off the other way is searched from zero
+                step = target * float(se) if se > 0 else 1.0
+                searches[key] = _Search(side, at + side * step if se > 0 else 0.0, step, (at, 0.0))
+                warm[key] = np.delete(np.where(f.unbounded != 0, 0.0, f.beta), j)
     for _ in range(max_rounds):
         if not searches:
             break
@@ -330,7 +335,7 @@ def profile_limits(
             spec = models[k].spec
             specs.append(Spec((k, t, side), spec.group, [x for x in spec.free if x != t], {**spec.fixed, t: search.b}))
         for key, f in fit_batch(patterns, specs, y, group_col, start=warm).items():
-            warm[key] = f.beta
+            warm[key] = np.where(f.unbounded != 0, 0.0, f.beta)
             root = math.sqrt(max(f.deviance - models[key[0]].deviance, 0.0))
             if searches[key].move(root, target):
                 limits[key] = searches.pop(key).b

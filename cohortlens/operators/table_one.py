@@ -70,17 +70,20 @@ def continuous_summary(df: DataFrame, variables: list[str], by: str, by_labels:
     )
 
 
-def quartile_summary(df: DataFrame, variables: list[str], by: str, by_labels: dict) -> DataFrame:
-    """n, median, q1, q3 (linear interpolation, position (n-1)p) per variable and group."""
+def quartile_summary(df: DataFrame, variables: list[str], by: dict[str, tuple[str, dict]]) -> DataFrame:
+    """n, median, q1, q3 (linear interpolation, position (n-1)p) per variable and stratum.
+
+    ``by`` maps output names to (column, {value: label}).
+    """
     long = df.select(
-        label(F.col(by), by_labels, None).alias(by), *variables
-    ).unpivot([by], variables, "variable", "value")
+        *[label(F.col(c), m, None).alias(name) for name, (c, m) in by.items()], *variables
+    ).unpivot(list(by), variables, "variable", "value")
     q = F.percentile(F.col("value").cast("double"), F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75)))
     return (
         long.filter(F.col("value").isNotNull())
-        .groupBy("variable", by)
+        .groupBy("variable", *by)
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .select("variable", by, "n",
+        .select("variable", *by, "n",
                 F.col("q")[0].alias("median"), F.col("q")[1].alias("q1"), F.col("q")[2].alias("q3"))
     )
 

@@ -85,6 +85,18 @@ def forest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "term string, n bigint, events bigint, hr double, lower double, upper double, p_value double")
 
 
+def forest_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures below the forest plot: rows, events, global likelihood-ratio test, AIC and concordance."""
+    m = CoxModels(spark, data_dir, REDUCED_TERMS)
+    fit = m.fit()
+    _, statistic, _, p_value = cox.global_tests(fit)[0]
+    concordance = cox.concordance(m.frame, fit, "time_to_event", "outcome_var")
+    return small_frame(
+        spark, [(m.data.n_rows, m.data.n_events, statistic, p_value, fit.aic, concordance)],
+        "n bigint, events bigint, statistic double, p_value double, aic double, concordance double",
+    )
+
+
 def _schoenfeld(m: CoxModels, fit: cox.CoxFit) -> DataFrame:
     """Per event row and term: time, covariate minus its risk-set mean, and the scaled residual.
 

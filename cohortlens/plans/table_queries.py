@@ -53,7 +53,15 @@ def t1_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def t1_median_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and quartiles of age and follow-up time by cohort."""
-    return t1.quartile_summary(_frame(spark, data_dir), CONTINUOUS, "cohort", COHORT_LABELS)
+    return t1.quartile_summary(_frame(spark, data_dir), CONTINUOUS, {"cohort": ("cohort", COHORT_LABELS)})
+
+
+def t1_stratified_median_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and quartiles of age by cohort and outcome."""
+    return t1.quartile_summary(
+        _frame(spark, data_dir), ["age_at_diag"],
+        {"cohort": ("cohort", COHORT_LABELS), "outcome": ("outcome_var", DIED_ALIVE)},
+    )
 
 
 def t1_chisq(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +110,7 @@ def table_one_report_to(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
             {"cohort": ("cohort", COHORT_LABELS), "outcome": ("outcome_var", DIED_ALIVE)},
         ),
         "continuous": t1.continuous_summary(frame, CONTINUOUS, "cohort", COHORT_LABELS),
-        "median_iqr": t1.quartile_summary(frame, CONTINUOUS, "cohort", COHORT_LABELS),
+        "median_iqr": t1.quartile_summary(frame, CONTINUOUS, {"cohort": ("cohort", COHORT_LABELS)}),
         "chisq": t1.association_tests(frame, list(CATEGORICAL), "cohort"),
         "ranksum": t1.rank_sum_tests(frame, CONTINUOUS, "cohort", 1, 2),
         "ci": t1_ci_from(frame),

@@ -117,3 +117,93 @@ def test_cox_without_events_says_so(spark):
     df = spark.createDataFrame([(1.0, 0, 0.0), (2.0, 0, 1.0)], "t double, e int, a double")
     with pytest.raises(cox.NoEventsError, match="no row used has an event"):
         cox.prepare(df, "t", "e", ["a"])
+
+
+def _with_separated_flag():
+    # made-up rows: flag f is never set on a row with an event
+    rng = np.random.default_rng(8)
+    rows = [(float(t), int(e), float(a), 0.0) for t, e, a in
+            zip(rng.integers(1, 30, 200), rng.random(200) < 0.25, rng.normal(0, 1, 200).round(1))]
+    return rows + [(float(t), 0, float(a), 1.0) for t, a in zip(rng.integers(1, 30, 40), rng.normal(0, 1, 40).round(1))]
+
+
+def test_cox_flag_without_events_runs_to_minus_infinity(spark):
+    df = spark.createDataFrame(_with_separated_flag(), "t double, e int, a double, f double")
+    fit = cox.fit_many(cox.prepare(df, "t", "e", ["a", "f"]), [["a", "f"]])[0]
+    # in the limit the rows with the flag are in no risk set
+    rest = cox.fit_many(cox.prepare(df.filter("f = 0"), "t", "e", ["a"]), [["a"]])[0]
+    a, f = cox.coef_rows(fit)
+    assert f[1] == -math.inf and f[2] == 0 and math.isnan(f[3]) and f[5] is None
+    assert np.allclose(a[1:], cox.coef_rows(rest)[0][1:], rtol=1e-6)
+    assert math.isclose(fit.loglik, rest.loglik, rel_tol=1e-9)
+    wald = {name: statistic for name, statistic, _, _ in cox.global_tests(fit)}["wald"]
+    assert math.isclose(wald, (rest.beta[0] / rest.se()[0]) ** 2, rel_tol=1e-6)
+
+
+def test_cox_late_entry_matches_brute_force(spark):
+    rng = np.random.default_rng(3)
+    n = 160
+    begin, x = rng.integers(0, 10, n), rng.integers(0, 3, n).astype(float)
+    end, e = begin + rng.integers(1, 12, n), rng.integers(0, 2, n)
+    df = spark.createDataFrame(
+        [(int(b), int(t), int(ev), float(v)) for b, t, ev, v in zip(begin, end, e, x)], "b int, t int, e int, x double")
+    data = cox.prepare(df, "t", "e", ["x"], entry_col="b")
+    fit = cox.fit_many(data, [["x"]])[0]
+    assert (data.n_rows, data.n_events) == (n, e.sum())
+
+    def loglik(beta):
+        total = 0.0
+        for t in sorted(set(end[e == 1])):
+            risk, dead = (begin < t) & (t <= end), (end == t) & (e == 1)
+            r, d = np.exp(x[risk] * beta).sum(), np.exp(x[dead] * beta).sum()
+            total += (x[dead] * beta).sum() - sum(math.log(r - k / dead.sum() * d) for k in range(dead.sum()))
+        return total
+
+    b = fit.beta[0]
+    assert math.isclose(fit.loglik, loglik(b), rel_tol=1e-9)
+    assert abs(loglik(b + 1e-5) - loglik(b - 1e-5)) / 2e-5 < 1e-4
+
+
+def test_profile_limits_reach_the_threshold(spark):
+    # 12 of 60 rows have the outcome: the deviance at intercept b is known in closed form
+    df = spark.createDataFrame([(1, int(i < 12)) for i in range(60)], "g int, y int")
+    pats = logit.compress(df, "y", [], "g")
+    fit = logit.fit_batch(pats, [logit.Spec(1, 1, [logit.INTERCEPT])], "y", "g")[1]
+
+    def deviance(b):
+        return -2 * (12 * b - 60 * math.log1p(math.exp(b)))
+
+    limits = logit.profile_limits(pats, [fit], "y", "g")[(1, logit.INTERCEPT)]
+    assert limits[0] < fit.beta[0] < limits[1]
+    for b in limits:
+        assert math.isclose(deviance(b) - deviance(math.log(12 / 48)), 3.841459, rel_tol=1e-6)
+
+
+def test_logit_flag_without_events_has_only_an_upper_limit(spark):
+    df = spark.createDataFrame([(1, *r) for r in _with_separated_flag()], "g int, t double, e int, a double, f double")
+    terms = [logit.INTERCEPT, "a", "f"]
+    pats = logit.compress(df, "e", ["a", "f"], "g")
+    fit = logit.fit_batch(pats, [logit.Spec(1, 1, terms)], "e", "g")[1]
+    rest = logit.fit_batch(logit.compress(df.filter("f = 0"), "e", ["a"], "g"), [logit.Spec(1, 1, terms[:2])], "e", "g")[1]
+    assert fit.estimates()[2] == -math.inf and math.isnan(fit.se()[2])
+    assert np.allclose(fit.estimates()[:2], rest.beta, rtol=1e-6) and np.allclose(fit.se()[:2], rest.se(), rtol=1e-6)
+    limits = logit.profile_limits(pats, [fit], "e", "g")
+    lower, upper = limits[(1, "f")]
+    assert lower is None
+    held = logit.fit_batch(pats, [logit.Spec(1, 1, terms[:2], {"f": upper})], "e", "g")[1]
+    assert math.isclose(held.deviance - rest.deviance, 3.841459, rel_tol=1e-5)
+    assert None not in limits[(1, "a")]
+
+
+def test_comparing_fits_turns_around(spark):
+    from cohortlens.plans.infection_queries import compare_fits
+
+    def fit(beta, var, gone):
+        return cox.CoxFit(["a", "f"], np.array(beta), np.diag(var), 0.0, 0.0, np.zeros(2), np.eye(2), 1, np.array(gone))
+
+    one, two = fit([0.5, 0.1], [0.04, 0.09], [0, 0]), fit([0.2, -40.0], [0.01, 0.0], [0, -1])
+    (_, _, _, ratio, lower, upper, p), f = compare_fits(one, two)
+    back = compare_fits(two, one)[0]
+    assert math.isclose(ratio, math.exp(0.3)) and math.isclose(ratio * back[3], 1) and math.isclose(p, back[6])
+    assert math.isclose(upper / lower, math.exp(2 * 1.959964 * math.sqrt(0.05)))
+    assert f[2] == 0 and f[3:] == (None,) * 4

@@ -3,6 +3,8 @@
 import pytest
 
 from cohortlens.plans import cohort_queries as cq
+from cohortlens.plans import extract_checks as ec
+from cohortlens.plans import infection_queries as iq
 from cohortlens.plans import study_sql as ssql
 from cohortlens.plans import survival_queries as sq
 from cohortlens.plans import survival_sql as vsql
@@ -25,6 +27,8 @@ CASES = [
     (cq.follow_up_other_death_censored, ssql.FOLLOW_UP_OTHER_DEATH_CENSORED_SQL),
     (cq.cohort_flow_counts, ssql.COHORT_FLOW_COUNTS_SQL),
     (cq.concept_person_counts, ssql.CONCEPT_PERSON_COUNTS_SQL),
+    (iq.infection_split_follow_up, iq.INFECTION_SPLIT_FOLLOW_UP_SQL),
+    (ec.extract_quality_report, ec.EXTRACT_QUALITY_REPORT_SQL),
     (sq.km_by_day, vsql.KM_BY_DAY_SQL),
     (sq.km_by_year, vsql.KM_BY_YEAR_SQL),
     (sq.na_curve_wide, vsql.NA_CURVE_WIDE_SQL),
