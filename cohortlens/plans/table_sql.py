@@ -46,6 +46,13 @@ T1_MEDIAN_IQR_SQL = f"""
            quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
     FROM ({_CONT_LONG}) l WHERE value IS NOT NULL GROUP BY variable, cohort"""
 
+T1_STRATIFIED_MEDIAN_IQR_SQL = f"""
+    SELECT 'age_at_diag' AS variable, CASE cohort WHEN 1 THEN 'Exposed' ELSE 'Control' END AS cohort,
+           CASE outcome_var WHEN 1 THEN 'Died' ELSE 'Alive' END AS outcome, count(age_at_diag)::BIGINT AS n,
+           quantile_cont(age_at_diag::DOUBLE, 0.5) AS median, quantile_cont(age_at_diag::DOUBLE, 0.25) AS q1,
+           quantile_cont(age_at_diag::DOUBLE, 0.75) AS q3
+    FROM ({SURVIVAL_FRAME_SQL}) f GROUP BY ALL"""
+
 _SUMMARY_COLUMNS = ["gender", "age_at_diag", "obesity", "sleep_apnea", "smoking", "alcohol",
                     "fam_hist_asthma", "outcome_var", "dead"]
 

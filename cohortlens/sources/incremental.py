@@ -2,9 +2,9 @@
 
 A batch is the set of source rows loaded on one calendar day.  Batches are
 applied in load order; each commit writes a new version of the target and
-then a commit record naming the last batch day it contains.  A run resumes
-after the last committed day, so a stop never loses or repeats a batch, and
-re-applying a batch leaves the target unchanged because a row only replaces
+then a commit record naming the latest load time it contains.  A run resumes
+after that time, so a stop never loses or repeats a batch, rows that arrive later
+on a committed day are still applied, and re-applying a batch leaves the target unchanged because a row only replaces
 the stored one when its load time is later.
 
 Because "latest load time wins" does not depend on the order in which rows
@@ -42,14 +42,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed_state(spark: SparkSession, target_dir: str) -> tuple[int, str | None]:
-    """(last committed version, last applied batch day as ISO text) of a target; (0, None) if new."""
+    """(last committed version, latest load time applied, as text) of a target; (0, None) if new."""
     log = f"{target_dir.rstrip('/')}/_commits"
     if not _exists(spark, log):
         return 0, None
-    rows = spark.read.schema("version int, last_day string").option("recursiveFileLookup", "true").json(log).orderBy(F.col("version").desc()).limit(1).collect()
+    rows = spark.read.schema("version int, last_load string").option("recursiveFileLookup", "true").json(log).orderBy(F.col("version").desc()).limit(1).collect()
     if not rows:
         return 0, None
-    return int(rows[0]["version"]), rows[0]["last_day"]
+    return int(rows[0]["version"]), rows[0]["last_load"]
 
 
 def merge_batches(
@@ -67,29 +67,29 @@ def merge_batches(
     """
     spark = source.sparkSession
     root = target_dir.rstrip("/")
-    version, last_day = committed_state(spark, root)
-    day = F.to_date(F.col(order_col))
-    pending_q = source.select(day.alias("d")).distinct()
-    if last_day is not None:
-        pending_q = pending_q.filter(F.col("d") > F.lit(last_day).cast("date"))
-    pending = sorted(r.d for r in pending_q.collect() if r.d is not None)
-    if pending:
-        step = days_per_commit or len(pending)
-        groups = [pending[i:i + step] for i in range(0, len(pending), step)]
-        if max_commits is not None:
-            groups = groups[:max_commits]
-        for g in groups:
-            lo, hi = g[0], g[-1]
-            batch = source.filter((day >= F.lit(lo)) & (day <= F.lit(hi)))
-            if version > 0:
-                merged = upsert(spark.read.parquet(f"{root}/v={version}"), batch, key, order_col)
-            else:
-                merged = latest_version(batch, key, order_col)
-            version += 1
-            merged.write.mode("overwrite").parquet(f"{root}/v={version}")
-            small_frame(spark, [(version, hi.isoformat())], "version int, last_day string").coalesce(1).write.mode(
-                "overwrite"
-            ).json(f"{root}/_commits/{version:08d}")
+    version, last = committed_state(spark, root)
+    loaded = F.col(order_col)
+
+    def time(text: str):
+        return F.lit(text).cast(source.schema[order_col].dataType)
+
+    new = source if last is None else source.filter(loaded > time(last))
+    days = new.groupBy(F.to_date(loaded).alias("day")).agg(F.max(loaded).cast("string").alias("last")).collect()
+    pending = [r.last for r in sorted((r for r in days if r.day is not None), key=lambda r: r.day)]
+    step = days_per_commit or max(len(pending), 1)
+    for until in [pending[i:i + step][-1] for i in range(0, len(pending), step)][:max_commits]:
+        batch = source.filter(loaded <= time(until))
+        if last is not None:
+            batch = batch.filter(loaded > time(last))
+        if version > 0:
+            merged = upsert(spark.read.parquet(f"{root}/v={version}"), batch, key, order_col)
+        else:
+            merged = latest_version(batch, key, order_col)
+        version, last = version + 1, until
+        merged.write.mode("overwrite").parquet(f"{root}/v={version}")
+        small_frame(spark, [(version, last)], "version int, last_load string").coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{root}/_commits/{version:08d}")
     if version == 0:
         return source.limit(0)
     return spark.read.parquet(f"{root}/v={version}")

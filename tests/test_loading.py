@@ -100,3 +100,16 @@ def test_upsert_equals_latest_of_union(spark):
         got = incremental.upsert(stored, batch, "k", "ts")
         assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
     spark.conf.unset("cohortlens.broadcast.maxRows")
+
+
+def test_merge_applies_rows_that_arrive_later_on_a_committed_day(spark):
+    # made-up events: the second delivery adds a correction and a new event on the day already merged
+    schema = "event_id long, load_ts string, v string"
+    first = [(1, "2020-01-01 08:00:00.000001", "a"), (2, "2020-01-02 09:00:00", "b")]
+    later = first + [(1, "2020-01-02 10:00:00", "a2"), (3, "2020-01-02 11:00:00", "c")]
+    target = tempfile.mkdtemp(prefix="cohortlens-merge-")
+    for rows, want in ((first, {1: "a", 2: "b"}), (later, {1: "a2", 2: "b", 3: "c"})):
+        df = spark.createDataFrame(rows, schema).withColumn("load_ts", F.to_timestamp_ntz("load_ts"))
+        out = incremental.merge_batches(df, target, days_per_commit=1)
+        assert {r.event_id: r.v for r in out.collect()} == want
+    assert incremental.committed_state(spark, target)[0] == 3

@@ -35,6 +35,7 @@ CASES = [
     (tq.t1_categorical, tsql.T1_CATEGORICAL_SQL),
     (tq.t1_stratified, tsql.T1_STRATIFIED_SQL),
     (tq.t1_median_iqr, tsql.T1_MEDIAN_IQR_SQL),
+    (tq.t1_stratified_median_iqr, tsql.T1_STRATIFIED_MEDIAN_IQR_SQL),
     (tq.column_summary, tsql.COLUMN_SUMMARY_SQL),
     (tq.pairs_binned_counts, tsql.PAIRS_BINNED_COUNTS_SQL),
 ]
