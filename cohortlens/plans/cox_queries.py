@@ -177,7 +177,7 @@ def cox_zph(spark: SparkSession, data_dir: str) -> DataFrame:
     vu = fit.cov @ u
     rows = []
     for i, t in enumerate(fit.terms):
-        stat = d * vu[i] ** 2 / (fit.cov[i, i] * ss) if ss > 0 else None
+        stat = d * vu[i] ** 2 / (fit.cov[i, i] * ss) if ss > 0 and fit.cov[i, i] > 0 else None
         rows.append((t, stat, 1, dist.chi2_sf(stat, 1) if stat is not None else None))
     gl = float(u @ fit.cov @ u) * d / ss if ss > 0 else None
     rows.append(("GLOBAL", gl, len(fit.terms), dist.chi2_sf(gl, len(fit.terms)) if gl is not None else None))
