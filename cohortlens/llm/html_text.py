@@ -25,8 +25,16 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-#: Elements whose content is not text of the page.
-OPAQUE = frozenset("script style title textarea noscript template iframe object svg math select option button".split())
+#: Elements that hold no markup: they run to their closing tag, and their content is not text of the page.
+RAW = frozenset("script style title textarea noscript iframe".split())
+#: Elements with markup whose text is not text of the page.
+UNREAD = frozenset("template object svg math select option button".split())
+#: HTML elements that end an open drawing or formula, and the elements of those that may hold HTML.
+ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol "
+    "p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+HTML_IN_DRAWING = ("foreignobject", "desc", "title", "annotation-xml", "mi", "mo", "mn", "ms", "mtext")
 #: Elements that hold one block each; their blocks belong to the element around them.
 SINGLE = frozenset("p li h1 h2 h3 h4 h5 h6 dt dd pre blockquote figcaption".split())
 VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
@@ -79,8 +87,51 @@ def _around(name: str, attributes: str) -> float:
     return score
 
 
-def _pieces(page: str):
-    """Texts as (None, "", text) and tags as (name, "" or "/", attributes); comments and opaque elements are left out."""
+class _Unread:
+    """The open elements from the outermost one on whose text is left out."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.count: Counter[str] = Counter()
+
+    def in_drawing(self) -> bool:
+        """Whether tags are read as those of a drawing or formula, where any element may close itself."""
+        return bool(
+            self.names and (self.count["svg"] or self.count["math"]) and not any(self.count[n] for n in HTML_IN_DRAWING)
+        )
+
+    def _pop(self) -> str:
+        name = self.names.pop()
+        self.count[name] -= 1
+        return name
+
+    def takes(self, name: str, closing: str, rest: str, around: Counter[str]) -> bool:
+        """Whether a tag belongs to what is left out; ``around`` counts the open elements outside."""
+        if closing:
+            if self.count[name]:
+                while self._pop() != name:
+                    pass
+                return True
+            if around[name]:
+                # The end of an element around them ends all that are open in it.
+                self.names.clear()
+                self.count.clear()
+            return bool(self.names) or name in UNREAD
+        if name in ENDS_DRAWING:
+            while self.in_drawing():
+                self._pop()
+        if name in ("option", "button") and self.names and self.names[-1] == name:
+            self._pop()
+        if not self.names and name not in UNREAD:
+            return False
+        if name not in VOID and not (rest.endswith("/>") and (name in UNREAD or self.in_drawing())):
+            self.names.append(name)
+            self.count[name] += 1
+        return True
+
+
+def _pieces(page: str, unread: _Unread):
+    """Texts as (None, "", text) and tags as (name, "" or "/", attributes); comments and raw elements are left out."""
     at, quotes_close = 0, True
     while (tag := page.find("<", at)) >= 0:
         if found := _NAME.match(page, tag):
@@ -92,7 +143,7 @@ def _pieces(page: str):
                 return
             name, closing = found[1].lower(), page[tag + 1] == "/"
             at = end
-            if name in OPAQUE and not closing:
+            if name in RAW and not closing and not unread.in_drawing():
                 close = re.compile(f"</{re.escape(name)}(?=[\\s/>])", re.I).search(page, end)
                 if not close:
                     return
@@ -102,6 +153,8 @@ def _pieces(page: str):
         elif page.startswith(("<!", "<?"), tag):
             yield None, "", page[at:tag]
             mark = "-->" if page.startswith("<!--", tag) else ">"
+            if page.startswith("<![CDATA[", tag) and unread.in_drawing():
+                mark = "]]>"
             end = page.find(mark, tag + 2)
             if end < 0:
                 return
@@ -131,7 +184,12 @@ def blocks_of(page: str) -> list[Block]:
         texts.clear()
         linked = 0
 
-    for name, closing, rest in _pieces(page):
+    unread = _Unread()
+    for name, closing, rest in _pieces(page, unread):
+        if unread.names or name in UNREAD:
+            if name is None or unread.takes(name, closing, rest, open_names):
+                in_link = in_link and not (name == "a" and closing)
+                continue
         if name is None:
             text = html.unescape(rest) if "&" in rest else rest
             texts.append(text)

@@ -136,6 +136,18 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in html_text.extract_text(pages).orderBy("page_id").collect()][:3] == [text, "", ""]
 
 
+@pytest.mark.parametrize("unread", [
+    '<svg class="icon"/>', '<math display="inline" />', "<svg><path d='M0'/><title/><style/><text>left out</text></svg>",
+    "<svg><g><path d='M0'>", "<svg><style><![CDATA[a > b { } <p>]]></style></svg>", "<template><p>left out<p></template>",
+    "<datalist><option value=a>left out<option value=b></datalist>", "<div><button>left out</div>", "<select><option>left out</select>",
+    "<object data=a><p>left out</p></object>", "<button>left <b>out</b><button>left out</button>", "<svg><foreignObject><p>left out</p></foreignObject></svg>",
+])
+def test_text_after_elements_that_are_left_out_stays(unread):
+    first, last = (f"{word} part of a story that has quite a few words, so that it looks like one." for word in ("First", "Last"))
+    page = f"<body><article><p>{first}</p>{unread}<p>{last}</p></article><svg></svg></body>"
+    assert html_text.main_text(page) == f"{first}\n{last}"
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = random.Random(2)
     for _ in range(50):
