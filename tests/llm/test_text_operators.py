@@ -236,6 +236,19 @@ def test_personal_data_equals_plain_patterns(spark):
     assert found[4].s == "iban:5:32" and found[5].s == "national_id:4:15" and found[6].s == ""
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up texts around the published example numbers.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201", "NO93 8601 1117 947",
+               "GB29 NWBK 6016 1331 9268 19", "PL61 1090 1014 0000 0712 1981 2874", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [n + after for n in numbers for after in ("", " BIC", " EUR 250", " 2024", ", AB", " and")]
+    texts += [" ".join(numbers), "NR12 " + numbers[0], numbers[0][:-1] + "3 BIC", numbers[0] + "X"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    spans = F.filter("personal_data", lambda s: s["kind"] == "iban")
+    found = pii.find_personal_data(rows).orderBy("doc_id").select("text", spans.alias("spans")).collect()
+    got = [[r.text[s.start : s.end] for s in r.spans] for r in found]
+    assert got == [[n] for n in numbers for _ in range(6)] + [numbers, numbers[:1], [], []]
+
+
 def test_mix_meets_its_targets(docs, no_docs):
     rows = mixing.mix_sources(docs, weights=(1, 2, 3), most_repeats=3).collect()
     again = mixing.mix_sources(docs.repartition(3), weights=(1, 2, 3), most_repeats=3).collect()
