@@ -13,6 +13,7 @@ import html
 import re
 from collections import Counter, deque
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -53,6 +54,9 @@ BOILERPLATE_WORDS = frozenset(
 )
 BOILERPLATE_WORD_SCORE, CONTENT_WORD_SCORE = -5, 2
 
+#: A block with this score or more reads like a part of an article.
+ARTICLE_SCORE = 1.0
+
 #: Strength of the ties between blocks of one element, and between neighbours one step apart in the element tree.
 TIE, STEP_TIE = 3.0, 1.5
 
@@ -63,6 +67,16 @@ _LABEL_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?=[\s>=/])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
+@dataclass
+class Judge:
+    """An element that says something about its text: what it says, the judge around it, and its blocks."""
+
+    score: float
+    outer: int
+    start: int
+    end: int = -1
+
+
 @dataclass
 class Block:
     text: str
@@ -84,7 +98,8 @@ def _around(name: str, attributes: str) -> float:
             score += CONTENT_WORD_SCORE
         if _HIDDEN.search(attributes):
             score += BOILERPLATE_WORD_SCORE
-    return score
+    # The labels of the whole page don't tell its parts apart.
+    return max(score, 0.0) if name in ("html", "body") else score
 
 
 class _Unread:
@@ -130,6 +145,31 @@ class _Unread:
         return True
 
 
+def _judge(blocks: list[Block], judged_by: list[int], judges: list[Judge]) -> None:
+    """Set what the elements around each block say about it; the innermost counts.
+
+    An element that speaks for boilerplate is not heard if it holds most of the page's
+    text and nothing outside it reads like an article: it is the page, not a part of it.
+    """
+    sizes = [0, *accumulate(len(b.text) for b in blocks)]
+    start, end = 0, len(blocks)
+    # Elements with more than half of the text lie in one another, so each block is outside for the first time once.
+    for judge in judges[1:]:
+        if judge.score >= 0 or 2 * (sizes[judge.end] - sizes[judge.start]) <= sizes[-1]:
+            continue
+        for i in (*range(start, judge.start), *range(judge.end, end)):
+            blocks[i].around = judges[judged_by[i]].score
+            if block_score(blocks[i]) >= ARTICLE_SCORE:
+                break
+        else:
+            judge.score = judges[judge.outer].score
+            start, end = judge.start, judge.end
+            continue
+        break
+    for block, number in zip(blocks, judged_by):
+        block.around = judges[number].score
+
+
 def _pieces(page: str, unread: _Unread):
     """Texts as (None, "", text) and tags as (name, "" or "/", attributes); comments and raw elements are left out."""
     at, quotes_close = 0, True
@@ -168,8 +208,9 @@ def _pieces(page: str, unread: _Unread):
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, white space collapsed and character references decoded."""
     blocks: list[Block] = []
-    # Open elements as (name, what they say, number); the innermost that says something counts.
-    elements: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    judges, judged_by = [Judge(0.0, 0, 0)], []
+    # Open elements as (name, number of the innermost judge, number).
+    elements: list[tuple[str, int, int]] = [("", 0, 0)]
     open_names: Counter[str] = Counter()
     texts: list[str] = []
     linked, in_link, made, last_depth, least_depth = 0, False, 0, 1, 1
@@ -179,7 +220,8 @@ def blocks_of(page: str) -> list[Block]:
         text = " ".join("".join(texts).split())
         if text:
             steps = last_depth + len(elements) - 2 * least_depth
-            blocks.append(Block(text, linked, elements[-1][1], steps, elements[-1][2]))
+            blocks.append(Block(text, linked, 0.0, steps, elements[-1][2]))
+            judged_by.append(elements[-1][1])
             last_depth = least_depth = len(elements)
         texts.clear()
         linked = 0
@@ -205,7 +247,9 @@ def blocks_of(page: str) -> list[Block]:
                 if open_names[name]:
                     in_link = False
                     while True:
-                        gone = elements.pop()[0]
+                        gone, judge, _ = elements.pop()
+                        if judge != elements[-1][1]:
+                            judges[judge].end = len(blocks)
                         open_names[gone] -= 1
                         if gone == name:
                             break
@@ -214,10 +258,17 @@ def blocks_of(page: str) -> list[Block]:
                 made += 1
                 own = _around(name, rest)
                 # A header inside an article holds its title.
-                own = 0.0 if name == "header" and elements[-1][1] > 0 else own
-                elements.append((name, own or elements[-1][1], elements[-1][2] if name in SINGLE else made))
+                judge = elements[-1][1]
+                own = 0.0 if name == "header" and judges[judge].score > 0 else own
+                if own:
+                    judges.append(Judge(own, judge, len(blocks)))
+                    judge = len(judges) - 1
+                elements.append((name, judge, elements[-1][2] if name in SINGLE else made))
                 open_names[name] += 1
     end_block()
+    for judge in judges:
+        judge.end = len(blocks) if judge.end < 0 else judge.end
+    _judge(blocks, judged_by, judges)
     return blocks
 
 

@@ -148,6 +148,25 @@ def test_text_after_elements_that_are_left_out_stays(unread):
     assert html_text.main_text(page) == f"{first}\n{last}"
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<body class="has-sidebar">', "</body>"), ('<html class="no-banner"><body hidden>', "</body></html>"),
+    ("<body><form action=a>", "</form></body>"), ('<form><div id="page" class="with-sidebar">', "</div></form>"),
+    ('<body><div class="has-sidebar">', "</div><div>Some Company, all rights reserved.</div></body>"),
+])
+def test_labels_of_the_whole_page_do_not_count_against_its_text(before, after):
+    story = [f"{word} part of a story that has quite a few words, so that it looks like one." for word in ("First", "Next", "Last")]
+    side = "<div class=sidebar>Another story that is told elsewhere and has many words too, so that you click.</div>"
+    page = f"{before}<nav><a href=a>Home</a></nav>{''.join(f'<div>{part}</div>' for part in story)}{side}{after}"
+    found = html_text.main_text(page).split("\n")
+    assert found[:3] == story and not any("Another" in line or "Home" in line for line in found)
+
+
+def test_many_comments_do_not_become_the_main_text():
+    story = "A short story that has quite a few words, so that it looks like one, and then it ends here."
+    comments = "<p>I liked this story a lot and want to say so here at some length, as readers do.</p>" * 20
+    assert html_text.main_text(f"<body><div><p>{story}</p></div><div id=comments>{comments}</div></body>") == story
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = random.Random(2)
     for _ in range(50):
