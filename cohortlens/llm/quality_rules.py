@@ -16,8 +16,6 @@ from cohortlens.session import materialize
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 5
-#: Low bits of a window's sort key that hold its place in the text.
-PLACE_BITS = 26
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -35,21 +33,15 @@ def _repeated_window_words(words: Column) -> Column:
     hashes = F.transform(
         F.sequence(F.lit(0), F.size(words) - WINDOW), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])
     )
-    low = (1 << PLACE_BITS) - 1
 
     def repeated(h: Column) -> Column:
-        # Sorted by hash, equal windows are neighbours; each key carries its place in the low bits.
-        keys = F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
-
-        def same(a: Column, b: Column) -> Column:
-            place = lambda key: key.bitwiseAND(F.lit(low)).cast("int")
-            close = F.shiftright(a, PLACE_BITS) == F.shiftright(b, PLACE_BITS)
-            return F.when(close, F.get(h, place(a)) == F.get(h, place(b))).otherwise(False)
+        # Sorted by hash and then by place, equal windows are neighbours.
+        keys = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
 
         def places(k: Column) -> Column:
-            twice = F.filter(k, lambda x, i: F.coalesce(same(x, F.get(k, i - 1)), F.lit(False))
-                             | F.coalesce(same(x, F.get(k, i + 1)), F.lit(False)))
-            return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.lit(low))))
+            same = lambda x, i: F.coalesce(x["hash"] == F.get(k, i)["hash"], F.lit(False))
+            twice = F.filter(k, lambda x, i: same(x, i - 1) | same(x, i + 1))
+            return F.sort_array(F.transform(twice, lambda x: x["place"]))
 
         def covered(p: Column) -> Column:
             steps = F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(WINDOW)), F.lit(WINDOW)))

@@ -316,6 +316,14 @@ def test_rule_statistics_equal_plain_counts(spark, docs, no_docs):
     assert quality_rules.apply_quality_rules(no_docs).count() == 0
 
 
+def test_repeats_are_found_around_a_window_with_a_similar_hash(spark):
+    # The upper 38 bits of both windows' hashes are equal.
+    a, b = "one two three four w59430", "one two three four w1380370"
+    texts = [f"{a} x {b} y {a} z", f"{b} x {a} y {b} z"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.n_repeat_words for r in quality_rules.text_statistics(rows).collect()] == [10, 10]
+
+
 def test_a_host_is_judged_by_its_documents_and_by_other_hosts(spark):
     rows = [("bad", True)] * 50 + [("bad", False)] * 10 + [("good", False)] * 60 + [("one", True)]
     rows += [(f"other{i}", False) for i in range(10) for _ in range(60)]
