@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.matching import match_controls
 from cohortlens.operators.sampling import sample_exact
 from cohortlens.plans.study import HYPOTHESIS_COLUMNS, CohortStudy
 
@@ -91,6 +92,26 @@ def control_sample(spark: SparkSession, data_dir: str, seed: int = 40321) -> Dat
     return sample_exact(cs.control_hypothesis, n, seed).select(*HYPOTHESIS_COLUMNS)
 
 
+def matched_control_pairs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Each exposed patient with an unexposed one of the same gender and age at diagnosis.
+
+    The control had asthma, and was alive, at the exposed patient's infection date.
+    """
+    cs = CohortStudy.from_dir(spark, data_dir)
+    strata = ["gender", "age_at_diag"]
+    people = cs.eligible.filter(F.col("age_at_diag") >= cs.design.min_age)
+    first_death = cs.deaths.groupBy("alf_pe").agg(F.min("death_date").alias("last_day"))
+    pairs = match_controls(
+        people.filter("cohort = 1").select("alf_pe", *strata, F.col("covid_onset").alias("day")),
+        people.filter("cohort = 2").select("alf_pe", *strata, F.col("asthma_onset").alias("first_day"))
+        .join(first_death, "alf_pe", "left"),
+        "alf_pe", strata, seed,
+    )
+    return pairs.select(
+        F.col("case_alf_pe").alias("exposed_alf_pe"), "control_alf_pe", *strata, F.col("day").alias("index_date")
+    )
+
+
 def _two_steps(df: DataFrame, names: tuple[str, str]) -> DataFrame:
     """Rows and distinct people of cohort 1 and cohort 2 of ``df``, as two step rows.
 
