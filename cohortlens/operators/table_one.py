@@ -168,18 +168,22 @@ def rank_sum_tests(df: DataFrame, variables: list[str], by: str, first_group, se
         if r is None or r.n1 == 0 or r.nn - r.n1 == 0:
             out.append((v, None, None))
             continue
-        n1, n2, nn = r.n1, r.nn - r.n1, r.nn
-        w_stat = r.r1 - n1 * (n1 + 1) / 2.0
-        var = n1 * n2 / 12.0 * ((nn + 1) - r.ties / (nn * (nn - 1)))
-        z = w_stat - n1 * n2 / 2.0
-        if var <= 0:
-            out.append((v, w_stat, None))
-            continue
-        z = (z - math.copysign(0.5, z) if z != 0 else 0.0) / math.sqrt(var)
-        out.append((v, w_stat, dist.normal_two_sided(z)))
+        out.append((v, *_rank_sum(r.r1, r.n1, r.nn, r.ties)))
     return small_frame(df.sparkSession, out, "variable string, w double, p_value double")
 
 
+def _rank_sum(r1: float, n1: int, nn: int, ties: float) -> tuple[float, float | None]:
+    """W and two-sided p of ``n1`` of ``nn`` values with rank sum ``r1``; ``ties`` is the sum of t^3 - t."""
+    n2 = nn - n1
+    w_stat = r1 - n1 * (n1 + 1) / 2.0
+    var = n1 * n2 / 12.0 * ((nn + 1) - ties / (nn * (nn - 1)))
+    if var <= 0:
+        return w_stat, None
+    z = w_stat - n1 * n2 / 2.0
+    z = (z - math.copysign(0.5, z) if z != 0 else 0.0) / math.sqrt(var)
+    return w_stat, dist.normal_two_sided(z)
+
+
 def wilson_interval(n: F.Column, total: F.Column, z: float = Z975):
     """(estimate, lower, upper) column expressions of the Wilson score interval."""
     p = n / total
@@ -188,3 +192,111 @@ def wilson_interval(n: F.Column, total: F.Column, z: float = Z975):
     centre = (p + z2 / (2 * total)) / denom
     half = z * F.sqrt(p * (1 - p) / total + z2 / (4 * total * total)) / denom
     return p, centre - half, centre + half
+
+
+def labelled_table(
+    df: DataFrame, variables: dict[str, dict | None], columns: dict[str, dict[str, int]], by: str, unknown: str = "Unknown"
+) -> DataFrame:
+    """A whole Table 1: one row for each variable, level and statistic, in the order of ``variables``.
+
+    ``variables`` maps a column to the labels of its values, or to None for a
+    quantity, which is described by mean, quartiles and the like; its level is
+    NULL.  ``columns`` names the value columns and says which rows each covers,
+    as {column of df: value}; {} covers all.  NULL values form the level
+    ``unknown``.  ``p_value`` compares the groups of ``by``: rank sums of the
+    first two for a quantity, else chi-square or Fisher's exact test.
+
+    The frame is read once, for the counts of each value in each stratum.  These
+    come to the Spark driver, so a quantity should have few distinct values, as
+    an age in years has.
+    """
+    strata = sorted({by, *(c for rows in columns.values() for c in rows)})
+    stratum = F.struct(*[F.col(c).cast("int").alias(c) for c in strata]).alias("stratum")
+    cells = (
+        df.select(stratum, *[F.col(v).cast("double").alias(v) for v in variables])
+        .unpivot(["stratum"], list(variables), "variable", "value")
+        .groupBy("variable", "stratum", "value").agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    counts: dict[str, dict[str, dict]] = {v: {c: {} for c in columns} for v in variables}
+    groups: dict[str, dict] = {v: {} for v in variables}
+    for cell in cells:
+        for name, rows in columns.items():
+            if all(cell.stratum[c] == x for c, x in rows.items()):
+                seen = counts[cell.variable][name]
+                seen[cell.value] = seen.get(cell.value, 0) + cell.n
+        group = cell.stratum[by]
+        if cell.value is not None and group is not None:
+            of_value = groups[cell.variable].setdefault(cell.value, {})
+            of_value[group] = of_value.get(group, 0) + cell.n
+    out = []
+    for variable, labels in variables.items():
+        found = counts[variable]
+        if labels is None:
+            p = _rank_sum_p(groups[variable])
+            parts = {None: {name: _quantity_statistics(found[name]) for name in columns}}
+        else:
+            p = _level_test_p(groups[variable])
+            present = {labels.get(value, unknown) for seen in found.values() for value in seen}
+            parts = {
+                level: {name: _level_statistics(found[name], labels, level, unknown) for name in columns}
+                for level in [*labels.values(), unknown] if level in present
+            }
+        known = {name: {"Non-missing": float(sum(n for x, n in found[name].items() if x is not None))} for name in columns}
+        for level, by_column in [*parts.items(), (None, known)]:
+            for statistic in next(iter(by_column.values())):
+                out.append((variable, level, statistic, *[by_column[name][statistic] for name in columns], p))
+    values = ", ".join(f"`{name}` double" for name in columns)
+    return small_frame(df.sparkSession, out, f"variable string, level string, statistic string, {values}, p_value double")
+
+
+def _level_statistics(seen: dict, labels: dict, level: str, unknown: str) -> dict[str, float | None]:
+    n, total = sum(k for x, k in seen.items() if labels.get(x, unknown) == level), sum(seen.values())
+    if not total:
+        return {"n": 0.0, "%": None, "CI low": None, "CI high": None}
+    p, z2 = n / total, Z975 ** 2
+    centre, half = p + z2 / (2 * total), Z975 * math.sqrt(p * (1 - p) / total + z2 / (4 * total ** 2))
+    scale = 100 / (1 + z2 / total)
+    return {"n": float(n), "%": 100 * p, "CI low": (centre - half) * scale, "CI high": (centre + half) * scale}
+
+
+def _quantity_statistics(seen: dict) -> dict[str, float | None]:
+    values = sorted((x, n) for x, n in seen.items() if x is not None)
+    n = sum(k for _, k in values)
+    names = ("Mean", "SD", "Median", "Q1", "Q3", "CI low", "CI high")
+    if not n:
+        return dict.fromkeys(names)
+
+    def at(place: int) -> float:
+        for x, k in values:
+            if place < k:
+                return x
+            place -= k
+        return values[-1][0]
+
+    def quantile(p: float) -> float:
+        low = math.floor((n - 1) * p)
+        share = (n - 1) * p - low
+        return at(low) + share * (at(low + 1) - at(low))
+
+    mean = math.fsum(x * k for x, k in values) / n
+    sd = math.sqrt(math.fsum(k * (x - mean) ** 2 for x, k in values) / (n - 1)) if n > 1 else None
+    half = None if sd is None else dist.t_quantile(0.975, n - 1) * sd / math.sqrt(n)
+    limits = (None, None) if half is None else (mean - half, mean + half)
+    return dict(zip(names, (mean, sd, quantile(0.5), quantile(0.25), quantile(0.75), *limits)))
+
+
+def _level_test_p(groups: dict) -> float | None:
+    kinds = sorted({g for of_value in groups.values() for g in of_value})
+    return _test_table([[groups[x].get(g, 0) for g in kinds] for x in sorted(groups)])[-1]
+
+
+def _rank_sum_p(groups: dict) -> float | None:
+    kinds = sorted({g for of_value in groups.values() for g in of_value})[:2]
+    if len(kinds) < 2:
+        return None
+    before, r1, n1, ties = 0, 0.0, 0, 0.0
+    for x in sorted(groups):
+        first, t = groups[x].get(kinds[0], 0), sum(groups[x].get(g, 0) for g in kinds)
+        r1, n1, ties = r1 + first * (before + (t + 1) / 2), n1 + first, ties + float(t) ** 3 - t
+        before += t
+    return _rank_sum(r1, n1, before, ties)[1]

@@ -18,7 +18,7 @@ from cohortlens.plans import tree_queries as rq
 from cohortlens.plans.study import ALL_FLAGS, CohortStudy
 from cohortlens.session import ensure_checkpoint_dir, new_run_dir, small_frame
 from cohortlens.sources import incremental, ingest
-from cohortlens.sources.sinks import write_csv, write_partitioned
+from cohortlens.sources.sinks import write_csv, write_ordered, write_partitioned
 from cohortlens.sources.tables import load, table_path
 from cohortlens.streaming import flags as streams
 
@@ -125,10 +125,21 @@ def cohort_population_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, MANIFEST)
 
 
+def table_one_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statistic of Table 1, for all patients, by cohort, and by cohort and outcome; also written as one CSV file."""
+    return tq.write_table_one(spark, data_dir, new_run_dir(spark, "table-one") + "/table_one")
+
+
 def table_one_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all Table 1 parts as CSV files; returns a manifest."""
-    m = tq.table_one_report_to(spark, data_dir, new_run_dir(spark, "table-one"))
-    return m.select(F.col("part").alias("output"), "path", "rows")
+    """Write the combined Table 1 as one CSV file; returns a manifest."""
+    path = new_run_dir(spark, "table-one") + "/table_one"
+    return small_frame(spark, [("table_one", path, tq.write_table_one(spark, data_dir, path).count())], MANIFEST)
+
+
+def survival_frame_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stacked analysis frame in order of person; returns it with each row's place in the files."""
+    path = new_run_dir(spark, "sorted-frame") + "/survival_frame"
+    return write_ordered(CohortStudy.from_dir(spark, data_dir).survival_frame(), path, "alf_pe")
 
 
 def logit_report_export(spark: SparkSession, data_dir: str) -> DataFrame:

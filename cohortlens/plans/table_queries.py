@@ -9,7 +9,6 @@ from cohortlens.functions import distributions as dist
 from cohortlens.operators import describe as ds
 from cohortlens.operators import table_one as t1
 from cohortlens.plans.study import ALL_FLAGS, PRIMARY_FLAGS, CohortStudy
-from cohortlens.sources.sinks import write_csv
 from cohortlens.session import small_frame
 
 YES_NO = {1: "Yes", 0: "No"}
@@ -99,24 +98,27 @@ def t1_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return t1_ci_from(_frame(spark, data_dir))
 
 
-def table_one_report_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write every Table 1 part as CSV under ``out_dir``; returns (part, path, rows)."""
-    frame = CohortStudy.from_dir(spark, data_dir).survival_frame()
-    parts = {
-        "categorical": t1.categorical_counts(frame, CATEGORICAL, {"cohort": ("cohort", COHORT_LABELS)}),
-        "overall": t1.categorical_counts(frame, CATEGORICAL),
-        "stratified": t1.categorical_counts(
-            frame, CATEGORICAL,
-            {"cohort": ("cohort", COHORT_LABELS), "outcome": ("outcome_var", DIED_ALIVE)},
-        ),
-        "continuous": t1.continuous_summary(frame, CONTINUOUS, "cohort", COHORT_LABELS),
-        "median_iqr": t1.quartile_summary(frame, CONTINUOUS, {"cohort": ("cohort", COHORT_LABELS)}),
-        "chisq": t1.association_tests(frame, list(CATEGORICAL), "cohort"),
-        "ranksum": t1.rank_sum_tests(frame, CONTINUOUS, "cohort", 1, 2),
-        "ci": t1_ci_from(frame),
-    }
-    rows = [(name, *write_csv(df, f"{out_dir.rstrip('/')}/{name}")) for name, df in parts.items()]
-    return small_frame(spark, rows, "part string, path string, rows bigint")
+#: Variables of the combined table, in its order; age is a quantity, the others have levels.
+TABLE_ONE_VARIABLES = {"outcome_var": DIED_ALIVE, "gender": CATEGORICAL["gender"], "age_at_diag": None} | {
+    f: YES_NO for f in ALL_FLAGS
+}
+#: Value columns of the combined table and the rows that each covers.
+TABLE_ONE_COLUMNS = {
+    "overall": {},
+    "exposed": {"cohort": 1},
+    "control": {"cohort": 2},
+    "exposed_died": {"cohort": 1, "outcome_var": 1},
+    "exposed_alive": {"cohort": 1, "outcome_var": 0},
+    "control_died": {"cohort": 2, "outcome_var": 1},
+    "control_alive": {"cohort": 2, "outcome_var": 0},
+}
+
+
+def write_table_one(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The study's Table 1 in one, written to ``path`` as one CSV file and returned in the file's order."""
+    table = t1.labelled_table(_frame(spark, data_dir), TABLE_ONE_VARIABLES, TABLE_ONE_COLUMNS, "cohort")
+    table.coalesce(1).write.option("header", True).csv(path)
+    return table
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:

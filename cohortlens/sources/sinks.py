@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cohortlens.operators.ordering import number_rows
+
 
 def write_csv(df: DataFrame, path: str, first_column: str | None = None) -> tuple[str, int]:
     """Write ``df`` as CSV with a header; ``first_column`` is moved to the front.
@@ -40,3 +42,14 @@ def write_partitioned(
         writer = writer.option(k, v)
     writer.save(path)
     return path
+
+
+def write_ordered(df: DataFrame, path: str, *order: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Write ``df`` as files that are in ascending order when read by name, and read it back.
+
+    ``position`` is each row's place over all files, from 1.  Every file is
+    written by its own task from its own range of ``order``.
+    """
+    placed = number_rows(df, *order).select("position", *df.columns)
+    placed.write.format(fmt).options(**options).save(path)
+    return df.sparkSession.read.schema(placed.schema).format(fmt).options(**options).load(path)
