@@ -18,12 +18,16 @@ the number of models.
 from __future__ import annotations
 
 import math
+import statistics
 import warnings
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cohortlens.functions import distributions as dist
 from cohortlens.operators.partials import FAR, drifting_terms, sum_over_partitions
@@ -371,3 +375,42 @@ def diagnostics(df: DataFrame, fit: Fit, y: str) -> DataFrame:
         "*", mu.alias("mu"), dev.alias("dev_resid"), pearson.alias("pearson_resid"),
         lev.alias("leverage"), cooks.alias("cooks_distance"),
     )
+
+
+#: Positions that one row unfolds to at most.
+_BLOCK = 1 << 16
+
+
+@F.pandas_udf(DoubleType())
+def _normal_quantile(p: pd.Series) -> pd.Series:
+    return pd.Series(map(statistics.NormalDist().inv_cdf, p), dtype=float)
+
+
+def qq_points(patterns: DataFrame, fits: dict[object, Fit], y: str, group_col: str) -> DataFrame:
+    """Normal Q-Q plot of the standardised deviance residuals of each group's model.
+
+    ``patterns`` is the compressed frame the models were fitted to.  One row for
+    each of its rows: ``position`` from 1 in order of residual, the residual as
+    ``sample`` and the normal quantile of (position - 0.5) / n as
+    ``theoretical``.  Where coefficients are infinite, rows whose fitted
+    probability runs to 0 or 1 have residual 0.
+
+    Rows with equal covariates have equal residuals, so only patterns are sorted.
+    """
+    parts = []
+    for group, fit in fits.items():
+        rows = diagnostics(patterns.filter(F.col(group_col) == group), fit, y)
+        certain = F.lit(bool(fit.unbounded.any())) & (F.least("mu", 1 - F.col("mu")) < math.exp(-FAR / 2))
+        residual = F.when(certain, 0.0).otherwise(F.col("dev_resid") / F.sqrt(1 - F.col("leverage")))
+        parts.append(rows.select(group_col, "_n", residual.alias("sample"), F.lit(fit.n).cast("long").alias("n")))
+    upto = Window.partitionBy(group_col).orderBy("sample").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = reduce(DataFrame.unionByName, parts).withColumn("end", F.sum("_n").over(upto))
+    blocks = ends.withColumn("from", F.explode(F.sequence(F.col("end") - F.col("_n") + 1, "end", F.lit(_BLOCK))))
+    places = blocks.withColumn("position", F.explode(F.sequence("from", F.least(F.col("from") + _BLOCK - 1, "end"))))
+    # Taken from the nearer end, so that the quantiles are symmetric to the last digit.
+    mirrored = F.col("position") * 2 > F.col("n")
+    from_end = F.when(mirrored, F.col("n") + 1 - F.col("position")).otherwise(F.col("position"))
+    quantile = _normal_quantile((from_end - 0.5) / F.col("n"))
+    return places.select(
+        group_col, "position", F.when(mirrored, -quantile).otherwise(quantile).alias("theoretical"), "sample"
+    )

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,9 +183,6 @@ def loess_curve(
     so each group is smoothed in one pandas task after Spark has reduced the
     rows.
     """
-    import numpy as np
-    import pandas as pd
-
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.dropna(subset=[x_col, y_col]).sort_values(x_col)
         g = pdf[group_col].iloc[0] if len(pdf) else None
@@ -215,6 +214,61 @@ def loess_curve(
     return curves.select(group_col, x_col, y_col).groupBy(group_col).applyInPandas(smooth, schema)
 
 
+def _local_quadratics(x: np.ndarray, q: int) -> np.ndarray | None:
+    """The matrix that turns values at ``x`` into smoothed ones, or None if some point has too few neighbours.
+
+    The smoothed value at a point is that of a quadratic fitted to the points
+    nearer than the ``q``-th nearest, with tricube weights.
+    """
+    rows = []
+    for at in x:
+        u = np.abs(x - at)
+        h = np.partition(u, q - 1)[q - 1] if q else 0.0
+        near = u < h
+        if near.sum() < 3:
+            return None
+        z, root = (x[near] - at) / h, np.sqrt((1 - (u[near] / h) ** 3) ** 3)
+        # The fitted constant is the value at the point itself.
+        basis, triangle = np.linalg.qr(root[:, None] * np.vander(z, 3, increasing=True))
+        row = np.zeros(len(x))
+        row[near] = basis @ np.linalg.solve(triangle.T, [1.0, 0.0, 0.0]) * root
+        rows.append(row)
+    return np.array(rows)
+
+
+def smooth_with_band(curves: DataFrame, span: float = 0.75, group_col: str = "cohort", level: float = 0.95) -> DataFrame:
+    """Each group's ``curve`` over ``time`` with its local quadratic smooth and the smooth's confidence band.
+
+    A point is smoothed from the ``span`` nearest share of its group's points.
+    The band uses Student's t with the smoother's approximate degrees of
+    freedom.  Groups with too few points for a quadratic have NULLs; so has the
+    band where the smooth meets every point and leaves no error to judge by.
+    Points on a parabola come back unchanged.
+
+    One task smooths a group, which has one row for each distinct day of follow-up.
+    """
+
+    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("time")
+        y = pdf["curve"].to_numpy(float)
+        fit = _local_quadratics(pdf["time"].to_numpy(float), int(span * len(pdf)))
+        if fit is None:
+            return pdf.assign(smooth=np.nan, lower=np.nan, upper=np.nan)
+        smoothed, rest = fit @ y, np.eye(len(y)) - fit
+        a, b = (rest ** 2).sum(), ((rest @ rest.T) ** 2).sum()
+        if a < 1e-12 * len(y):
+            return pdf.assign(smooth=smoothed, lower=np.nan, upper=np.nan)
+        error = math.sqrt(((y - smoothed) ** 2).sum() / a) * np.sqrt((fit ** 2).sum(axis=1))
+        half = dist.t_quantile((1 + level) / 2, a * a / b) * error
+        return pdf.assign(smooth=smoothed, lower=smoothed - half, upper=smoothed + half)
+
+    points = curves.select(group_col, "time", "curve").na.drop()
+    results = ("smooth", "lower", "upper")
+    schema = ", ".join(f"{name} {kind}" for name, kind in points.dtypes) + "".join(f", {r} double" for r in results)
+    smoothed = points.groupBy(group_col).applyInPandas(smooth, schema)
+    return smoothed.select(group_col, "time", "curve", *[F.nanvl(r, F.lit(None).cast("double")).alias(r) for r in results])
+
+
 def survival_at(km: DataFrame, landmarks: list[int], group_col: str = "cohort") -> DataFrame:
     """Kaplan-Meier survival and limits per group at each landmark time.
 

@@ -97,6 +97,13 @@ def logit_step_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "cohort int, term string, estimate double, std_error double, aic double")
 
 
+def logit_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal Q-Q points of the residuals of each cohort's model after backward selection."""
+    m = LogitModels(spark, data_dir)
+    finals = lg.backward_step(m.patterns, COHORTS, m.terms, "outcome_var", "cohort")
+    return lg.qq_points(m.patterns, finals, "outcome_var", "cohort")
+
+
 def logit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row residuals, leverage and Cook's distance of the study cohort's model."""
     m = LogitModels(spark, data_dir)

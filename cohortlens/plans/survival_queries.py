@@ -46,6 +46,11 @@ def curve_loess(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.loess_curve(na_curve(spark, data_dir))
 
 
+def survival_curve_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort's cumulative-hazard curve, smoothed, with a 95% confidence band."""
+    return sv.smooth_with_band(na_curve(spark, data_dir))
+
+
 def logrank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-rank comparison of the two cohorts at day resolution."""
     return sv.logrank(_frame(spark, data_dir))
