@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
-    chat, classifier, decontamination, html_text, mixing, pii, quality_rules, sharding, simhash, url_filter,
+    chat, classifier, decontamination, html_text, mixing, pii, quality_rules, resampling, sharding, simhash, toxicity,
+    url_filter, vector_codes,
 )
 from cohortlens.llm.columns import text_or_empty
-from cohortlens.session import small_frame
+from cohortlens.session import materialize, small_frame
 
 N_SHARDS = 24
 
@@ -123,3 +124,30 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding vector in 16 parts, with its error and that of its label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"), n_parts=16, rounds=2)
+    digits = F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0"))
+    coded = materialize(coded.select("vec_id", "label", F.lower(F.array_join(digits, "")).alias("code"), "error"))
+    return vector_codes.with_total(coded, "error", "label", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that are not held out."""
+    labels = _table(spark, folder, "labels").filter(~held_out())
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), labels)
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents drawn for its likeness to the benchmark, by single words, and every document's score."""
+    drawn = resampling.resample_towards(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), longest=1, percent=10, seed=2024
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
