@@ -23,23 +23,6 @@ def date_lit(value: str | _dt.date) -> Column:
     return F.lit(value).cast("date")
 
 
-def ifelse(cond: Column, yes, no) -> Column:
-    """Conditional that returns NULL when the condition is NULL.
-
-    Plain ``when(cond, a).otherwise(b)`` falls to ``b`` on a NULL condition;
-    here a NULL condition gives a NULL result, which keeps unknown inputs
-    unknown instead of silently taking the 'else' branch.
-    """
-    yes = yes if isinstance(yes, Column) else F.lit(yes)
-    no = no if isinstance(no, Column) else F.lit(no)
-    return F.when(cond.isNull(), F.lit(None)).when(cond, yes).otherwise(no)
-
-
-def presence_flag(c: str | Column) -> Column:
-    """1 when the value is present (not NULL), else 0."""
-    return col_(c).isNotNull().cast("int")
-
-
 def gender_binary(gndr_cd: str | Column) -> Column:
     """Gender code to 0/1: code 1 gives 0, any other known code gives 1, NULL stays NULL."""
     c = col_(gndr_cd)

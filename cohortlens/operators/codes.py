@@ -181,11 +181,14 @@ def may_match(code_col: str, entries: list[tuple[str, str]]) -> Column | None:
         starts, exact = {code[:width] for code in starts | exact}, set()
     if "" in starts:
         return None
-    column = F.col(code_col)
-    tests = [column.startswith(p) for p in sorted(starts) if not any(p[:k] in starts for k in range(1, len(p)))]
-    if exact or not tests:
-        tests.append(column.isin(*sorted(exact)) if exact else F.lit(False))
-    return reduce(or_, tests)
+    # One SQL text, as building the tests one by one takes many calls into Spark.
+    column = _quoted(code_col)
+    tests = [
+        f"startswith({column}, {sql_literal(p)})" for p in sorted(starts) if not any(p[:k] in starts for k in range(1, len(p)))
+    ]
+    if exact:
+        tests.append(f"{column} IN ({', '.join(map(sql_literal, sorted(exact)))})")
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def _hint(lookup: CodeLookup, df: DataFrame) -> DataFrame:

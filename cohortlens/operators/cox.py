@@ -18,10 +18,10 @@ that the others take the values they approach.
 from __future__ import annotations
 
 import math
-import warnings
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -187,77 +187,80 @@ class CoxFit:
     iterations: int
     unbounded: np.ndarray | None = None
 
+    def __post_init__(self):
+        if self.unbounded is None:
+            self.unbounded = np.zeros(len(self.terms))
+
     @property
     def aic(self) -> float:
         return -2 * self.loglik + 2 * len(self.terms)
 
     def estimates(self) -> np.ndarray:
         """The coefficients, infinite where the likelihood only keeps rising."""
-        return self.beta if self.unbounded is None else np.where(
-            self.unbounded != 0, np.copysign(np.inf, self.unbounded), self.beta)
+        return np.where(self.unbounded != 0, np.copysign(np.inf, self.unbounded), self.beta)
 
     def se(self) -> np.ndarray:
         se = np.sqrt(np.diag(self.cov))
-        return se if self.unbounded is None else np.where(self.unbounded != 0, np.nan, se)
+        return np.where(self.unbounded != 0, np.nan, se)
 
 
 def _sums(data: CoxData, models: list[tuple[list[int], np.ndarray]]):
     """Per model, the (event bins x sums) array of one Newton step.
 
-    Each partition accumulates its bins with numpy and emits one row per
-    (model, non-empty bin); a Spark aggregation sums them, so the driver
-    receives one row per model and event bin however many partitions there are.
+    Each partition accumulates its bins with numpy and emits one array per
+    (model, non-empty bin); the arrays of a bin are added in a second pass, so the
+    driver receives one row per model and event bin however many partitions there are.
     """
     nb = len(data.event_times)
     sizes = [_layout(len(idx))[0] for idx, _ in models]
     if not models or nb == 0:
         return [np.zeros((nb, size)) for size in sizes]
-    width = max(sizes)
-    cols = [f"s{i}" for i in range(width)]
     fn = _bin_sums(models, data.terms, data.means, data.event_times)
 
-    def run(batches):
-        import pandas as pd
-
-        acc = None
+    def of_partition(batches):
+        acc = sum((fn(pdf) for pdf in batches if len(pdf)), 0)
+        if np.ndim(acc):
+            ends = np.cumsum([nb * size for size in sizes])[:-1]
+            for m, block in enumerate(np.split(acc, ends)):
+                block = block.reshape(nb, -1)
+                used = np.flatnonzero(block.any(axis=1))
+                yield pd.DataFrame({"model": np.int32(m), "bin": used.astype("int32"), "sums": list(block[used])})
+
+    def of_bin(batches):
+        total = {}
         for pdf in batches:
-            if len(pdf):
-                v = fn(pdf)
-                acc = v if acc is None else acc + v
-        if acc is None:
-            return
-        pos = 0
-        for m, size in enumerate(sizes):
-            block = acc[pos:pos + nb * size].reshape(nb, size)
-            pos += nb * size
-            used = np.flatnonzero(np.any(block != 0, axis=1))
-            if len(used):
-                padded = np.zeros((len(used), width))
-                padded[:, :size] = block[used]
-                frame = pd.DataFrame(padded, columns=cols)
-                frame.insert(0, "bin", used.astype("int32"))
-                frame.insert(0, "model", np.int32(m))
-                yield frame
-
-    schema = "model int, bin int, " + ", ".join(f"{c} double" for c in cols)
-    per_bin = (
-        data.patterns.mapInPandas(run, schema)
-        .groupBy("model", "bin")
-        .agg(*[F.sum(c).alias(c) for c in cols])
-    )
+            for m, b, sums in zip(pdf["model"], pdf["bin"], pdf["sums"]):
+                total[m, b] = total[m, b] + sums if (m, b) in total else sums
+        yield pd.DataFrame([(m, b, sums) for (m, b), sums in total.items()], columns=["model", "bin", "sums"])
+
+    schema = "model int, bin int, sums array<double>"
+    per_bin = data.patterns.mapInPandas(of_partition, schema).repartition("bin").mapInPandas(of_bin, schema)
     out = [np.zeros((nb, size)) for size in sizes]
-    for r in per_bin.collect():
-        out[r["model"]][r["bin"]] = np.asarray(r[2:2 + sizes[r["model"]]], dtype=float)
+    for m, b, sums in per_bin.collect():
+        out[m][b] = sums
     return out
 
 
-def fit_many(data: CoxData, term_sets: list[list[str]], max_iter: int = 30, eps: float = 1e-9) -> list[CoxFit]:
-    """Fit several Cox models (subsets of ``data.terms``) together by Newton-Raphson with step halving."""
+def fit_many(
+    data: CoxData, term_sets: list[list[str]], max_iter: int = 30, eps: float = 1e-9, larger: CoxFit | None = None
+) -> list[CoxFit]:
+    """Fit several Cox models (subsets of ``data.terms``) together by Newton-Raphson with step halving.
+
+    The steps begin at zero, or at the estimates of ``larger``, a fitted model
+    that has all the terms of each.  A coefficient that is infinite there is so
+    in the smaller models too.
+    """
     idxs = [[data.terms.index(t) for t in ts] for ts in term_sets]
     beta = [np.zeros(len(i)) for i in idxs]
     gone = [np.zeros(len(i)) for i in idxs]  # directions of the coefficients that run to infinity
     state = [None] * len(idxs)
     first = [None] * len(idxs)
+    if larger is not None:
+        for k, ts in enumerate(term_sets):
+            at = [larger.terms.index(t) for t in ts]
+            beta[k], gone[k] = larger.beta[at], larger.unbounded[at]
+            # With all coefficients zero, the sums of a term do not depend on the others.
+            first[k] = larger.loglik0, larger.score0[at], larger.info0[np.ix_(at, at)]
     done = [False] * len(idxs)
     its = [0] * len(idxs)
     for _ in range(max_iter + 1):
@@ -292,7 +295,7 @@ def fit_many(data: CoxData, term_sets: list[list[str]], max_iter: int = 30, eps:
         ll, u, info, b = state[k]
         if its[k] >= max_iter:
             widest = ts[int(np.argmax(np.abs(b)))]
-            warnings.warn(f"Cox model did not converge in {max_iter} steps; {widest} drifts furthest", stacklevel=2)
+            raise RuntimeError(f"Cox model did not converge in {max_iter} steps; {widest} drifts furthest")
         l0, u0, i0 = first[k]
         fits.append(CoxFit(list(ts), b, _inverse(info, gone[k] == 0), ll, l0, u0, i0, its[k], gone[k]))
     return fits
@@ -340,7 +343,7 @@ def backward_step(data: CoxData, terms: list[str]) -> CoxFit:
     kept = list(terms)
     while kept:
         cands = [[t for t in kept if t != drop] for drop in kept]
-        fits = fit_many(data, cands)
+        fits = fit_many(data, cands, larger=current)
         aics = [f.aic if f.terms else -2 * f.loglik for f in fits]
         j = int(np.argmin(aics))
         if aics[j] < current.aic - 1e-9:
@@ -358,119 +361,62 @@ def linear_predictor(fit: CoxFit):
     return expr
 
 
-def concordance(df: DataFrame, fit: CoxFit, time_col: str, event_col: str) -> float | None:
+def concordance(data: CoxData, fit: CoxFit) -> float | None:
     """Share of comparable pairs ordered correctly by the linear predictor (ties count 1/2).
 
-    A pair is comparable when the shorter time has the event.  Rows are
-    reduced to distinct (time, predictor) cells, range-partitioned by the
-    predictor, and swept in predictor order inside each partition with a
-    Fenwick tree over time ranks; counts from lower partitions come from
-    their time histograms.  No pair is ever materialised.
+    A pair is comparable when the shorter time has the event.  Patterns are
+    reduced to distinct (time, predictor) cells and dealt into ranges of the
+    predictor.  Pairs within a range are counted by its task; for pairs across
+    ranges the rows at each distinct time of the lower ranges are enough.
     """
-    import pandas as pd
-
-    cells = (
-        df.select(F.col(time_col).cast("double").alias("t"), F.col(event_col).alias("e"), linear_predictor(fit).alias("lp"))
-        .filter(F.col("t").isNotNull())
-        .groupBy("t", "lp")
-        .agg(F.count(F.lit(1)).cast("double").alias("n"),
-             F.sum(F.when(F.col("e") == 1, 1).otherwise(0)).cast("double").alias("d"))
+    cells = materialize(
+        data.patterns.filter("_side > 0")
+        .select(F.col("_t").alias("t"), linear_predictor(fit).alias("lp"), F.col("_n").alias("n"), (F.col("_n") * F.col("_e")).alias("d"))
+        .groupBy("t", "lp").agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
+        .repartitionByRange("lp").withColumn("part", F.spark_partition_id())
     )
-    times = np.array(sorted(r.t for r in cells.select("t").distinct().collect()), dtype=float)
-    nt = len(times)
-    if nt == 0:
+    at_time = cells.groupBy("part", "t").agg(F.sum("n").alias("n"), F.sum("d").alias("d")).toPandas()
+    if at_time.empty:
         return None
-    parts = materialize(cells.repartitionByRange("lp"))
-
-    def hist(it):
-        pid = None
-        h = np.zeros(nt)
-        lo = None
-        for pdf in it:
-            if not len(pdf):
-                continue
-            ti = np.searchsorted(times, pdf["t"].to_numpy())
-            np.add.at(h, ti, pdf["n"].to_numpy())
-            m = pdf["lp"].min()
-            lo = m if lo is None else min(lo, m)
-        if lo is not None:
-            pid = lo
-        yield pd.DataFrame({"lo": [pid], "h": [h.tolist()]})
-
-    hs = [r for r in parts.mapInPandas(hist, "lo double, h array<double>").collect() if r.lo is not None]
-    hs.sort(key=lambda r: r.lo)
-    los = np.array([r.lo for r in hs])
-    prefix = np.zeros((len(hs) + 1, nt))
-    for i, r in enumerate(hs):
-        prefix[i + 1] = prefix[i] + np.asarray(r.h)
-
-    def sweep(it):
-        frames = [pdf for pdf in it if len(pdf)]
-        if not frames:
-            yield pd.DataFrame({"c": [0.0], "ti": [0.0], "tot": [0.0]})
-            return
-        pdf = pd.concat(frames).sort_values("lp")
-        k = int(np.searchsorted(los, pdf["lp"].min(), side="left"))
-        below = prefix[k]
-        tail_below = np.cumsum(below[::-1])[::-1]  # count with time index >= i
-        tree = np.zeros(nt + 1)
-
-        def add(i, v):
-            i += 1
-            while i <= nt:
-                tree[i] += v
-                i += i & -i
-
-        def pref(i):
-            s = 0.0
-            i += 1
-            while i > 0:
-                s += tree[i]
-                i -= i & -i
-            return s
-
-        total_in = 0.0
-        conc = tie = 0.0
-        ti_all = np.searchsorted(times, pdf["t"].to_numpy())
-        lps = pdf["lp"].to_numpy()
-        ns = pdf["n"].to_numpy()
-        ds = pdf["d"].to_numpy()
-        i = 0
-        m = len(pdf)
-        while i < m:
-            j = i
-            while j < m and lps[j] == lps[i]:
-                j += 1
-            # same-predictor group: ties with later times in this group
-            grp_t = ti_all[i:j]
-            grp_n = ns[i:j]
-            gh = np.zeros(nt)
-            np.add.at(gh, grp_t, grp_n)
-            gtail = np.cumsum(gh[::-1])[::-1]
-            for a in range(i, j):
-                if ds[a] > 0:
-                    tix = ti_all[a]
-                    later_below = (tail_below[tix + 1] if tix + 1 < nt else 0.0)
-                    later_in = total_in - pref(tix)
-                    conc += ds[a] * (later_below + later_in)
-                    tie += ds[a] * (gtail[tix + 1] if tix + 1 < nt else 0.0)
-            for a in range(i, j):
-                add(ti_all[a], ns[a])
-                total_in += ns[a]
-            i = j
-        yield pd.DataFrame({"c": [conc], "ti": [tie], "tot": [0.0]})
-
-    res = parts.mapInPandas(sweep, "c double, ti double, tot double").agg(
-        F.sum("c").alias("c"), F.sum("ti").alias("ti")
-    ).first()
-    # comparable pairs: events times rows with a strictly later time
-    all_h = prefix[-1]
-    tail = np.concatenate([np.cumsum(all_h[::-1])[::-1], [0.0]])
-    ev = (
-        cells.filter(F.col("d") > 0).groupBy("t").agg(F.sum("d").alias("d")).collect()
-    )
-    comparable = sum(r.d * tail[int(np.searchsorted(times, r.t)) + 1] for r in ev)
-    if comparable == 0:
-        return None
-    # tied-predictor pairs also need a strictly later time; discordant = comparable - conc - tie
-    return (res.c + 0.5 * res.ti) / comparable
+    times, place = np.unique(at_time["t"], return_inverse=True)
+    rows = np.zeros((at_time["part"].max() + 1, len(times)))
+    np.add.at(rows, (at_time["part"], place), at_time["n"])
+    # later[p, i]: rows of the ranges below p with a time after the i-th
+    below = np.cumsum(rows, axis=0) - rows
+    later = np.cumsum(below[:, ::-1], axis=1)[:, ::-1] - below
+
+    def count(batches):
+        frames = list(batches)
+        if frames:
+            pdf = pd.concat(frames)
+            t = np.searchsorted(times, pdf["t"])
+            _, rank = np.unique(pdf["lp"], return_inverse=True)
+            lower, equal = later_rows_below(rank, t, pdf["n"].to_numpy(), len(times))
+            ordered = pdf["d"] * (lower + later[pdf["part"], t] + equal / 2)
+            yield pd.DataFrame({"right": [ordered.sum()]})
+
+    right = cells.mapInPandas(count, "right double").agg(F.sum("right")).first()[0]
+    total = rows.sum(axis=0)
+    comparable = (at_time["d"] * (total[::-1].cumsum()[::-1] - total)[place]).sum()
+    return float(right / comparable) if comparable else None
+
+
+def later_rows_below(rank: np.ndarray, time: np.ndarray, n: np.ndarray, n_times: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell, the rows with a later time and a lower rank, and those with a later time and its own rank.
+
+    Two ranks differ first in one bit, so each pair is met in exactly one round:
+    that of this bit, in the group of the bits above it.
+    """
+
+    def later(group: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        # Sorted by group and then from the last time to the first.
+        key = group * n_times + (n_times - 1 - time)
+        order = np.argsort(key)
+        keys, upto = key[order], np.concatenate([[0.0], np.cumsum((n * counted)[order])])
+        return upto[np.searchsorted(keys, key)] - upto[np.searchsorted(keys, group * n_times)]
+
+    lower = np.zeros(len(rank))
+    for bit in range(int(rank.max(initial=0)).bit_length()):
+        upper = (rank >> bit) & 1
+        lower += later(rank >> bit + 1, upper == 0) * upper
+    return lower, later(rank, np.ones(len(rank)))

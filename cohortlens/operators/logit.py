@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import math
 import statistics
-import warnings
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -170,10 +169,16 @@ def fit_batch(
     max_iter: int = 50,
     tol: float = 1e-10,
     start: dict | None = None,
+    infinite: dict | None = None,
 ) -> dict[object, Fit]:
-    """Fit every spec by Newton-Raphson; one pass over ``patterns`` per step."""
+    """Fit every spec by Newton-Raphson; one pass over ``patterns`` per step.
+
+    By the key of a spec, ``start`` has coefficients to begin with instead of
+    zeros, and ``infinite`` the directions of those known to run to infinity.
+    """
     beta = {s.key: (np.array(start[s.key], float) if start and s.key in start else np.zeros(len(s.free))) for s in specs}
-    gone = {s.key: np.zeros(len(s.free)) for s in specs}  # directions of coefficients that run to infinity
+    # directions of coefficients that run to infinity
+    gone = {s.key: infinite[s.key] if infinite else np.zeros(len(s.free)) for s in specs}
     spans = _spans(patterns, specs, group_col)
     last: dict[object, tuple] = {}  # log-likelihood and coefficients of the last step that raised it
     done: dict[object, Fit] = {}
@@ -214,7 +219,7 @@ def fit_batch(
             converged = converged and not runs.any()
             if converged or p == 0 or it >= max_iter or cov is None:
                 if not converged and p:
-                    warnings.warn(f"logistic model of {s.key} did not converge in {it} steps", stacklevel=2)
+                    raise RuntimeError(f"logistic model of {s.key} did not converge in {it} steps")
                 done[s.key] = Fit(s, beta[s.key].copy(), cov, ll, n, converged or p == 0, gone[s.key])
                 continue
             last[s.key] = ll, beta[s.key]
@@ -257,7 +262,15 @@ def backward_step(patterns: DataFrame, groups: list, terms: list[str], y: str, g
             Spec((g, t), g, [INTERCEPT, *[k for k in kept[g] if k != t]])
             for g in active for t in kept[g]
         ]
-        fits = fit_batch(patterns, specs, y, group_col)
+        start, infinite = {}, {}
+        for s in specs:
+            larger = current[s.group]
+            at = [larger.spec.free.index(t) for t in s.free]
+            # An infinite intercept may turn finite without the term, so everything is sought anew.
+            anew = larger.unbounded[0] != 0
+            start[s.key] = np.zeros(len(at)) if anew else larger.beta[at]
+            infinite[s.key] = np.zeros(len(at)) if anew else larger.unbounded[at]
+        fits = fit_batch(patterns, specs, y, group_col, start=start, infinite=infinite)
         still = []
         for g in active:
             cands = [fits[(g, t)] for t in kept[g]]

@@ -44,12 +44,6 @@ def all_deaths(deaths: DataFrame) -> DataFrame:
     )
 
 
-def attach_flags(cohort: DataFrame, flags: DataFrame, names: list[str]) -> DataFrame:
-    """Left-join presence flags by person; people without a flag row get 0."""
-    f = flags.select("alf_pe", *names)
-    return cohort.join(f, "alf_pe", "left").na.fill(0, subset=names)
-
-
 def attach_outcomes(
     cohort: DataFrame,
     outcome: DataFrame,

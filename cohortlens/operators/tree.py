@@ -3,9 +3,9 @@
 Training rows are compressed to distinct (group, outcome, covariates)
 patterns with counts, which are written once.  Each level is one pass over them:
 every batch is routed down the trees grown so far and summed with numpy per
-(node, covariate, value), and Spark adds the sums -- a table bounded by nodes x
-covariates x distinct values -- and turns them into both sides of every threshold
-with running windows.  Only the best threshold of each covariate and node comes
+(node, covariate, value) -- a table bounded by nodes x covariates x distinct
+values, spread by node and covariate -- and running totals give both sides of every
+threshold.  Only the best threshold of each covariate and node comes
 back to the Spark driver.
 
 Rules: a node is split only with at least ``min_split`` rows, each child at
@@ -23,7 +23,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.session import materialize, small_frame
@@ -172,9 +174,6 @@ class _Forest:
 
 def _router(forest: _Forest, gcols: list[str], features: list[str]):
     """A function giving, for a pandas batch of patterns, the covariates and the node each row is in."""
-    import numpy as np
-    import pandas as pd
-
     feature, left = np.array(forest.feature), np.array(forest.left)
     threshold = np.array(forest.threshold)
     groups = forest.groups
@@ -201,19 +200,15 @@ def _best_splits(pats: DataFrame, forest: _Forest, searched: list[int], y: str,
     """The best valid threshold of each covariate in each searched node.
 
     One pass over the patterns: every batch is routed down the trees and
-    summed with numpy per (node, covariate, value); Spark adds the sums, and
-    running totals over the values of a covariate give both sides of every
-    threshold.
+    summed with numpy per (node, covariate, value).  One shuffle brings the sums
+    of a node's covariate together, where running totals over its values give
+    both sides of every threshold.
     """
-    import numpy as np
-
     route = _router(forest, gcols, features)
     wanted = np.zeros(len(forest.nodes), dtype=bool)
     wanted[searched] = True
 
     def sums(batches):
-        import pandas as pd
-
         for pdf in batches:
             x, at = route(pdf)
             rows = np.flatnonzero(wanted[at])
@@ -229,40 +224,34 @@ def _best_splits(pats: DataFrame, forest: _Forest, searched: list[int], y: str,
                     "n": np.bincount(code, n), "s": np.bincount(code, n * yv), "s2": np.bincount(code, n * yv * yv),
                 })
 
+    def best(batches):
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        names = ["n", "s", "s2"]
+        stats = pd.concat(frames).groupby(["node", "f", "v"], as_index=False)[names].sum()
+        of_feature = stats.groupby(["node", "f"])[names]
+        left, total = of_feature.cumsum(), of_feature.transform("sum")
+        valid = (left["n"] >= min_bucket) & (total["n"] - left["n"] >= max(min_bucket, 1))
+        stats, left, total = stats[valid], left[valid], total[valid]
+        right = total - left
+        error = left["s2"] - left["s"] ** 2 / left["n"] + right["s2"] - right["s"] ** 2 / right["n"]
+        found = stats[["node", "f", "v"]].assign(error=error, n_l=left["n"], s_l=left["s"], s2_l=left["s2"])
+        yield found.sort_values(["node", "f", "error", "v"]).drop_duplicates(["node", "f"])
+
     growing = pats.filter(~F.col("_held")).select(*gcols, y, "_n", *features)
-    stats = (
-        growing.mapInPandas(sums, "node bigint, f int, v double, n double, s double, s2 double")
-        .groupBy("node", "f", "v").agg(*[F.sum(c).alias(c) for c in ("n", "s", "s2")])
-    )
-    values = Window.partitionBy("node", "f")
-    upto = values.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sides = stats.select(
-        "node", "f", "v",
-        *[F.sum(c).over(upto).alias(f"{c}_l") for c in ("n", "s", "s2")],
-        *[F.sum(c).over(values).alias(f"{c}_t") for c in ("n", "s", "s2")],
-    )
-    error = F.expr(
-        "s2_l - s_l * s_l / n_l + (s2_t - s2_l) - (s_t - s_l) * (s_t - s_l) / (n_t - n_l)"
-    )
-    return (
-        sides.filter((F.col("n_l") >= min_bucket) & (F.col("n_t") - F.col("n_l") >= max(min_bucket, 1)))
-        .groupBy("node", "f")
-        .agg(F.min(F.struct(error.alias("error"), "v", "n_l", "s_l", "s2_l")).alias("best"))
-        .select("node", "f", "best.*")
-        .collect()
-    )
+    stats = growing.mapInPandas(sums, "node bigint, f int, v double, n double, s double, s2 double")
+    return stats.repartition("node", "f").mapInPandas(
+        best, "node bigint, f int, v double, error double, n_l double, s_l double, s2_l double"
+    ).collect()
 
 
 def _leaf_moments(pats: DataFrame, forest: _Forest, y: str, features: list[str], gcols: list[str]) -> dict:
     """{(group, leaf): count and sums of y, y^2, y^3, y^4} of the held-out rows."""
-    import numpy as np
-
     route = _router(forest, gcols, features)
     size = len(forest.nodes)
 
     def sums(batches):
-        import pandas as pd
-
         for pdf in batches:
             _, at = route(pdf)
             yv, n = pdf[y].to_numpy(dtype=float), pdf["_n"].to_numpy()

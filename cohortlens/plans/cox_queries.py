@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
@@ -62,7 +62,7 @@ def cox_global_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     m = CoxModels(spark, data_dir)
     fit = m.fit()
     rows = cox.global_tests(fit)
-    rows.append(("concordance", cox.concordance(m.frame, fit, "time_to_event", "outcome_var"), None, None))
+    rows.append(("concordance", cox.concordance(m.data, fit), None, None))
     return small_frame(spark, rows, "test string, statistic double, df int, p_value double")
 
 
@@ -90,7 +90,7 @@ def forest_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     m = CoxModels(spark, data_dir, REDUCED_TERMS)
     fit = m.fit()
     _, statistic, _, p_value = cox.global_tests(fit)[0]
-    concordance = cox.concordance(m.frame, fit, "time_to_event", "outcome_var")
+    concordance = cox.concordance(m.data, fit)
     return small_frame(
         spark, [(m.data.n_rows, m.data.n_events, statistic, p_value, fit.aic, concordance)],
         "n bigint, events bigint, statistic double, p_value double, aic double, concordance double",
@@ -155,8 +155,8 @@ def schoenfeld_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cox_zph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proportional-hazards test per term and globally on the Kaplan-Meier time scale.
 
-    Correlates each term's scaled Schoenfeld residuals d V r with g(t) = 1 - KM(t)
-    over the events: chi-square = (sum (g - mean g) d (V r)_j)^2 / (d V_jj sum (g - mean g)^2), 1 df;
+    Correlates each term's scaled Schoenfeld residuals d V r with g(t), 1 minus the
+    survival just before t, over the events: chi-square = (sum (g - mean g) d (V r)_j)^2 / (d V_jj sum (g - mean g)^2), 1 df;
     the global test uses the full vector and V, with p degrees of freedom.
     """
     m = CoxModels(spark, data_dir)
@@ -165,7 +165,8 @@ def cox_zph(spark: SparkSession, data_dir: str) -> DataFrame:
     from cohortlens.operators import survival as sv
 
     km = sv.kaplan_meier(sv.life_table(m.frame.withColumn("cohort", F.lit(0))))
-    g = km.select(F.col("time"), (1 - F.col("surv")).alias("g"))
+    before = F.lag("surv", 1, 1.0).over(Window.orderBy("time"))  # one row for each day of follow-up
+    g = km.select("time", (1 - before).alias("g"))
     rg = res.join(F.broadcast(g), "time")
     gbar = rg.filter(F.col("term") == fit.terms[0]).agg(F.avg("g")).first()[0]
     sums = rg.groupBy("term").agg(

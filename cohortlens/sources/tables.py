@@ -8,6 +8,7 @@ renamed or retyped column flow silently into the cohort.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,11 +107,10 @@ class Extracts:
 
 
 def load_extracts(spark: SparkSession, base_dir: str) -> Extracts:
-    return Extracts(
-        gp=load(spark, base_dir, "gp_event"),
-        hospital=load(spark, base_dir, "hosp_diag"),
-        emergency=load(spark, base_dir, "ed_attend"),
-        deaths=load(spark, base_dir, "death_reg"),
-        demographics=load(spark, base_dir, "person_demog"),
-        codes=load(spark, base_dir, "code_list"),
-    )
+    """All tables of a delivery; their schemas are read side by side."""
+    tables = {
+        "gp": "gp_event", "hospital": "hosp_diag", "emergency": "ed_attend", "deaths": "death_reg",
+        "demographics": "person_demog", "codes": "code_list",
+    }
+    with ThreadPoolExecutor(len(tables)) as pool:
+        return Extracts(**dict(zip(tables, pool.map(lambda name: load(spark, base_dir, name), tables.values()))))

@@ -73,7 +73,7 @@ def test_concordance_brute_force(spark):
     a = rng.integers(0, 3, n).astype(float)
     df = spark.createDataFrame([(float(ti), int(ei), float(ai)) for ti, ei, ai in zip(t, e, a)], "time double, ev int, a double")
     fit = cox.CoxFit(["a"], np.array([0.7]), np.eye(1), 0.0, 0.0, np.zeros(1), np.eye(1), 0)
-    got = cox.concordance(df, fit, "time", "ev")
+    got = cox.concordance(cox.prepare(df, "time", "ev", ["a"]), fit)
     lp = 0.7 * a
     num = den = 0.0
     for i in range(n):
@@ -207,3 +207,49 @@ def test_comparing_fits_turns_around(spark):
     assert math.isclose(ratio, math.exp(0.3)) and math.isclose(ratio * back[3], 1) and math.isclose(p, back[6])
     assert math.isclose(upper / lower, math.exp(2 * 1.959964 * math.sqrt(0.05)))
     assert f[2] == 0 and f[3:] == (None,) * 4
+
+
+def test_pairs_below_are_counted_like_all_pairs():
+    rng = np.random.default_rng(2)
+    rank, time, n = rng.integers(0, 13, 60), rng.integers(0, 7, 60), rng.integers(1, 5, 60).astype(float)
+    lower, equal = cox.later_rows_below(rank, time, n, 7)
+    later = time[None, :] > time[:, None]
+    assert np.array_equal(lower, ((rank[None, :] < rank[:, None]) & later) @ n)
+    assert np.array_equal(equal, ((rank[None, :] == rank[:, None]) & later) @ n)
+
+
+def _backward(fit, terms):
+    """Backward selection that fits every candidate from the start."""
+    kept, current = list(terms), fit(terms)
+    while kept:
+        best = min((fit([t for t in kept if t != drop]) for drop in kept), key=lambda f: f.aic)
+        if best.aic >= current.aic - 1e-9:
+            break
+        current = best
+        kept = [t for t in (best.terms if hasattr(best, "terms") else best.spec.free) if t != "(Intercept)"]
+    return kept, current
+
+
+def test_backward_selection_equals_a_full_search(spark):
+    rng = np.random.default_rng(5)
+    n = 400
+    x = rng.integers(0, 2, (n, 4))
+    x[:, 3] = rng.random(n) < 0.05
+    risk = 0.1 + 0.3 * x[:, 0]
+    event = (rng.random(n) < risk) & (x[:, 3] == 0)  # nobody with the last flag has an event
+    rows = [(1, int(t), int(e), *map(int, r)) for t, e, r in zip(rng.integers(1, 40, n), event, x)]
+    terms = ["a", "b", "c", "d"]
+    df = spark.createDataFrame(rows, "cohort int, time int, ev int, a int, b int, c int, d int")
+
+    data = cox.prepare(df, "time", "ev", terms)
+    kept, full = _backward(lambda ts: cox.fit_many(data, [ts])[0], terms)
+    found = cox.backward_step(data, terms)
+    assert found.terms == kept and "a" in kept
+    assert np.allclose(found.estimates(), full.estimates(), atol=1e-5) and math.isclose(found.aic, full.aic, abs_tol=1e-6)
+
+    patterns = logit.compress(df, "ev", terms, "cohort")
+    kept, full = _backward(
+        lambda ts: logit.fit_batch(patterns, [logit.Spec(0, 1, [logit.INTERCEPT, *ts])], "ev", "cohort")[0], terms)
+    found = logit.backward_step(patterns, [1], terms, "ev", "cohort")[1]
+    assert found.spec.free == [logit.INTERCEPT, *kept]
+    assert np.allclose(found.estimates(), full.estimates(), atol=1e-5) and math.isclose(found.aic, full.aic, abs_tol=1e-6)
