@@ -51,12 +51,8 @@ def ingest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gp_events_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the primary-care extract day by day (grouped into a few commits) to a new keyed target."""
-    source = load(spark, data_dir, "gp_event")
-    n_days = source.select(F.to_date("load_ts")).distinct().count()
-    return incremental.merge_batches(
-        source, new_run_dir(spark, "gp-merge"), days_per_commit=incremental.commits_for(n_days)
-    )
+    """Merge the primary-care extract, one batch for each day it was loaded, into a new keyed target."""
+    return incremental.merge_batches(load(spark, data_dir, "gp_event"), new_run_dir(spark, "gp-merge"))
 
 
 def _stream_dirs(spark, name):

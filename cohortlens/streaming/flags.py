@@ -10,13 +10,18 @@ few values and the final result does not depend on arrival order.
 Each micro-batch emits only the persons whose values changed (update mode);
 ``foreachBatch`` writes them under ``updates/batch=<id>`` with overwrite, so
 a replayed batch rewrites the same folder (exactly-once output).  Progress
-lives in the checkpoint folder: after a stop the query resumes from it.  The
-current table is the fold of all updates (max of flags, min of dates).
+lives in the checkpoint folder: after a stop the query resumes from it.
+
+The current table is the fold of all updates (max of flags, min of dates).  Each
+run ends by writing that fold, so that the next reads one table and the updates
+since, however many batches there have been.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.codes import CodeLookup, match_codes
@@ -91,9 +96,29 @@ def run_factor_flags_stream(
     return current_flags(spark, out_dir, flags)
 
 
+def _folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folders ``name=<number>`` or ``name=<number>-<run>`` under a path that hold whole output."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*=*/_SUCCESS")) or []
+    paths = [status.getPath().getParent() for status in found]
+    return {int(f.getName().split("=")[1].split("-")[0]): f.toString() for f in paths}
+
+
+def _fold(spark: SparkSession, out_dir: str, keys: list[str], values: list[Column]) -> DataFrame:
+    """Write and return the current table: the last fold with the updates of the batches after it."""
+    root = out_dir.rstrip("/")
+    updates, folds = _folders(spark, f"{root}/updates"), _folders(spark, f"{root}/current")
+    done, latest = max(folds, default=-1), max(updates)
+    if done < latest:
+        parts = [path for batch, path in updates.items() if batch > done] + ([folds[done]] if folds else [])
+        folds[latest] = f"{root}/current/upto={latest}-{uuid.uuid4().hex[:8]}"
+        spark.read.parquet(*parts).groupBy(*keys).agg(*values).write.parquet(folds[latest])
+    return spark.read.parquet(folds[latest])
+
+
 def current_flags(spark: SparkSession, out_dir: str, flags: list[str]) -> DataFrame:
-    ups = spark.read.parquet(f"{out_dir.rstrip('/')}/updates")
-    return ups.groupBy("alf_pe").agg(*[F.max(f).cast("int").alias(f) for f in flags])
+    return _fold(spark, out_dir, ["alf_pe"], [F.max(f).cast("int").alias(f) for f in flags])
 
 
 def run_first_onset_stream(
@@ -108,5 +133,4 @@ def run_first_onset_stream(
 
 
 def current_onsets(spark: SparkSession, out_dir: str) -> DataFrame:
-    ups = spark.read.parquet(f"{out_dir.rstrip('/')}/updates")
-    return ups.groupBy("alf_pe", "concept").agg(F.min("first_dt").alias("first_dt"))
+    return _fold(spark, out_dir, ["alf_pe", "concept"], [F.min("first_dt").alias("first_dt")])

@@ -20,19 +20,16 @@ def test_schema_mismatch_fails(spark, sf0001):
 def test_incremental_merge_stop_resume_equals_latest(spark, sf0001):
     target = tempfile.mkdtemp(prefix="cohortlens-merge-")
     src = load(spark, sf0001, "gp_event")
-    n_days = src.select(F.to_date("load_ts")).distinct().count()
-    step = incremental.commits_for(n_days, 6)
-    incremental.merge_batches(src, target, days_per_commit=step, max_commits=2)
-    v, _ = incremental.committed_state(spark, target)
-    assert v == 2
-    out = incremental.merge_batches(src, target, days_per_commit=step)
+    incremental.merge_batches(src, target, max_days=40)
+    part = incremental.committed_state(spark, target)
+    out = incremental.merge_batches(src, target)
     expected = ingest.latest_version(src, "event_id", "load_ts")
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
-    # re-applying everything after the last commit changes nothing
-    v_before, _ = incremental.committed_state(spark, target)
-    again = incremental.merge_batches(src, target, days_per_commit=step)
-    assert incremental.committed_state(spark, target)[0] == v_before
-    assert again.count() == out.count()
+    whole = incremental.committed_state(spark, target)
+    assert whole.last_load > part.last_load and whole.version > part.version
+    # merging again changes nothing
+    assert incremental.merge_batches(src, target).count() == out.count()
+    assert incremental.committed_state(spark, target) == whole
 
 
 def test_flag_stream_resumes_to_batch_result(spark, sf0001):
@@ -55,11 +52,24 @@ def test_flag_stream_resumes_to_batch_result(spark, sf0001):
         got = streams.run_factor_flags_stream(
             spark, inbox, os.path.join(root, "out"), os.path.join(root, "ckpt"), ALL_FLAGS, max_files=1
         )
+    # the fold of the first run is read instead of its updates
+    assert len(os.listdir(os.path.join(root, "out", "current"))) == 2
     batch = CohortStudy.from_dir(spark, sf0001).factor_flags().select("alf_pe", *ALL_FLAGS)
     assert got.select("alf_pe", *ALL_FLAGS).exceptAll(batch).count() == 0
     assert batch.exceptAll(got.select("alf_pe", *ALL_FLAGS)).count() == 0
 
 
+def test_onset_stream_equals_the_batch_result(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="cohortlens-stream-")
+    how = (os.path.join(root, "out"), os.path.join(root, "ckpt"), ["asthma", "covid"])
+    got = streams.run_first_onset_stream(spark, sf0001, *how)
+    study = CohortStudy.from_dir(spark, sf0001)
+    want = {(r[0], c): r[1] for c, df in (("asthma", study.index_dates()), ("covid", study.exposure_dates())) for r in df.collect()}
+    assert {(r.alf_pe, r.concept): r.first_dt for r in got.collect()} == want
+    # nothing new: the next run finds the same
+    assert streams.run_first_onset_stream(spark, sf0001, *how).exceptAll(got).count() == 0
+
+
 def test_jdbc_reads_are_split_on_the_person_key():
     from cohortlens.sources import jdbc
 
@@ -84,22 +94,21 @@ def test_registered_views_answer_sql(spark, sf0001):
     assert n == load(spark, sf0001, "code_list").count()
 
 
-def test_upsert_equals_latest_of_union(spark):
-    from cohortlens.sources.ingest import latest_version
-
-    # made-up rows: key 1 updated later, key 2 stale in the batch, key 3 new, key 4 untouched,
-    # key 5 a copy, and a NULL key updated
-    stored = spark.createDataFrame(
-        [(1, 10, "a"), (2, 20, "b"), (4, 5, "d"), (5, 7, "e"), (None, 3, "n")], "k long, ts long, v string")
-    batch = spark.createDataFrame(
-        [(1, 11, "a2"), (1, 11, "a2"), (2, 19, "old"), (3, 1, "c"), (5, 7, "e"), (None, 4, "n2")],
-        "k long, ts long, v string")
-    want = latest_version(stored.unionByName(batch), "k", "ts")
-    for limit in ("200000", "0"):
-        spark.conf.set("cohortlens.broadcast.maxRows", limit)
-        got = incremental.upsert(stored, batch, "k", "ts")
-        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
-    spark.conf.unset("cohortlens.broadcast.maxRows")
+def test_small_batches_leave_the_base_as_it_is(spark):
+    # made-up rows: the second delivery updates key 1, has a stale row of key 2, a copy, a new and a NULL key
+    schema = "event_id long, load_ts string, v string"
+    first = [(i, f"2020-01-0{1 + i % 3} 08:00:00", f"v{i}") for i in range(40)]
+    later = [(1, "2020-02-01 08:00:00", "new"), (2, "2019-01-01 08:00:00", "stale"), (99, "2020-02-01 08:00:00", "n"),
+             (99, "2020-02-01 08:00:00", "n"), (None, "2020-02-02 08:00:00", "none"), (5, None, "no time")]
+    target = tempfile.mkdtemp(prefix="cohortlens-merge-")
+    states = []
+    for rows in (first, first + later):
+        df = spark.createDataFrame(rows, schema).withColumn("load_ts", F.to_timestamp_ntz("load_ts"))
+        out = incremental.merge_batches(df, target)
+        states.append(incremental.committed_state(spark, target))
+    assert states[0].base == states[1].base and not states[0].changes and len(states[1].changes) == 1
+    want = {r[0]: r[2] for r in first} | {1: "new", 99: "n", None: "none"}
+    assert sorted(((r.event_id, r.v) for r in out.collect()), key=repr) == sorted(want.items(), key=repr)
 
 
 def test_merge_applies_rows_that_arrive_later_on_a_committed_day(spark):
@@ -110,6 +119,6 @@ def test_merge_applies_rows_that_arrive_later_on_a_committed_day(spark):
     target = tempfile.mkdtemp(prefix="cohortlens-merge-")
     for rows, want in ((first, {1: "a", 2: "b"}), (later, {1: "a2", 2: "b", 3: "c"})):
         df = spark.createDataFrame(rows, schema).withColumn("load_ts", F.to_timestamp_ntz("load_ts"))
-        out = incremental.merge_batches(df, target, days_per_commit=1)
+        out = incremental.merge_batches(df, target)
         assert {r.event_id: r.v for r in out.collect()} == want
-    assert incremental.committed_state(spark, target)[0] == 3
+    assert incremental.committed_state(spark, target).last_load == "2020-01-02 11:00:00"
