@@ -18,6 +18,11 @@ from cohortlens.llm.columns import text_or_empty
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 
+def _plain(text: str) -> Column:
+    """A role or text in which no marker stands: a space breaks it up."""
+    return F.regexp_replace(text, r"<\|(?=im_(start|end)\|>)", "< |")
+
+
 def _turn_hash(salt: int, place: str | Column) -> Column:
     return F.xxhash64(F.lit(salt), place, "said").cast("decimal(38,0)")
 
@@ -55,7 +60,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     goes on.  Of conversations that are equal throughout, the one with the
     smallest conv_id stays, and n_equal counts them.  ``turns`` has the columns
     conv_id, turn, role and text; further ones are ignored.  Null roles and texts
-    are rendered empty; turns without a conv_id belong to no conversation and are left out.
+    are rendered empty.  Markers inside a role or text are broken up, so that a
+    turn stays one turn however long or odd its text is.  Turns without a conv_id belong to no conversation and are left out.
     """
     numbered = numbered_turns(turns)
     prefixes = numbered.select("place", "prefix_hash", "is_last", "conv_id")
@@ -66,7 +72,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         .join(longer, ["place", "prefix_hash"], "left_anti")
         .select("conv_id", "n_equal")
     )
-    turn = F.concat(F.lit(TURN_START), "role", F.lit("\n"), "text", F.lit(TURN_END))
+    turn = F.concat(F.lit(TURN_START), F.translate(_plain("role"), "\n", " "), F.lit("\n"), _plain("text"), F.lit(TURN_END))
     return (
         numbered.join(maximal, "conv_id")
         .groupBy("conv_id")

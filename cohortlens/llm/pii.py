@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import carried, named, text_or_empty
+from cohortlens.llm.columns import carried, named, text_or_empty, using
 
 LOCAL_PART = r"[A-Za-z0-9._%+-]"
 
@@ -56,6 +56,10 @@ CONTEXT = {
     "national_id": "ssn|social security|national id|insurance number",
 }
 CONTEXT_WIDTH, CONTEXT_SCORE = 50, 0.3
+#: Characters of the pieces that a text is cut into for its context.
+PIECE = 1024
+#: Places whose sum is built at a time.
+BLOCK = 512
 
 IP_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 
@@ -99,42 +103,61 @@ def _confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def running_totals(numbers: Column) -> Column:
+    """The sums of an array up to each of its places.
+
+    Appending copies an array, so the sums are built in blocks, which keeps the
+    work in proportion to the array.
+    """
+
+    def plain(part: Column) -> Column:
+        last = lambda done: F.coalesce(F.get(done, F.size(done) - 1), F.lit(0))
+        return F.aggregate(part, F.array().cast("array<int>"), lambda done, x: F.array_append(done, last(done) + x))
+
+    def joined(parts: Column) -> Column:
+        ends = plain(F.transform(parts, lambda p: F.get(p, F.size(p) - 1)))
+        shifted = lambda e: F.flatten(F.transform(
+            parts, lambda p, i: F.transform(p, lambda x: x + F.coalesce(F.get(e, i - 1), F.lit(0)))
+        ))
+        return using(ends, shifted)
+
+    def blocks(known: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(known), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda at: plain(F.slice(known, at, BLOCK)))
+
+    return using(using(numbers, blocks), joined)
+
+
 def _proposed(text: Column, kind: str) -> Column:
     """All matches of a kind's pattern with their places, as array<struct<start, end, value>>."""
-    pattern = F.lit(PATTERNS[kind])
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def placed(found: Column) -> Column:
         # What lies between the matches gives their places.
-        between = F.slice(F.split(text, PATTERNS[kind], -1), 1, F.size(found))
-        walked = F.aggregate(
-            F.zip_with(found, between, lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap"))),
-            F.struct(F.lit(0).alias("at"), none.alias("spans")),
-            lambda done, m: F.struct(
-                (done["at"] + m["gap"] + F.length(m["value"])).alias("at"),
-                F.array_append(
-                    done["spans"],
-                    F.struct(
-                        (done["at"] + m["gap"]).alias("start"),
-                        (done["at"] + m["gap"] + F.length(m["value"])).alias("end"),
-                        m["value"].alias("value"),
-                    ),
-                ).alias("spans"),
-            ),
-        )
-        return walked["spans"]
+        gaps = F.split(text, PATTERNS[kind], -1)
+        lengths = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.length(gap) + F.length(value))
+        return using(running_totals(lengths), lambda ends: F.transform(found, lambda value, i: F.struct(
+            (F.get(ends, i) - F.length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"),
+        )))
+
+    return using(matches, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(none))
+
 
-    # transform() over one element names the matches, so that they are searched once.
-    return F.flatten(F.transform(F.array(matches), lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(none)))
+def _part(pieces: Column, start: Column, length: Column) -> Column:
+    """A short part of a text that was cut into pieces: a search from the text's start would take long."""
+    piece = F.floor(start / PIECE).cast("int")
+    here = F.concat(F.coalesce(F.get(pieces, piece), F.lit("")), F.coalesce(F.get(pieces, piece + 1), F.lit("")))
+    return F.substring(here, start - piece * PIECE + 1, length)
 
 
-def _scored(text: Column, kind: str) -> Column:
+def _scored(text: Column, pieces: Column, kind: str) -> Column:
     """Confirmed spans of a kind; words near a span raise its score."""
 
     def score(span: Column) -> Column:
         begin = F.greatest(span["start"] - CONTEXT_WIDTH, F.lit(0))
-        near = F.lower(F.substring(text, begin + 1, span["end"] - begin + CONTEXT_WIDTH))
+        before, after = _part(pieces, begin, span["start"] - begin), _part(pieces, span["end"], F.lit(CONTEXT_WIDTH))
+        near = F.lower(F.concat(before, span["value"], after))
         bonus = F.when(near.rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)
         return F.struct(
             F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
@@ -148,11 +171,14 @@ def find_personal_data(df: DataFrame, text: str = "text", least_score: float = 0
     """Add ``personal_data``: array<struct<kind, start, end, score>>, by kind and then by place.
 
     Places count code points from 0, ends are exclusive.  Spans of one kind don't
-    overlap; those of different kinds may.  Null and empty texts have none.  An
-    input column called personal_data is replaced.
+    overlap; those of different kinds may.  Null and empty texts have none; long
+    texts take time in proportion to their length and spans.  An input column
+    called personal_data is replaced.
     """
     body = text_or_empty(text)
-    spans = F.filter(F.concat(*[_scored(body, kind) for kind in PATTERNS]), lambda span: span["score"] >= least_score)
+    pieces = F.regexp_extract_all(body, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    found = using(pieces, lambda p: F.concat(*[_scored(body, p, kind) for kind in PATTERNS]))
+    spans = F.filter(found, lambda span: span["score"] >= least_score)
     return df.select(*[named(c) for c in carried(df, "personal_data")], spans.alias("personal_data"))
 
 

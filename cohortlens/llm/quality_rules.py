@@ -19,6 +19,9 @@ WINDOW = 5
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+#: Documents that the prior of a host's failure rate counts as.
+LEAST_PRIOR, MOST_PRIOR = 5.0, 50.0
+
 #: A document fails a rule when its expression is true.
 RULES = {
     "short": "n_words < 10",
@@ -86,18 +89,20 @@ def host_verdicts(failures: DataFrame, host: str, rules: list[str], most_failing
     """One row per host: its shrunk failure rate for each rule, and whether all are at most ``most_failing``.
 
     ``failures`` has a boolean column for each rule.  The prior of a rule is the
-    beta distribution with the mean and variance of the hosts' own rates; when
-    the rates don't vary, or there is one host only, it weighs one document.
+    beta distribution with the mean of the hosts' rates and the variance that is
+    left without the chance of few documents.  It weighs as much as 5 to 50
+    documents, so that neither one document nor the prior alone decides.
     """
     hosts = failures.groupBy(named(host).alias("host")).agg(
         F.count("*").alias("n"), *[F.count_if(named(r)).alias(r) for r in rules]
     )
-    moments = hosts.agg(*[x for r in rules for x in (
+    moments = hosts.agg(F.avg(1 / F.col("n")).alias("chance"), *[x for r in rules for x in (
         F.avg(named(r) / F.col("n")).alias(f"{r}_mean"), F.var_pop(named(r) / F.col("n")).alias(f"{r}_var"))]).first()
     rates = []
     for rule in rules:
         mean, var = (moments[f"{rule}_mean"] or 0.0), (moments[f"{rule}_var"] or 0.0)
-        weight = max(1.0, mean * (1 - mean) / var - 1) if var > 0 else 1.0
+        spread = var - mean * (1 - mean) * (moments["chance"] or 0.0)
+        weight = min(max(mean * (1 - mean) / spread - 1, LEAST_PRIOR), MOST_PRIOR) if spread > 0 else MOST_PRIOR
         rates.append(((named(rule) + mean * weight) / (F.col("n") + weight)).alias(f"{rule}_rate"))
     judged = hosts.select("host", *rates)
     return judged.withColumn("host_kept", F.greatest(F.lit(0.0), *[F.col(f"{r}_rate") for r in rules]) <= most_failing)
