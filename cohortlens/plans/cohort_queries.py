@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.columns import date_lit
 from cohortlens.operators.matching import match_controls
 from cohortlens.operators.sampling import sample_exact
 from cohortlens.plans.study import HYPOTHESIS_COLUMNS, CohortStudy
@@ -112,6 +115,31 @@ def matched_control_pairs(spark: SparkSession, data_dir: str, seed: int = 0) ->
     )
 
 
+#: Days of the extracts' snapshots that the study was first made from.
+SNAPSHOT_DAYS = {"gp": "2022-02-01", "hospital": "2022-02-28", "deaths": "2022-03-01"}
+
+
+def study_refresh_changes(spark: SparkSession, data_dir: str, snapshots: dict[str, str] = SNAPSHOT_DAYS) -> DataFrame:
+    """People whose cohort or outcome differs between the study on dated snapshots and on all rows.
+
+    ``snapshots`` names the last load day that the earlier run sees of each
+    extract.  NULL stands for people who are in neither cohort of a run.
+    """
+    now = CohortStudy.from_dir(spark, data_dir)
+    then = replace(now.extracts, **{
+        name: getattr(now.extracts, name).filter(F.to_date("load_ts") <= date_lit(day)) for name, day in snapshots.items()
+    })
+
+    def people(study: CohortStudy, run: str) -> DataFrame:
+        return study.hypothesis.groupBy("alf_pe").agg(
+            F.max("cohort").cast("int").alias(f"cohort_{run}"), F.max("outcome_var").cast("int").alias(f"outcome_{run}")
+        )
+
+    both = people(CohortStudy(then, now.design), "before").join(people(now, "after"), "alf_pe", "full")
+    same = F.col("cohort_before").eqNullSafe(F.col("cohort_after")) & F.col("outcome_before").eqNullSafe(F.col("outcome_after"))
+    return both.filter(~same).select("alf_pe", "cohort_before", "cohort_after", "outcome_before", "outcome_after")
+
+
 def _two_steps(df: DataFrame, names: tuple[str, str]) -> DataFrame:
     """Rows and distinct people of cohort 1 and cohort 2 of ``df``, as two step rows.
 

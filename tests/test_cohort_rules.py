@@ -61,3 +61,27 @@ def test_attach_outcomes_fan_out_and_cut(spark):
     assert two.outcome_var == 0 and two.dead == 0
     dedup = attach_outcomes(cohort, outcome, deaths, dedupe="earliest").filter(F.col("alf_pe") == 1).count()
     assert dedup == 1
+
+
+def test_changes_since_the_snapshots(spark, sf001, tmp_path):
+    from cohortlens.plans import cohort_queries as cq
+    from cohortlens.sources.tables import SCHEMAS, load, table_path
+
+    # the earlier delivery, written out as such
+    tables = {"gp_event": "gp", "hosp_diag": "hospital", "death_reg": "deaths"}
+    for name in SCHEMAS:
+        rows = load(spark, sf001, name)
+        if name in tables:
+            rows = rows.filter(f"date(load_ts) <= date'{cq.SNAPSHOT_DAYS[tables[name]]}'")
+        rows.write.parquet(table_path(str(tmp_path), name))
+    before, after = (
+        {r.alf_pe: (r.cohort, r.outcome_var) for r in cq.survival_frame(spark, folder).collect()} for folder in (str(tmp_path), sf001)
+    )
+    none = (None, None)
+    expected = {
+        (p, *[x for pair in zip(before.get(p, none), after.get(p, none)) for x in pair])
+        for p in before.keys() | after.keys() if before.get(p, none) != after.get(p, none)
+    }
+    assert expected and {tuple(r) for r in cq.study_refresh_changes(spark, sf001).collect()} == expected
+    late = dict.fromkeys(cq.SNAPSHOT_DAYS, "2999-01-01")
+    assert cq.study_refresh_changes(spark, sf001, late).count() == 0
