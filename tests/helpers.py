@@ -1,5 +1,4 @@
 import datetime as dt
-import math
 
 import duckdb
 import pandas as pd

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from cohortlens.operators import cox, logit
 from cohortlens.functions import distributions as dist
