@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 
 def normal_sf(z: float) -> float:
     """P(Z > z) for a standard normal Z."""
@@ -153,6 +155,17 @@ def t_quantile(p: float, df: float) -> float:
     return (lo + hi) / 2
 
 
+def _fisher_two_by_two(cell: int, row: int, col: int, n: int) -> float:
+    """Two-sided Fisher exact p of the two-by-two table with this first cell, row sum, column sum and total."""
+    least, most = max(0, row + col - n), min(row, col)
+    a = np.arange(least, most, dtype=float)
+    # Each table's probability follows from that of the table before it.
+    steps = np.log(row - a) + np.log(col - a) - np.log(a + 1) - np.log(n - row - col + a + 1)
+    log_prob = np.concatenate([[0.0], np.cumsum(steps)])
+    prob = np.exp(log_prob - log_prob.max())
+    return float(prob[log_prob <= log_prob[cell - least] + 1e-7].sum() / prob.sum())
+
+
 def fisher_exact_two_sided(table: list[list[int]]) -> float:
     """Two-sided Fisher exact p for an r x c table: sum of tables no more likely than observed.
 
@@ -172,15 +185,7 @@ def fisher_exact_two_sided(table: list[list[int]]) -> float:
     obs = log_prob(table)
     nr, nc = len(rows), len(cols)
     if nr == 2 and nc == 2:
-        total = 0.0
-        a_min = max(0, rows[0] - cols[1])
-        a_max = min(rows[0], cols[0])
-        for a in range(a_min, a_max + 1):
-            t = [[a, rows[0] - a], [cols[0] - a, rows[1] - cols[0] + a]]
-            lp = log_prob(t)
-            if lp <= obs + 1e-7 * abs(obs) + 1e-12:
-                total += math.exp(lp)
-        return min(1.0, total)
+        return _fisher_two_by_two(table[0][0], rows[0], cols[0], n)
     # general r x c: enumerate column by column
     total = 0.0
 

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import distributions as dist
@@ -361,6 +361,26 @@ def linear_predictor(fit: CoxFit):
     return expr
 
 
+def risk_within(data: CoxData, fit: CoxFit, days: float) -> Column:
+    """Predicted probability of the event by time ``days``, as a column over the model's terms.
+
+    The baseline hazard adds up, over the event times so far, what each event
+    weighs against all rows at risk, with ties shared out as in the fit.
+    """
+    at = [data.terms.index(t) for t in fit.terms]
+    sums, p = _sums(data, [(at, fit.beta)])[0], len(at)
+    _, pairs = _layout(p)
+    # The first column has the weights of all rows of a bin; those of its event rows, and their number, follow.
+    first_event = 1 + p + len(pairs[0])
+    at_risk = np.cumsum(sums[::-1, 0])[::-1]
+    hazard = 0.0
+    for k in np.flatnonzero(data.event_times <= days):
+        d = int(round(sums[k, 2 * first_event]))
+        hazard += (1 / (at_risk[k] - sums[k, first_event] * np.arange(d) / d)).sum()
+    centred = linear_predictor(fit) - float(fit.beta @ data.means[at])
+    return -F.expm1(-float(hazard) * F.exp(centred))
+
+
 def concordance(data: CoxData, fit: CoxFit) -> float | None:
     """Share of comparable pairs ordered correctly by the linear predictor (ties count 1/2).
 

@@ -110,13 +110,14 @@ def association_tests(df: DataFrame, variables: list[str], by: str) -> DataFrame
         levels = sorted({k[0] for k in cells_v})
         groups = sorted({k[1] for k in cells_v})
         table = [[cells_v.get((lv, g), 0) for g in groups] for lv in levels]
-        out.append((v, *_test_table(table)))
+        out.append((v, *contingency_test(table)))
     return small_frame(df.sparkSession, 
         out, "variable string, test string, statistic double, df int, p_value double"
     )
 
 
-def _test_table(table: list[list[int]]):
+def contingency_test(table: list[list[int]]) -> tuple[str, float | None, int, float | None]:
+    """Name of the test, statistic, degrees of freedom and p-value of a table of counts."""
     r, c = len(table), len(table[0]) if table else 0
     if r < 2 or c < 2:
         return ("chisq", None, max(r - 1, 0) * max(c - 1, 0), None)
@@ -287,7 +288,7 @@ def _quantity_statistics(seen: dict) -> dict[str, float | None]:
 
 def _level_test_p(groups: dict) -> float | None:
     kinds = sorted({g for of_value in groups.values() for g in of_value})
-    return _test_table([[groups[x].get(g, 0) for g in kinds] for x in sorted(groups)])[-1]
+    return contingency_test([[groups[x].get(g, 0) for g in kinds] for x in sorted(groups)])[-1]
 
 
 def _rank_sum_p(groups: dict) -> float | None:
