@@ -70,29 +70,34 @@ def _rolling(words: np.ndarray, width: int) -> np.ndarray:
     return (h ^ (h >> np.uint64(31))) * np.uint64(_BASE)
 
 
-def greedy_tiles(a: np.ndarray, b: np.ndarray, starts: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+def _common_run(a: np.ndarray, b: np.ndarray, i: int, j: int) -> int:
+    """Number of words that agree from place i of a and place j of b on."""
+    n = min(len(a) - i, len(b) - j)
+    differ = a[i : i + n] != b[j : j + n]
+    first = int(differ.argmax()) if n else 0
+    return first if n and differ[first] else n
+
+
+def greedy_tiles(a: np.ndarray, b: np.ndarray, starts: Iterable[tuple[int, int]], least: int) -> list[tuple[int, int, int]]:
     """Tile two word lists with their longest common runs: (place in a, place in b, length).
 
-    ``starts`` has the pairs of places (one row each) from which ``least`` words agree.
-    The longest run comes first, of equal ones that earliest in b and then in a;
-    what earlier tiles cover is cut out of later ones.
+    ``starts`` has a pair of places for every common run of ``least`` or more words,
+    that of its first words; pairs within a run do no harm.  The longest run comes
+    first, of equal ones that earliest in b and then in a; what earlier tiles cover
+    is cut out of later ones.
     """
-    diagonal = starts[:, 0] - starts[:, 1]
-    order = np.lexsort((starts[:, 0], diagonal))
-    at, diagonal = starts[order], diagonal[order]
-    first = np.r_[True, (np.diff(diagonal) != 0) | (np.diff(at[:, 0]) != 1)]
-    begins = np.flatnonzero(first)
-    lengths = np.diff(np.r_[begins, len(at)]) + least - 1
-    runs = [(-int(n), int(at[i, 1]), int(at[i, 0])) for i, n in zip(begins, lengths)]
+    runs = [(-_common_run(a, b, i, j), j, i) for i, j in starts]
+    runs = [run for run in runs if -run[0] >= least]
     heapq.heapify(runs)
-    used_a, used_b, tiles = np.zeros(len(a), bool), np.zeros(len(b), bool), []
-    while runs:
+    used_a, used_b, tiles, free = np.zeros(len(a), bool), np.zeros(len(b), bool), [], len(b)
+    while runs and free >= least:
         length, j, i = heapq.heappop(runs)
         length = -length
         used = used_a[i : i + length] | used_b[j : j + length]
         if not used.any():
             tiles.append((i, j, length))
             used_a[i : i + length] = used_b[j : j + length] = True
+            free -= length
             continue
         edges = np.flatnonzero(np.diff(np.r_[True, used, True]))
         for start, end in zip(edges[::2], edges[1::2]):
@@ -101,23 +106,61 @@ def greedy_tiles(a: np.ndarray, b: np.ndarray, starts: np.ndarray, least: int) -
     return tiles
 
 
-class Benchmark:
-    """The items of one block, as word hashes, ready to be looked up."""
+def _previous(words: np.ndarray, n: int, none: int) -> np.ndarray:
+    """The word before each of the first n windows; ``none`` for the first."""
+    return np.r_[np.uint64(none), words[: n - 1]] if n else np.zeros(0, np.uint64)
 
-    def __init__(self, items: list[tuple[object, np.ndarray]], least: int):
-        self.least = least
-        self.names, self.items = [name for name, _ in items], [words for _, words in items]
-        hashes = [_rolling(words, least) for words in self.items]
-        item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
-        place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.zeros(0, np.int64)])
-        flat = np.concatenate(hashes or [np.zeros(0, np.uint64)])
-        order = np.argsort(flat, kind="stable")
-        self.hashes, self.item, self.place = flat[order], item[order], place[order]
+
+class Seeds:
+    """Windows of ``width`` words of numbered items, ready to be looked up."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], width: int):
+        self.width = width
+        hashes = [_rolling(words, width) for _, words in items]
+        item = np.repeat([number for number, _ in items], [len(h) for h in hashes])
+        place = np.concatenate([np.arange(len(h)) for h in hashes])
+        before = np.concatenate([_previous(words, len(h), 0) for (_, words), h in zip(items, hashes)])
+        flat = np.concatenate(hashes)
+        order = np.lexsort((before, flat))
+        self.hashes, self.before, self.item, self.place = flat[order], before[order], item[order], place[order]
         bits = max(10, (16 * len(flat)).bit_length())
         self.shift = np.uint64(64 - bits)
         self.seen = np.zeros(1 << bits, bool)
         self.seen[(flat >> self.shift).astype(np.int64)] = True
 
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Where windows begin that some item has too."""
+        windows = _rolling(words, self.width)
+        maybe = np.flatnonzero(self.seen[(windows >> self.shift).astype(np.int64)])
+        return maybe[np.isin(windows[maybe], self.hashes)]
+
+    def run_starts(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, place in the text, place in the item) where a common run begins.
+
+        Windows after the same word continue a run and are passed over, so that
+        a text of repeated words has few starts.
+        """
+        windows = _rolling(text, self.width)
+        before = _previous(text, len(windows), 1)
+        low, high = (np.searchsorted(self.hashes, windows, side) for side in ("left", "right"))
+        for i in np.flatnonzero(high > low).tolist():
+            group = self.before[low[i] : high[i]]
+            skip, resume = (low[i] + np.searchsorted(group, before[i], side) for side in ("left", "right"))
+            for k in (*range(low[i], skip), *range(resume, high[i])):
+                yield int(self.item[k]), i, int(self.place[k])
+
+
+class Benchmark:
+    """The items of one block, as word hashes."""
+
+    def __init__(self, items: list[tuple[object, np.ndarray]], least: int):
+        self.least = least
+        self.names, self.items = [name for name, _ in items], [words for _, words in items]
+        by_width = defaultdict(list)
+        for number, words in enumerate(self.items):
+            by_width[min(least, len(words))].append((number, words))
+        self.seeds = [Seeds(some, width) for width, some in by_width.items()]
+
     def search(self, texts: Iterable[str | None], coverage: float) -> list[list[dict]]:
         """For each text the items of which tiles cover at least the given share, with that share."""
         found, chunk, size = [], [], 0
@@ -133,38 +176,31 @@ class Benchmark:
         if not texts:
             return []
         words = word_hashes(texts)
-        windows = _rolling(np.concatenate(words), self.least)
-        maybe = np.flatnonzero(self.seen[(windows >> self.shift).astype(np.int64)])
-        maybe = maybe[np.isin(windows[maybe], self.hashes)]
+        joined, ends = np.concatenate(words), np.cumsum([len(w) for w in words])
         # Windows across two texts are harmless here: each text is looked at by itself below.
-        texts_hit = set(np.searchsorted(np.cumsum([len(w) for w in words]), maybe, "right").tolist())
-        return [self._leaks(w, coverage) if i in texts_hit else [] for i, w in enumerate(words)]
+        hit = {i for seeds in self.seeds for i in np.searchsorted(ends, seeds.places(joined), "right").tolist()}
+        return [self._leaks(w, coverage) if i in hit else [] for i, w in enumerate(words)]
 
     def _leaks(self, text: np.ndarray, coverage: float) -> list[dict]:
-        hashes = _rolling(text, self.least)
-        low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
-        pairs = defaultdict(list)
-        for i in np.flatnonzero(high > low).tolist():
-            for k in range(low[i], high[i]):
-                pairs[int(self.item[k])].append((i, int(self.place[k])))
-        leaks, window = [], np.arange(self.least)
-        for item, found in pairs.items():
-            words, starts = self.items[item], np.array(found)
-            starts = starts[(text[starts[:, :1] + window] == words[starts[:, 1:] + window]).all(axis=1)]
-            # Tiles cover no more than all runs together.
-            if len(np.unique(starts[:, 1:] + window)) < coverage * len(words):
-                continue
-            share = sum(length for _, _, length in greedy_tiles(text, words, starts, self.least)) / len(words)
+        starts = defaultdict(list)
+        for seeds in self.seeds:
+            for item, i, j in seeds.run_starts(text):
+                starts[item].append((i, j))
+        leaks = []
+        for item, pairs in starts.items():
+            words = self.items[item]
+            tiles = greedy_tiles(text, words, pairs, min(self.least, len(words)))
+            share = sum(length for _, _, length in tiles) / len(words)
             if share >= coverage:
                 leaks.append({"item": self.names[item], "coverage": share})
         return leaks
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str, least: int) -> Iterator[list[tuple[object, np.ndarray]]]:
+def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[object, np.ndarray]]]:
     block, size = [], 0
     for name, body in benchmark.select(named(item), named(text)).toLocalIterator():
         words = word_hashes([normalized(body)])[0]
-        if len(words) >= least:
+        if len(words):
             block.append((name, words))
             size += len(words)
         if size >= BLOCK_WORDS:
@@ -181,8 +217,9 @@ def benchmark_leaks(
 
     A document holds an item when runs of at least ``least_run`` words, in any
     order, cover ``coverage`` of the item's words.  Case and ASCII punctuation don't
-    count.  Items with fewer than ``least_run`` words, or null texts, are never
-    found; null and empty documents hold none.  Repeated items are all listed.
+    count.  An item with fewer than ``least_run`` words must occur whole; one
+    without words is never found.  Null and empty documents hold none.  Repeated
+    items are all listed.  Texts of any length are searched whole.
     An input column called leaks is replaced.
     """
     item_type = benchmark.select(named(item)).schema[0].dataType.simpleString()
@@ -201,7 +238,7 @@ def benchmark_leaks(
         # Otherwise a later explode() or filter would search the texts a second time.
         return leaks.asNondeterministic()(named(text))
 
-    found = [searched(block) for block in _blocks(benchmark, item, item_text, least_run)]
+    found = [searched(block) for block in _blocks(benchmark, item, item_text)]
     return df.select(*[named(c) for c in carried(df, "leaks")], F.concat(*found).alias("leaks"))
 
 

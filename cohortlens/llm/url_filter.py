@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import carried, lower_a_z, named, text_or_empty
+from cohortlens.llm.columns import carried, lower_a_z, named, text_or_empty, unused
 
 #: Bits of the filter for each entry, and the most 64-bit blocks a filter gets (8 MiB).
 BITS_PER_ENTRY = 16
@@ -72,33 +72,32 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", unlisted:
         F.length("path").alias("path_length"),
     ).filter("entry IS NOT NULL")
     exact = entries.groupBy("entry").agg(F.max("says").alias("says"))
-    # Only cuts with as many labels and characters as some entry can be listed.
-    n_entries, shapes = entries.agg(F.count("*"), F.collect_set(F.struct("labels", "path_length"))).first()
+    n_entries = exact.count()
     if not n_entries:
         return judged.select("*", F.lit(None).cast("string").alias("rule"), F.lit(unlisted).alias("verdict"))
     blocks, n_blocks = bloom_filter(exact, n_entries)
 
-    cuts = F.array_compact(F.array(*[
-        F.when(
-            (F.length("path") >= length) & (F.size(F.split("host", r"\.")) >= labels) & (F.col("host") != ""),
-            F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length)),
-        )
-        for labels, length in sorted(shapes)
-    ]))
+    # Only cuts with as many labels and characters as some entry can be listed.
+    shapes = entries.agg(F.collect_set(F.struct("labels", "path_length"))).scalar()
+    fits = lambda shape: (shape["labels"] <= F.col("n_labels")) & (shape["path_length"] <= F.length("path"))
+    cut = lambda shape: F.concat(
+        F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"]),
+        F.substring(F.col("path"), F.lit(1), shape["path_length"]),
+    )
     may_be_listed = lambda cut: F.get(F.col("blocks"), _block(cut, n_blocks)).bitwiseAND(_bits(cut)) == _bits(cut)
     possible = (
-        judged.select("host", "path").distinct()
-        .select("host", "path", cuts.alias("cuts"), blocks.alias("blocks"))
+        judged.select("host", "path").filter("host <> ''").distinct()
+        .select("host", "path", F.size(F.split("host", r"\.")).alias("n_labels"), shapes.alias("shapes"), blocks.alias("blocks"))
+        .select("host", "path", "blocks", F.transform(F.filter("shapes", fits), cut).alias("cuts"))
         .select("host", "path", F.explode(F.filter("cuts", may_be_listed)).alias("entry"))
     )
+    ruled = unused(judged, "ruled")
     longest = (
         possible.join(exact, "entry")
         .groupBy("host", "path")
         .agg(F.max(F.struct(F.length("entry").alias("length"), "says", "entry")).alias("best"))
-        .select("host", "path", F.col("best.entry").alias("rule"), F.col("best.says.verdict").alias("ruled"))
+        .select("host", "path", F.col("best.entry").alias("rule"), F.col("best.says.verdict").alias(ruled))
     )
-    return (
-        judged.join(longest, ["host", "path"], "left")
-        .withColumn("verdict", F.coalesce("ruled", F.lit(unlisted)))
-        .select(*judged.columns, "rule", "verdict")
+    return judged.join(longest, ["host", "path"], "left").select(
+        *[named(c) for c in judged.columns], "rule", F.coalesce(ruled, F.lit(unlisted)).alias("verdict")
     )

@@ -56,7 +56,8 @@ def test_url_verdicts_equal_a_search_of_all_rules(spark):
     listed = spark.createDataFrame(rules, "host string, path string, verdict string")
     hosts, paths = ["a.com", "W.A.com", "b.a.com", "ba.com", "net", "q.net", "org"], ["", "/", "/x/", "/x/yz", "/X/", "/x/y?a=/", "#/x/"]
     urls = [f"http://{h}{p}" for h in hosts for p in paths] + [None, "", "a.com/x/", "://", "http://com", "http://a.com/x/://b"]
-    pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls + urls[:1])], "page_id int, url string, rule string")
+    rows = [(i, u, "old", 1, 2) for i, u in enumerate(urls + urls[:1])]
+    pages = spark.createDataFrame(rows, "page_id int, url string, rule string, ruled int, `a.b` int")
     for row in url_filter.judge_urls(pages, listed).collect():
         found = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", row.url or "")
         host, path = (found[1].lower(), found[2]) if found else ("", "")
@@ -95,6 +96,38 @@ def test_reordered_benchmark_passages_are_found(spark, docs, no_docs):
     assert decontamination.remove_contaminated(no_docs, benchmark).columns == docs.columns
 
 
+def test_short_benchmark_items_must_occur_whole(spark):
+    rows = spark.createDataFrame(enumerate(["So: two, words!", "two other words", "words", "two"]), "doc_id int, text string")
+    items = spark.createDataFrame([(1, "two words"), (2, "Words"), (3, "?"), (4, None)], "item_id int, text string")
+    found = {r.doc_id: sorted(x.item for x in r.leaks) for r in decontamination.benchmark_leaks(rows, items).collect()}
+    assert found == {0: [1, 2], 1: [2], 2: [2], 3: []}
+
+
+def test_repeated_words_have_few_common_runs():
+    item, text = (decontamination.word_hashes([b"0 " * n])[0] for n in (200, 20_000))
+    seeds = decontamination.Seeds([(0, item)], 5)
+    assert len(list(seeds.run_starts(text))) == 19_996 + 196 - 1
+    found = decontamination.Benchmark([("zeros", item)], 5).search(["0 " * 20_000, "0 " * 150, "0 1 " * 300], 0.8)
+    assert found == [[{"item": "zeros", "coverage": 1.0}], [], []]
+
+
+def test_leaks_equal_tiles_from_all_pairs_of_windows():
+    rng = np.random.default_rng(4)
+    texts = ["".join(f"{w} " for w in rng.integers(0, 3, n)) for n in (0, 3, 30, 60, 90)]
+    items = [(k, decontamination.word_hashes([" ".join(map(str, rng.integers(0, 3, n))).encode()])[0]) for k, n in enumerate((2, 8, 14, 20))]
+    found = decontamination.Benchmark(items, 3).search(texts, 0.5)
+    for text, leaks in zip(texts, found):
+        words, wanted = decontamination.word_hashes([text.encode()])[0], {}
+        for name, item in items:
+            least = min(3, len(item))
+            starts = [(i, j) for i in range(len(words) - least + 1) for j in range(len(item) - least + 1)
+                      if (words[i : i + least] == item[j : j + least]).all()]
+            share = sum(n for _, _, n in decontamination.greedy_tiles(words, item, starts, least)) / len(item)
+            if share >= 0.5:
+                wanted[name] = share
+        assert {x["item"]: x["coverage"] for x in leaks} == wanted
+
+
 def test_tiles_equal_a_greedy_search():
     rng = np.random.default_rng(3)
     for _ in range(100):
