@@ -18,6 +18,8 @@ from cohortlens.session import broadcast_row_limit
 
 #: Bytes of text that one task shuffles in memory.
 BUCKET_BYTES = 32 * 2**20
+#: Most partitions of a shuffle; beyond it, each holds several buckets, which its task shuffles one by one.
+MAX_PARTITIONS = 20_000
 
 
 def _row_bytes(df: DataFrame) -> Column:
@@ -30,7 +32,8 @@ def _row_bytes(df: DataFrame) -> Column:
 
 
 def shuffle_into_shards(
-    df: DataFrame, n_shards: int, key: str = "doc_id", seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+    df: DataFrame, n_shards: int, key: str = "doc_id", seed: int = 0, bucket_bytes: int = BUCKET_BYTES,
+    max_partitions: int = MAX_PARTITIONS,
 ) -> DataFrame:
     """Give every row a ``shard`` (0 to n_shards - 1) and a ``slot`` (its place there, gapless from 0).
 
@@ -52,13 +55,20 @@ def shuffle_into_shards(
     if n_buckets <= broadcast_row_limit(df.sparkSession):
         starts = F.broadcast(starts)
 
-    # One partition is one bucket.  Sorting makes the shuffle independent of the order of arrival.
+    # A partition holds one bucket or several that follow each other.
+    n_parts = min(n_buckets, max_partitions)
+    part = F.expr(f"CAST(CAST(bucket AS BIGINT) * {n_parts} DIV {n_buckets} AS INT)")
+    # Random numbers run on from bucket to bucket of a partition, so buckets and their rows are
+    # sorted before they are shuffled: the result doesn't depend on the order of arrival.
     place = F.xxhash64(F.lit(seed + 1), named(key))
     buckets = (
         rows.select(scatter.alias("bucket"), F.struct(place.alias("place"), F.struct("*").alias("row")).alias("entry"))
-        .repartitionById(n_buckets, "bucket")
-        .groupBy("bucket")
-        .agg(F.shuffle(F.sort_array(F.collect_list("entry")), seed).alias("entries"))
+        .withColumn("part", part)
+        .repartitionById(n_parts, "part")
+        .groupBy("part", "bucket")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .sortWithinPartitions("bucket")
+        .select("bucket", F.shuffle("entries", seed).alias("entries"))
     )
     position = (
         buckets.join(starts, "bucket")
@@ -72,8 +82,11 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, its rows in slot order, as Parquet."""
+    """Write one folder per shard as Parquet; its files, read in order of their names, have the rows in slot order.
+
+    Large shards are written by several tasks.
+    """
     (
-        sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+        sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard").parquet(path)
     )

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
@@ -412,3 +413,18 @@ def test_shards_are_written_in_order(spark, docs, tmp_path):
     back = spark.read.parquet(str(tmp_path / "shards"))
     digest = lambda rows: sorted(hashlib.md5(repr((r.shard, r.slot, r.doc_id, r.text)).encode()).hexdigest() for r in rows)
     assert digest(back.collect()) == digest(out.collect())
+    for shard in range(3):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in parquet.ParquetFile(file).read(["slot"])["slot"].to_pylist()]
+        assert slots == list(range(out.filter(F.col("shard") == shard).count()))
+
+
+def test_buckets_that_share_partitions_are_shuffled_alike_each_time(docs):
+    place = lambda rows: sorted(
+        (r.shard, r.slot, r.doc_id)
+        for r in sharding.shuffle_into_shards(rows, 7, bucket_bytes=3_000, max_partitions=3).collect()
+    )
+    once = place(docs)
+    assert once == place(docs.repartition(2)) == place(docs.orderBy(F.desc("text")))
+    assert Counter(d for _, _, d in once) == Counter(r.doc_id for r in docs.collect())
+    assert all([k for t, k, _ in once if t == s] == list(range(sum(t == s for t, _, _ in once))) for s in range(7))
