@@ -50,11 +50,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+    """Apply all stages to the documents of a folder; each shard is written to a folder of its own."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     out = new_run_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
+    *stages, (_, last) = STAGES
+    for number, (_, stage) in enumerate(stages):
         path = f"{out}/stage-{number}"
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    shards = last(spark, docs, folder)
+    sharding.write_shards(shards, f"{out}/shards")
+    return spark.read.parquet(f"{out}/shards").select(*shards.columns)
