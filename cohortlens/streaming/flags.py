@@ -7,7 +7,9 @@ or earliest dates.  Every row counts however late it arrives (no watermark):
 flags only rise and earliest dates only fall, so the state per person is a
 few values and the final result does not depend on arrival order.
 
-Each micro-batch emits only the persons whose values changed (update mode);
+A micro-batch takes many files at once, up to a number of bytes, as each costs
+a round of planning, state commits and output however little it reads.  It
+emits only the persons whose values changed (update mode);
 ``foreachBatch`` writes them under ``updates/batch=<id>`` with overwrite, so
 a replayed batch rewrites the same folder (exactly-once output).  Progress
 lives in the checkpoint folder: after a stop the query resumes from it.
@@ -33,6 +35,8 @@ STREAM_SOURCES = {
     "ed_attend": ("emergency", "diag_cd_1", "arr_ts"),
     "gp_event": ("gp", "event_cd", "event_dt"),
 }
+# most bytes of new files that a micro-batch takes from each extract (one file at least)
+BATCH_BYTES = 1 << 30
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -42,13 +46,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None) -> DataFrame:
     """File stream of one extract: its folder of files, or a single file picked from ``data_dir``."""
-    reader = (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files)
-        .option("latestFirst", "false")
-    )
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[table]).option(*limit).option("latestFirst", "false")
     path = table_path(data_dir, table)
     if _is_dir(spark, path):
         return reader.parquet(path)
@@ -86,7 +87,7 @@ def _run(agg: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 
 def run_factor_flags_stream(
-    spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, flags: list[str], max_files: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, flags: list[str], max_files: int | None = None
 ) -> DataFrame:
     """Process all available record files; return the current per-person flags."""
     lookup = CodeLookup(load(spark, data_dir, "code_list"))
@@ -122,7 +123,7 @@ def current_flags(spark: SparkSession, out_dir: str, flags: list[str]) -> DataFr
 
 
 def run_first_onset_stream(
-    spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, concepts: list[str], max_files: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, concepts: list[str], max_files: int | None = 1
 ) -> DataFrame:
     """Process all available record files; return each person's earliest date per concept."""
     lookup = CodeLookup(load(spark, data_dir, "code_list"))

@@ -59,6 +59,47 @@ def test_flag_stream_resumes_to_batch_result(spark, sf0001):
     assert batch.exceptAll(got.select("alf_pe", *ALL_FLAGS)).count() == 0
 
 
+def _delivery_of_small_files(spark, root):
+    """Made-up records, three of each extract, each in a file of its own."""
+    inbox = os.path.join(root, "inbox")
+    # person, code and date of each record
+    records = {
+        "gp_event": [(1, "H33..", "2015-03-01"), (1, "H331.", "2012-05-09"), (2, "137R.", None)],
+        "hosp_diag": [(2, "J459", "2019-01-02"), (3, "U071", "2020-04-01"), (None, "J459", "2011-01-01")],
+        "ed_attend": [(3, "OB1", "2018-01-01"), (1, "OB1", "2018-01-01"), (4, "XX9", "2018-01-01")],
+    }
+    for table, rows in records.items():
+        _, code, date = streams.STREAM_SOURCES[table]
+        for person, cd, day in rows:
+            known = {"alf_pe": F.lit(person), code: F.lit(cd), date: F.lit(day)}
+            row = spark.range(0, 1, 1, 1).select(
+                *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]]
+            )
+            row.write.mode("append").parquet(os.path.join(inbox, f"{table}.parquet"))
+    codes = [
+        ("asthma", "gp", "prefix", "H33"), ("asthma", "hospital", "prefix", "J45"), ("covid", "hospital", "exact", "U071"),
+        ("smoking", "gp", "exact", "137R."), ("obesity", "emergency", "exact", "OB1"), ("gerd", "hospital", "prefix", "U07"),
+    ]
+    spark.createDataFrame(codes, SCHEMAS["code_list"]).write.parquet(os.path.join(inbox, "code_list.parquet"))
+    return inbox
+
+
+def _batches(out):
+    return len([d for d in os.listdir(os.path.join(out, "updates")) if d.startswith("batch=")])
+
+
+def test_flag_stream_takes_small_files_together(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="cohortlens-stream-")
+    inbox = _delivery_of_small_files(spark, root)
+    # all files fit one batch; with a limit of one byte each batch takes one file of each extract
+    for limit, batches in ((streams.BATCH_BYTES, 1), (1, 3)):
+        monkeypatch.setattr(streams, "BATCH_BYTES", limit)
+        out, ckpt = os.path.join(root, f"out{batches}"), os.path.join(root, f"ckpt{batches}")
+        got = streams.run_factor_flags_stream(spark, inbox, out, ckpt, ["smoking", "obesity", "gerd"])
+        assert sorted(map(tuple, got.collect())) == [(1, 0, 1, 0), (2, 1, 0, 0), (3, 0, 1, 1)]
+        assert _batches(out) == batches
+
+
 def test_onset_stream_equals_the_batch_result(spark, sf0001):
     root = tempfile.mkdtemp(prefix="cohortlens-stream-")
     how = (os.path.join(root, "out"), os.path.join(root, "ckpt"), ["asthma", "covid"])
