@@ -123,7 +123,7 @@ def current_flags(spark: SparkSession, out_dir: str, flags: list[str]) -> DataFr
 
 
 def run_first_onset_stream(
-    spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, concepts: list[str], max_files: int | None = 1
+    spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, concepts: list[str], max_files: int | None = None
 ) -> DataFrame:
     """Process all available record files; return each person's earliest date per concept."""
     lookup = CodeLookup(load(spark, data_dir, "code_list"))

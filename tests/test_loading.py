@@ -111,6 +111,16 @@ def test_onset_stream_equals_the_batch_result(spark, sf0001):
     assert streams.run_first_onset_stream(spark, sf0001, *how).exceptAll(got).count() == 0
 
 
+def test_onset_stream_takes_small_files_together(spark):
+    root = tempfile.mkdtemp(prefix="cohortlens-stream-")
+    inbox, out = _delivery_of_small_files(spark, root), os.path.join(root, "out")
+    got = streams.run_first_onset_stream(spark, inbox, out, os.path.join(root, "ckpt"), ["asthma", "covid"])
+    assert sorted((r.alf_pe, r.concept, str(r.first_dt)) for r in got.collect()) == [
+        (1, "asthma", "2012-05-09"), (2, "asthma", "2019-01-02"), (3, "covid", "2020-04-01")
+    ]
+    assert _batches(out) == 1
+
+
 def test_jdbc_reads_are_split_on_the_person_key():
     from cohortlens.sources import jdbc
 
